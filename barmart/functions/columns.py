@@ -48,7 +48,7 @@ def parse_trade_date(begin) -> Column:
     whatever the session's ANSI setting, so that a bad record fails the load.
     """
     text = F.substring(_col(begin), 1, 10)
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    parsed = text.try_cast("date")
     return F.when(parsed.isNotNull() | text.isNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("unparseable candle begin: "), F.coalesce(_col(begin), F.lit("NULL"))))
         .cast("date")

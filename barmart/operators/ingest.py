@@ -119,25 +119,38 @@ def load_report(load_runs: DataFrame, candles: DataFrame) -> DataFrame:
     return joined.select("run_id", "ticker", F.coalesce("_n", F.lit(0)).cast("long").alias("fetched_rows"))
 
 
-def requested_bars(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
-    """Normalised bars the loader keeps, with their run's source and start time.
+def _run_windows(load_runs: DataFrame, default_start: str) -> DataFrame:
+    """Per run: its source, start time, requested tickers and ISO date bounds (runs with no ticker dropped)."""
+    iso = "yyyy-MM-dd"
+    return load_runs.select(
+        "run_id", "source", "started_at",
+        split_ticker_list("tickers_arg").alias("_wanted"),
+        F.date_format(F.to_date(F.coalesce(F.col("start_arg"), F.lit(default_start))), iso).alias("_from"),
+        F.date_format(F.coalesce(F.to_date("end_arg"), utc_date("started_at")), iso).alias("_to"),
+    ).where(F.size("_wanted") > 0)
+
+
+def requested_candles(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
+    """Candles the loader keeps, joined to their run (source, started_at); not yet normalised.
 
     A candle is kept when its ticker equals an entry of its run's list and
     its trade date lies in [start_arg or ``default_start``, end_arg or the
-    run's own UTC date].  Runs with no ticker keep nothing.  The trade date
-    is parsed before the date filter, so an unparseable ``begin`` of a
-    requested ticker fails the load instead of being filtered away.
+    run's own UTC date].  Runs with no ticker keep nothing.  Dates compare as
+    ISO strings; a requested candle whose ``begin`` is not a date is kept so
+    that normalising it fails the load instead of silently dropping it.
     """
-    runs = load_runs.select(
-        "run_id", "source", "started_at",
-        split_ticker_list("tickers_arg").alias("_wanted"),
-        F.to_date(F.coalesce(F.col("start_arg"), F.lit(default_start))).alias("_from"),
-        F.coalesce(F.to_date("end_arg"), utc_date("started_at")).alias("_to"),
-    ).where(F.size("_wanted") > 0)
-    joined = candles.join(runs, "run_id", "inner").where(F.array_contains("_wanted", F.col("ticker")))
-    bars = normalize_candles(joined, keep=("run_id", "source", "started_at", "fetched_at", "_from", "_to"))
-    kept = bars.where((F.col("trade_date") >= F.col("_from")) & (F.col("trade_date") <= F.col("_to")))
-    return kept.drop("_from", "_to")
+    runs = _run_windows(load_runs, default_start)
+    day = F.substring("begin", 1, 10)
+    joined = candles.join(runs, "run_id", "inner")
+    in_range = (day >= F.col("_from")) & (day <= F.col("_to"))
+    kept = joined.where(F.array_contains("_wanted", F.col("ticker")) & (in_range | day.try_cast("date").isNull()))
+    return kept.drop("_wanted", "_from", "_to")
+
+
+def requested_bars(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
+    """Normalised bars the loader keeps, with run_id, source, started_at and fetched_at."""
+    kept = requested_candles(candles, load_runs, default_start)
+    return normalize_candles(kept, keep=("run_id", "source", "started_at", "fetched_at"))
 
 
 def clock(now=None):

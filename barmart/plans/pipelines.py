@@ -93,14 +93,20 @@ def adopt_tables(wh: Warehouse, tables: dict[str, str]) -> None:
 # -- publish guards --------------------------------------------------------------------
 
 
-def table_violations(name: str, df: DataFrame) -> DataFrame:
-    """NOT NULL, key and unique violations of ``df`` as table ``name``, as ``check, detail`` rows."""
+def table_violations(name: str, df: DataFrame, keys_by_construction: bool = False) -> DataFrame:
+    """NOT NULL, key and unique violations of ``df`` as table ``name``, as ``check, detail`` rows.
+
+    ``keys_by_construction`` skips the primary-key check (a shuffle) for
+    tables produced by an aggregation on that key, where repeats cannot
+    occur; NOT NULL and secondary unique keys are always checked.
+    """
     parts = [
         quality.not_null_violations(df, S.REQUIRED_COLUMNS[name]).select(
             F.lit("not null").alias("check"), F.to_json(F.struct("*")).alias("detail")
         )
     ]
-    for keys in [S.TABLE_KEYS[name], *S.TABLE_UNIQUE.get(name, [])]:
+    key_sets = [] if keys_by_construction else [S.TABLE_KEYS[name]]
+    for keys in [*key_sets, *S.TABLE_UNIQUE.get(name, [])]:
         parts.append(
             quality.key_violations(df, keys).select(
                 F.lit("key " + ",".join(keys)).alias("check"), F.to_json(F.struct("*")).alias("detail")
@@ -112,12 +118,12 @@ def table_violations(name: str, df: DataFrame) -> DataFrame:
     return out
 
 
-def guard_table(name: str, df: DataFrame) -> None:
+def guard_table(name: str, df: DataFrame, keys_by_construction: bool = False) -> None:
     """Refuse to publish ``df`` as ``name`` when a required column is NULL or a key repeats.
 
     All checks of the table run as one Spark job.
     """
-    quality.require_empty(table_violations(name, df), f"{name} constraints")
+    quality.require_empty(table_violations(name, df, keys_by_construction), f"{name} constraints")
 
 
 # -- steps -------------------------------------------------------------------------------
@@ -131,13 +137,12 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     (runs whose list has no ticker) and ``raw_coverage``.
     """
     existing = tx.read_or_empty(S.RAW_BARS_DAILY)
-    batch = ingest.requested_bars(candles, load_runs)
-    if batch.isEmpty():
+    if ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).isEmpty():
         raw = existing if tx.exists(S.RAW_BARS_DAILY) else tx.write(S.RAW_BARS_DAILY, existing)
     else:
         raw = tx.write(S.RAW_BARS_DAILY, ingest.load_into_raw(existing, candles, load_runs))
     if guard:
-        guard_table(S.RAW_BARS_DAILY, raw)
+        guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
     checks = {
         "load_report": ingest.load_report(load_runs, candles),
         "failed_runs": ingest.runs_without_tickers(load_runs),
@@ -161,7 +166,7 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     staged_old = tx.read_or_empty(S.STG_BARS_DAILY)
     staged = tx.write(S.STG_BARS_DAILY, staging.stage_and_upsert(staged_old, raw, dim))
     if guard:
-        guard_table(S.STG_BARS_DAILY, staged)
+        guard_table(S.STG_BARS_DAILY, staged, keys_by_construction=True)
     return StepResult(staged, staging_checks(staged, dim))
 
 
@@ -184,7 +189,8 @@ def marts_step(tx: Transaction, guard: bool = True) -> StepResult:
     staged = tx.read(S.STG_BARS_DAILY)
     data, mets = _write_marts(tx, staged)
     if guard:
-        guard_table(S.MART_MARKET_METRICS, mets)
+        # One metrics row per staged bar: the staging key carries over.
+        guard_table(S.MART_MARKET_METRICS, mets, keys_by_construction=True)
     return StepResult(mets, mart_checks(data, mets))
 
 

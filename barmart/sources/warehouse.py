@@ -86,9 +86,9 @@ class Warehouse:
         finally:
             stream.close()
         doc = json.loads("\n".join(lines))
-        return Snapshot(self, int(doc["seq"]), dict(doc["tables"]))
+        return Snapshot(self, int(doc["seq"]), dict(doc["tables"]), dict(doc.get("meta", {})))
 
-    def _publish(self, base_seq: int, tables: Mapping[str, str]) -> int:
+    def _publish(self, base_seq: int, tables: Mapping[str, str], meta: Mapping | None = None) -> int:
         current = self.snapshot().seq
         if current != base_seq:
             raise ConcurrentCommitError(f"warehouse moved from version {base_seq} to {current}")
@@ -96,6 +96,7 @@ class Warehouse:
         doc = {
             "seq": seq,
             "tables": dict(sorted(tables.items())),
+            "meta": dict(meta or {}),
             "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
         }
         folder = self._path(MANIFESTS)
@@ -138,10 +139,12 @@ def _resolve(root: str, location: str) -> str:
 class Snapshot:
     """An immutable published state: table name -> version folder (relative to the root)."""
 
-    def __init__(self, warehouse: Warehouse, seq: int, tables: Mapping[str, str]):
+    def __init__(self, warehouse: Warehouse, seq: int, tables: Mapping[str, str], meta: Mapping | None = None):
         self.warehouse = warehouse
         self.seq = seq
         self.tables = dict(tables)
+        # Free-form commit metadata, e.g. the last applied stream batch.
+        self.meta = dict(meta or {})
 
     def exists(self, name: str) -> bool:
         return name in self.tables
@@ -191,11 +194,12 @@ class Transaction:
         self.warehouse = warehouse
         self.base = base
         self.tables = dict(base.tables)
+        self.meta = dict(base.meta)
         self.on_write = on_write
         self._token = uuid.uuid4().hex[:12]
 
     def view(self) -> Snapshot:
-        return Snapshot(self.warehouse, self.base.seq, self.tables)
+        return Snapshot(self.warehouse, self.base.seq, self.tables, self.meta)
 
     def exists(self, name: str) -> bool:
         return name in self.tables
@@ -240,5 +244,5 @@ class Transaction:
         return self.tables.pop(name, None) is not None
 
     def commit(self) -> Snapshot:
-        seq = self.warehouse._publish(self.base.seq, self.tables)
-        return Snapshot(self.warehouse, seq, self.tables)
+        seq = self.warehouse._publish(self.base.seq, self.tables, self.meta)
+        return Snapshot(self.warehouse, seq, self.tables, self.meta)
