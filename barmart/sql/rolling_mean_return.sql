@@ -2,6 +2,6 @@ WITH bars_in AS (SELECT * FROM staged_bars),
 -- include: metrics
 done AS (SELECT 1)
 SELECT instrument_id, trade_date,
-       avg("return") OVER (PARTITION BY instrument_id ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean_return_20,
-       avg("return") OVER (PARTITION BY instrument_id ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS mean_return_50
-FROM metrics
+       CASE WHEN len(list_filter(r20, lambda x: x IS NOT NULL)) > 0 THEN list_reduce(list_filter(r20, lambda x: x IS NOT NULL), lambda a, b: a + b, 0.0::DOUBLE) / len(list_filter(r20, lambda x: x IS NOT NULL)) END AS mean_return_20,
+       CASE WHEN len(list_filter(r50, lambda x: x IS NOT NULL)) > 0 THEN list_reduce(list_filter(r50, lambda x: x IS NOT NULL), lambda a, b: a + b, 0.0::DOUBLE) / len(list_filter(r50, lambda x: x IS NOT NULL)) END AS mean_return_50
+FROM frames
