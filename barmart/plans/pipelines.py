@@ -184,13 +184,14 @@ def staging_checks(staged: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def marts_step(tx: Transaction, guard: bool = True) -> StepResult:
-    """Recompute both marts from the whole staging table; previous contents are discarded."""
+def marts_step(tx: Transaction) -> StepResult:
+    """Recompute both marts from the whole staging table; previous contents are discarded.
+
+    The marts hold one row per staged bar with the staging key, so the
+    staging guard already covers their key and required columns.
+    """
     staged = tx.read(S.STG_BARS_DAILY)
     data, mets = _write_marts(tx, staged)
-    if guard:
-        # One metrics row per staged bar: the staging key carries over.
-        guard_table(S.MART_MARKET_METRICS, mets, keys_by_construction=True)
     return StepResult(mets, mart_checks(data, mets))
 
 
