@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 _LOW_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint directory when the session names one."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint directory when the session names one.
+
+    Cuts the lineage so that a DataFrame used several times is computed once
+    and every use sees the same rows.
+    """
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
@@ -37,7 +41,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start) -> DataFr
     expression that can be evaluated per row (e.g. a literal).
     """
     start_col: Column = start if isinstance(start, Column) else F.lit(start)
-    ordered = _stable(df.orderBy(*order)).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = materialize(df.orderBy(*order)).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )

@@ -1,31 +1,97 @@
 """Streaming metrics: keep the metrics mart current as staged bars arrive.
 
-State lives in two warehouse tables published together per micro-batch:
-``stream_bars`` (every bar received so far, one per key) and the metrics
-mart.  A batch upserts its bars into the state and recomputes only the
-instruments it touches, over each touched instrument's whole series, so a
-bar older than bars already seen (a late or backfilled bar) corrects every
-later return, window, peak and cumulative return of that instrument.
-Untouched instruments keep their mart rows.  Batches are applied exactly
-once: the last applied batch id is stored with the publish and retries are
-skipped, and Spark's checkpoint resumes the stream after a restart.
+State lives in warehouse tables published together with the mart after each
+micro-batch:
+
+* ``stream_bars``: every bar received so far, one per key;
+* ``stream_state``: one row per instrument with its first bar (date and
+  close, the cumulative baseline), its last date, its highest close so far,
+  and the date of its 50th most recent bar (where the context of the next
+  append starts).
+
+A batch splits its instruments in two.  When every incoming bar of an
+instrument is later than the instrument's last bar (the usual case), only
+the new rows are computed: the metrics' frames reach back at most 50 rows
+(the 50-row volatility needs 50 returns, hence 50 earlier closes), so the
+instrument's last 50 bars plus the state's baseline and peak give exactly the
+values a full recompute would.  When a bar arrives that is not later than the
+last one (a late bar, a backfill or a correction), the instrument is
+recomputed over its whole series, which corrects every later return, window,
+peak and cumulative return.  Untouched instruments keep their mart rows.
+
+Batches are applied exactly once: the last applied batch id is stored with
+the publish and retries are skipped; Spark's checkpoint resumes the stream
+after a restart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barmart import schemas as S
+from barmart.functions import ratio_minus_one
 from barmart.operators import metrics
 from barmart.operators.merge import keyed_upsert
-from barmart.sources.warehouse import Warehouse
+from barmart.operators.numbering import materialize
+from barmart.sources.warehouse import Transaction, Warehouse
 
 STREAM_BARS = "stream_bars"
+STREAM_STATE = "stream_state"
 KEY = ["instrument_id", "trade_date"]
+CONTEXT_ROWS = 50
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("instrument_id", T.LongType(), False),
+        T.StructField("first_date", T.DateType()),
+        T.StructField("first_close", T.DoubleType()),
+        T.StructField("last_date", T.DateType()),
+        T.StructField("peak", T.DoubleType()),
+        T.StructField("context_from", T.DateType()),
+    ]
+)
+STATE_COLS = [f.name for f in STATE_SCHEMA.fields]
+MART_COLS = [f.name for f in S.MARKET_METRICS_SCHEMA.fields]
 
 
 def stream_schemas():
-    return {**S.TABLE_SCHEMAS, STREAM_BARS: S.STAGED_BARS_SCHEMA}
+    return {**S.TABLE_SCHEMAS, STREAM_BARS: S.STAGED_BARS_SCHEMA, STREAM_STATE: STATE_SCHEMA}
+
+
+def instrument_state(bars: DataFrame) -> DataFrame:
+    """Per-instrument state of a set of bars, computed from scratch."""
+    recent = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
+    ranked = bars.select("instrument_id", "trade_date", "close", F.row_number().over(recent).alias("_rn"))
+    return ranked.groupBy("instrument_id").agg(
+        F.min("trade_date").alias("first_date"),
+        F.min_by("close", "trade_date").alias("first_close"),
+        F.max("trade_date").alias("last_date"),
+        F.max("close").alias("peak"),
+        F.min(F.when(F.col("_rn") <= CONTEXT_ROWS, F.col("trade_date"))).alias("context_from"),
+    )
+
+
+def append_metrics(context: DataFrame, new: DataFrame, state: DataFrame) -> DataFrame:
+    """Metrics of ``new`` bars that all follow their instrument's ``context`` (its last 50 bars).
+
+    ``state`` supplies the baseline and the peak before the context; an
+    instrument without state starts its series with the new bars.
+    """
+    bars = context.select(*KEY, "close", "volume").unionByName(new.select(*KEY, "close", "volume"))
+    m = metrics.market_metrics(bars)
+    start = new.groupBy("instrument_id").agg(F.min("trade_date").alias("_start"))
+    m = m.join(start, "instrument_id").where(F.col("trade_date") >= F.col("_start")).drop("_start")
+    m = m.join(state.select("instrument_id", "first_date", "first_close", F.col("peak").alias("_peak")),
+               "instrument_id", "left")
+    has_state = F.col("first_date").isNotNull()
+    peak = F.when(has_state, F.greatest(F.col("_peak"), F.col("rolling_max_close"))).otherwise(F.col("rolling_max_close"))
+    m = m.withColumn("rolling_max_close", peak)
+    m = m.withColumn("cumulative_return",
+                     F.when(has_state, ratio_minus_one("close", "first_close")).otherwise(F.col("cumulative_return")))
+    m = m.withColumn("drawdown", ratio_minus_one("close", "rolling_max_close"))
+    return m.select(*MART_COLS)
 
 
 class MetricsStreamUpdater:
@@ -42,15 +108,59 @@ class MetricsStreamUpdater:
         if batch_id <= self.last_batch():
             return
         tx = self.wh.begin()
-        incoming = batch.select(*KEY, *S.OHLCV)
-        bars = tx.write(STREAM_BARS, keyed_upsert(tx.read_or_empty(STREAM_BARS), incoming, KEY, S.OHLCV))
-        touched = incoming.select("instrument_id").distinct()
-        recomputed = metrics.market_metrics(bars.join(touched, "instrument_id", "left_semi"))
-        kept = tx.read_or_empty(S.MART_MARKET_METRICS).join(touched, "instrument_id", "left_anti")
-        tx.write(S.MART_MARKET_METRICS, kept.unionByName(recomputed))
+        self.apply(tx, batch.select(*KEY, *S.OHLCV))
         tx.meta[f"stream:{self.query_name}"] = batch_id
         tx.commit()
 
+    def apply(self, tx: Transaction, incoming: DataFrame) -> None:
+        old_bars = tx.read_or_empty(STREAM_BARS)
+        old_state = tx.read_or_empty(STREAM_STATE)
+        old_mart = tx.read_or_empty(S.MART_MARKET_METRICS)
+        bars = tx.write(STREAM_BARS, keyed_upsert(old_bars, incoming, KEY, S.OHLCV))
+        incoming = tx.read(STREAM_BARS).join(incoming.select(*KEY), KEY, "left_semi")
+
+        # An instrument is late when a bar arrives that is not after its last bar.
+        first_new = incoming.groupBy("instrument_id").agg(F.min("trade_date").alias("_new_from"))
+        touched = first_new.join(old_state.select("instrument_id", "last_date"), "instrument_id", "left").select(
+            "instrument_id",
+            (F.col("last_date").isNotNull() & (F.col("_new_from") <= F.col("last_date"))).alias("_late"),
+        )
+        touched = materialize(touched)
+        late = touched.where("_late").select("instrument_id")
+        ahead = touched.where(~F.col("_late")).select("instrument_id")
+
+        # Late instruments: recompute the whole series and the state.
+        late_bars = bars.join(late, "instrument_id", "left_semi")
+        late_mart = metrics.market_metrics(late_bars).select(*MART_COLS)
+        late_state = instrument_state(late_bars)
+
+        # Appends: the last 50 bars before the new ones, plus the state.
+        ahead_state = old_state.join(ahead, "instrument_id", "left_semi")
+        context = old_bars.join(ahead_state.select("instrument_id", "context_from"), "instrument_id").where(
+            F.col("trade_date") >= F.col("context_from")).drop("context_from")
+        new_rows = incoming.join(ahead, "instrument_id", "left_semi")
+        ahead_mart = append_metrics(context, new_rows, ahead_state)
+        tail_state = instrument_state(context.unionByName(new_rows.select(*context.columns)))
+        merged_state = tail_state.join(
+            ahead_state.select("instrument_id", F.col("first_date").alias("_fd"), F.col("first_close").alias("_fc"),
+                               F.col("peak").alias("_pk")), "instrument_id", "left")
+        has_old = F.col("_fd").isNotNull()
+        ahead_state_new = merged_state.select(
+            "instrument_id",
+            F.when(has_old, F.col("_fd")).otherwise(F.col("first_date")).alias("first_date"),
+            F.when(has_old, F.col("_fc")).otherwise(F.col("first_close")).alias("first_close"),
+            "last_date",
+            F.greatest("_pk", "peak").alias("peak"),
+            "context_from",
+        )
+
+        # Appended instruments keep their earlier rows; late ones are replaced whole.
+        kept_mart = old_mart.join(late, "instrument_id", "left_anti")
+        tx.write(S.MART_MARKET_METRICS, kept_mart.unionByName(late_mart).unionByName(ahead_mart))
+        kept_state = old_state.join(touched.select("instrument_id"), "instrument_id", "left_anti")
+        tx.write(STREAM_STATE, kept_state.select(*STATE_COLS).unionByName(late_state.select(*STATE_COLS))
+                 .unionByName(ahead_state_new.select(*STATE_COLS)), sort_by=["instrument_id"])
+
 
 def start_metrics_stream(spark: SparkSession, bars_dir: str, warehouse: Warehouse, checkpoint_location: str,
                          query_name: str = "metrics", max_files_per_trigger: int | None = None,

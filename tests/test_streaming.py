@@ -52,3 +52,23 @@ def test_streaming_ingest_lets_run_order_decide(spark, scratch):
     assert closes == {("AAA", "2024-01-02"): 20.0, ("AAA", "2024-01-03"): 11.0, ("BBB", "2024-01-02"): 7.0}
     once = pipelines.incremental_load(Warehouse(spark, f"{scratch}/once"), newer.unionByName(older), lr).table
     assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(once)
+
+
+def test_streaming_metrics_append_path_is_exact(spark, scratch):
+    from tests.fixtures import F2
+
+    bars = staged(spark, F1 + F2 + F3)
+    cuts = ["2024-01-03", "2024-01-20", "2024-02-15"]
+    bounds = [None, *cuts, None]
+    for i in range(4):
+        lo, hi = bounds[i], bounds[i + 1]
+        cond = " and ".join(c for c in [f"trade_date >= '{lo}'" if lo else "", f"trade_date < '{hi}'" if hi else ""] if c)
+        bars.where(cond).coalesce(1).write.parquet(f"{scratch}/landing/part-{i}")
+    wh = Warehouse(spark, f"{scratch}/wh", metrics_schemas())
+    q = start_metrics_stream(spark, f"{scratch}/landing/*", wh, f"{scratch}/ckpt", query_name="m_append",
+                             max_files_per_trigger=1)
+    q.awaitTermination()
+    assert wh.snapshot().meta["stream:m_append"] == 3
+    assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(metrics.market_metrics(bars))
+    state = {r["instrument_id"]: r for r in wh.read("stream_state").collect()}
+    assert state[20]["context_from"] == dt.date(2024, 1, 12) and state[20]["peak"] == 160.0
