@@ -5,7 +5,7 @@ and dates, normalise candles to daily bars, combine the runs' batches and
 upsert them into raw) is one lazy plan.  Candles are joined to their run on
 ``run_id``; the run log is small next to the candles (one row per loader
 run) and Spark broadcasts it when its measured size allows, otherwise it
-shuffles both sides on ``run_id``.  No rows pass through the driver.
+shuffles both sides on ``run_id``.  No rows pass through the Spark driver.
 """
 
 from __future__ import annotations

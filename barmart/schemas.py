@@ -127,7 +127,7 @@ TABLE_UNIQUE = {STG_INSTRUMENTS: [["ticker"]]}
 
 REQUIRED_COLUMNS = {name: [f.name for f in s.fields if not f.nullable] for name, s in TABLE_SCHEMAS.items()}
 
-# Defaults of the loader and the instrument dimension.
+# Defaults of the loader (first requested date) and of new instruments (exchange and currency codes).
 DEFAULT_START = "2010-01-01"
 DEFAULT_CURRENCY = "RUB"
 DEFAULT_EXCHANGE = "MOEX"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what jobs return.
 
 Each ``<query>.sql`` file reads the input tables as views named ``candles``,
 ``load_runs``, ``raw_bars``, ``instruments`` and ``staged_bars`` and returns
@@ -29,7 +29,7 @@ def _expand(text: str) -> str:
 
 
 def load(name: str) -> str:
-    """The reference SQL of query ``name`` with its includes expanded."""
+    """The SQL of query ``name`` with its includes expanded."""
     return _expand(_read(name))
 
 

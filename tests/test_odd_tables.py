@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name", refsql.names())
-def test_odd_tables_match_reference_sql(spark, data_dir, name):
+def test_odd_tables_match_their_sql(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")

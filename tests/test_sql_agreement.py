@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL, at sf0.01."""
+"""Every job with expected-result SQL returns the same rows as that SQL, at sf0.01."""
 
 import pytest
 
@@ -9,7 +9,7 @@ from tests.compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name", refsql.names())
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, data_dir, name):
     sf = f"{data_dir}/sf0.01"
     job = getattr(jobs, f"{name}_job")
     got = job(spark, sf)
