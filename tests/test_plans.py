@@ -35,3 +35,15 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = jobs.market_metrics_job(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<instrument_id:bigint,trade_date:date,close:double,volume:bigint>" in text
+
+
+def test_merges_aggregate_on_the_map_side_before_one_shuffle(spark, data_dir):
+    from barmart.operators import ingest
+    from barmart.sources import read_table
+
+    d = f"{data_dir}/sf0.001"
+    merged = ingest.load_into_raw(read_table(spark, d, "raw_bars"), read_table(spark, d, "candles"),
+                                  read_table(spark, d, "load_runs"))
+    text = plan(merged)
+    assert "partial_max" in text
+    assert text.count("Exchange hashpartitioning") == 1

@@ -72,3 +72,20 @@ def test_streaming_metrics_append_path_is_exact(spark, scratch):
     assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(metrics.market_metrics(bars))
     state = {r["instrument_id"]: r for r in wh.read("stream_state").collect()}
     assert state[20]["context_from"] == dt.date(2024, 1, 12) and state[20]["peak"] == 160.0
+
+
+def test_streaming_ingest_resumes_after_a_restart(spark, scratch):
+    t = dt.datetime(2024, 2, 1, 9)
+    lr = runs(spark, [(1, "api", "AAA", None, None, t), (2, "api", "AAA", None, None, t + dt.timedelta(days=1)),
+                      (3, "api", "AAA", None, None, t + dt.timedelta(days=2))])
+    first = candles(spark, [(1, "AAA", f"2024-01-{d:02d}", float(d)) for d in range(2, 12)])
+    second = candles(spark, [(3, "AAA", "2024-01-05", 50.0), (2, "AAA", "2024-01-12", 12.0)])
+    first.coalesce(1).write.parquet(f"{scratch}/landing/a")
+    wh = Warehouse(spark, f"{scratch}/wh", ingest_schemas())
+    start_candle_stream(spark, f"{scratch}/landing/*", wh, lr, f"{scratch}/ckpt", query_name="i_restart").awaitTermination()
+    assert wh.snapshot().meta["stream:i_restart"] == 0
+    second.coalesce(1).write.parquet(f"{scratch}/landing/b")
+    start_candle_stream(spark, f"{scratch}/landing/*", wh, lr, f"{scratch}/ckpt", query_name="i_restart").awaitTermination()
+    assert wh.snapshot().meta["stream:i_restart"] == 1
+    once = pipelines.incremental_load(Warehouse(spark, f"{scratch}/once"), first.unionByName(second), lr).table
+    assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(once)
