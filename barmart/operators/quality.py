@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmart.operators.staging import stage_bars
 from barmart.schemas import OHLCV
 
 
@@ -52,6 +53,51 @@ def raw_anomalies(raw: DataFrame) -> DataFrame:
     return raw.agg(_flag_sum(_bad_high_low()).alias("bad_high_low"), _flag_sum(_bad_volume()).alias("bad_volume"))
 
 
+def raw_source_conflicts(raw: DataFrame) -> DataFrame:
+    """(ticker, trade_date) pairs whose sources disagree on the close or the volume.
+
+    One row per pair held by more than one source with differing values
+    (NULL counts as a value): the number of sources and the lowest and
+    highest close and volume among them.
+    """
+    grouped = raw.groupBy("ticker", "trade_date").agg(
+        F.count(F.lit(1)).alias("sources"),
+        F.count_distinct(F.coalesce(F.col("close").cast("string"), F.lit("NULL")),
+                         F.coalesce(F.col("volume").cast("string"), F.lit("NULL"))).alias("_variants"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+        F.min("volume").alias("min_volume"),
+        F.max("volume").alias("max_volume"),
+    )
+    return grouped.where(F.col("_variants") > 1).drop("_variants")
+
+
+def staging_drift(staged: DataFrame, raw: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per ticker, how far staging has drifted from what the current raw layer would stage.
+
+    ``missing`` counts bars raw would stage that staging lacks, ``changed``
+    bars whose values differ (NULL-safe), ``stale`` staged bars of the
+    instrument that raw no longer holds.  Only tickers with some drift are
+    listed.  Raw is resolved per (ticker, date) as staging does.
+    """
+    fresh = stage_bars(raw, instruments).select("instrument_id", "trade_date",
+                                                F.struct(*OHLCV).alias("_new"))
+    old = staged.select("instrument_id", "trade_date", F.struct(*OHLCV).alias("_old"))
+    both = fresh.join(old, ["instrument_id", "trade_date"], "full_outer")
+    flags = both.select(
+        "instrument_id",
+        (F.col("_old").isNull() & F.col("_new").isNotNull()).alias("_missing"),
+        (F.col("_old").isNotNull() & F.col("_new").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("_changed"),
+        (F.col("_new").isNull() & F.col("_old").isNotNull()).alias("_stale"),
+    )
+    per = flags.groupBy("instrument_id").agg(
+        F.count_if("_missing").alias("missing"), F.count_if("_changed").alias("changed"),
+        F.count_if("_stale").alias("stale"),
+    ).where((F.col("missing") + F.col("changed") + F.col("stale")) > 0)
+    out = per.join(instruments.select("instrument_id", "ticker"), "instrument_id", "inner")
+    return out.select("ticker", "missing", "changed", "stale").orderBy("ticker")
+
+
 def _coverage(df: DataFrame) -> DataFrame:
     out = df.groupBy("ticker").agg(
         F.min("trade_date").alias("min_date"),

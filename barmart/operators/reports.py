@@ -126,6 +126,22 @@ def dashboard_feed(metrics: DataFrame, instruments: DataFrame, tickers=None, sta
     )
 
 
+def latest_metrics(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The most recent metrics row of each ticker: the dashboard's current snapshot.
+
+    ``max_by`` on the trade date is a per-key aggregation with partial
+    aggregates, so no instrument's history is sorted or gathered in one task.
+    """
+    cols = ["close", "return", "cumulative_return", "volatility_20", "volatility_50", "ma_20", "ma_50",
+            "volume_ratio_20", "rolling_max_close", "drawdown"]
+    latest = metrics.groupBy("instrument_id").agg(
+        F.max("trade_date").alias("trade_date"),
+        F.max_by(F.struct(*cols), "trade_date").alias("_m"),
+    )
+    out = with_ticker(latest, instruments)
+    return out.select("ticker", "trade_date", *[F.col(f"_m.{c}").alias(c) for c in cols])
+
+
 def crossovers(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
     """Moving-average crossings (see ``metrics.ma_crossover``) with the ticker."""
     crossed = ma_crossover(metrics.select("instrument_id", "trade_date", "close", "ma_20"))

@@ -370,3 +370,18 @@ def upsert_staged_bars_job(spark, d):
     new = staging.stage_bars(tx.read(S.RAW_BARS_DAILY), tx.read(S.STG_INSTRUMENTS))
     tx.write(S.STG_BARS_DAILY, staging.upsert_staged_bars(tx.read(S.STG_BARS_DAILY), new))
     return tx.commit().read(S.STG_BARS_DAILY)
+
+
+# -- additional checks and serving queries -------------------------------------------------------
+
+
+def latest_metrics_job(spark, d):
+    return reports.latest_metrics(_metrics(spark, d), _t(spark, d, "instruments"))
+
+
+def raw_source_conflicts_job(spark, d):
+    return quality.raw_source_conflicts(_t(spark, d, "raw_bars"))
+
+
+def staging_drift_job(spark, d):
+    return quality.staging_drift(_t(spark, d, "staged_bars"), _t(spark, d, "raw_bars"), _t(spark, d, "instruments"))

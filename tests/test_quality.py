@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmart import schemas as S
 from barmart.operators import metrics, quality, staging
@@ -91,3 +92,17 @@ def test_previews_sort_by_key(spark):
                                   (1, dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 3.0, 1)], S.STAGED_BARS_SCHEMA)
     rows = quality.preview_market_data(metrics.market_data(bars), n=2).collect()
     assert [tuple(r) for r in rows] == [(dt.date(2024, 1, 1), 3.0, None), (dt.date(2024, 1, 2), 4.0, 3.0)]
+
+
+def test_raw_source_conflicts(raw):
+    got = [tuple(r) for r in quality.raw_source_conflicts(raw).collect()]
+    assert got == [("BAD", dt.date(2024, 1, 2), 2, 11.0, 12.0, 100, 150)]
+
+
+def test_staging_drift(spark, raw, staged_f4):
+    bars, dim = staged_f4
+    assert quality.staging_drift(bars, raw, dim).count() == 0
+    lagging = bars.where("trade_date < '2024-01-05'").unionByName(
+        spark.createDataFrame([(1, dt.date(2023, 12, 29), 1.0, 1.0, 1.0, 1.0, 1)], S.STAGED_BARS_SCHEMA))
+    lagging = lagging.withColumn("close", F.when(F.col("trade_date") == dt.date(2024, 1, 2), 11.0).otherwise(F.col("close")))
+    assert [tuple(r) for r in quality.staging_drift(lagging, raw, dim).collect()] == [("BAD", 1, 1, 1)]

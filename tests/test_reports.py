@@ -80,3 +80,11 @@ def test_dashboard_filters_never_change_values(spark, f1):
     assert sorted(r["trade_date"] for r in part) == [dt.date(2024, 1, 4), dt.date(2024, 1, 5)]
     for r in part:
         assert r == full[r["trade_date"]]
+
+
+def test_latest_metrics_is_the_last_row_per_ticker(spark):
+    bars = staged(spark, F1 + [(2, d, c * 2, v) for _, d, c, v in F1[:3]])
+    m = metrics.market_metrics(bars)
+    got = {r["ticker"]: r for r in reports.latest_metrics(m, instruments(spark, [(1, "AAA"), (2, "BBB")])).collect()}
+    assert got["AAA"]["trade_date"] == dt.date(2024, 1, 5) and got["AAA"]["close"] == 121.0
+    assert got["BBB"]["trade_date"] == dt.date(2024, 1, 3) and got["BBB"]["drawdown"] == pytest.approx(-0.1)
