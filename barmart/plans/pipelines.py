@@ -132,15 +132,19 @@ def guard_table(name: str, df: DataFrame, keys_by_construction: bool = False) ->
 def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, guard: bool = True) -> StepResult:
     """The loader: upsert the requested candles of every run into raw_bars_daily.
 
-    Nothing is written when no run delivered a kept candle.  Checks:
+    Raw is stored by calendar year and only the years the kept candles fall
+    in are rewritten.  Nothing is written when no run delivered a kept candle.  Checks:
     ``load_report`` (rows per run and requested ticker), ``failed_runs``
     (runs whose list has no ticker) and ``raw_coverage``.
     """
-    existing = tx.read_or_empty(S.RAW_BARS_DAILY)
-    if ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).isEmpty():
-        raw = existing if tx.exists(S.RAW_BARS_DAILY) else tx.write(S.RAW_BARS_DAILY, existing)
+    years = ingest.requested_years(candles, load_runs)
+    if not years:
+        raw = tx.read(S.RAW_BARS_DAILY) if tx.exists(S.RAW_BARS_DAILY) else tx.write(
+            S.RAW_BARS_DAILY, tx.read_or_empty(S.RAW_BARS_DAILY))
     else:
-        raw = tx.write(S.RAW_BARS_DAILY, ingest.load_into_raw(existing, candles, load_runs))
+        # Only the years the batch falls in are merged and rewritten.
+        raw = tx.upsert_years(S.RAW_BARS_DAILY, years,
+                              lambda existing: ingest.load_into_raw(existing, candles, load_runs))
     if guard:
         guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
     checks = {

@@ -10,6 +10,10 @@ and renames it into place, so readers see either the previous or the new
 manifest, never a mix.  A stopped run leaves only unreferenced version
 folders, which no reader ever opens.
 
+Tables keyed by a trade date are stored as one folder per calendar year; a
+manifest entry then maps each year to its folder, and an upsert rewrites only
+the years its rows fall in while the other years keep their folders.
+
 Files are handled with Hadoop's ``FileSystem`` API, so the root can be any
 shared file system Spark can write to (HDFS, object stores, local disk in
 tests).  One writer at a time is assumed; a second writer that races for the
@@ -28,6 +32,7 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barmart import schemas
@@ -48,10 +53,13 @@ class MissingTableError(LookupError):
 class Warehouse:
     """Handle on a warehouse root.  Cheap to create; reads the current manifest on demand."""
 
-    def __init__(self, spark: SparkSession, root: str, table_schemas: Mapping[str, T.StructType] | None = None):
+    def __init__(self, spark: SparkSession, root: str, table_schemas: Mapping[str, T.StructType] | None = None,
+                 partition_dates: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(table_schemas or schemas.TABLE_SCHEMAS)
+        # Table -> date column whose calendar year names the table's folders.
+        self.partition_dates = dict(schemas.TABLE_PARTITION_DATE if partition_dates is None else partition_dates)
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -117,8 +125,8 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.snapshot().exists(name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.snapshot().read(name)
+    def read(self, name: str, years=None) -> DataFrame:
+        return self.snapshot().read(name, years)
 
     def begin(self) -> Transaction:
         """Start a transaction on the current state."""
@@ -129,6 +137,11 @@ class Warehouse:
         return self.snapshot().row_counts(names)
 
 
+def year_of(date_col: str):
+    """Partition value of a date: its four-digit calendar year as a string."""
+    return F.lpad(F.year(date_col).cast("string"), 4, "0")
+
+
 def _resolve(root: str, location: str) -> str:
     """Manifest locations are relative to the root unless they are absolute paths or URIs."""
     if location.startswith("/") or "://" in location or location.startswith("file:"):
@@ -139,7 +152,7 @@ def _resolve(root: str, location: str) -> str:
 class Snapshot:
     """An immutable published state: table name -> version folder (relative to the root)."""
 
-    def __init__(self, warehouse: Warehouse, seq: int, tables: Mapping[str, str], meta: Mapping | None = None):
+    def __init__(self, warehouse: Warehouse, seq: int, tables: Mapping, meta: Mapping | None = None):
         self.warehouse = warehouse
         self.seq = seq
         self.tables = dict(tables)
@@ -149,14 +162,28 @@ class Snapshot:
     def exists(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def partitioned(self, name: str) -> bool:
+        return isinstance(self.tables.get(name), dict)
+
+    def read(self, name: str, years=None) -> DataFrame:
+        """Read table ``name``; ``years`` (strings ``'YYYY'``) restricts a dated table to those years."""
         if name not in self.tables:
             raise MissingTableError(f"table {name} is not in the warehouse")
         wh = self.warehouse
-        rel = self.tables[name]
-        if rel == EMPTY:
-            return wh.spark.createDataFrame([], wh.schemas[name])
-        return wh.spark.read.schema(wh.schemas[name]).parquet(_resolve(wh.root, rel))
+        entry = self.tables[name]
+        empty = wh.spark.createDataFrame([], wh.schemas[name])
+        if entry == EMPTY:
+            return empty
+        if isinstance(entry, dict):
+            parts = entry["partitions"]
+            wanted = sorted(parts) if years is None else sorted(y for y in parts if y in set(years))
+            if not wanted:
+                return empty
+            return wh.spark.read.schema(wh.schemas[name]).parquet(*[_resolve(wh.root, parts[y]) for y in wanted])
+        df = wh.spark.read.schema(wh.schemas[name]).parquet(_resolve(wh.root, entry))
+        if years is not None:
+            df = df.where(year_of(wh.partition_dates[name]).isin(list(years)))
+        return df
 
     def read_or_empty(self, name: str) -> DataFrame:
         if self.exists(name):
@@ -204,23 +231,59 @@ class Transaction:
     def exists(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        return self.view().read(name)
+    def read(self, name: str, years=None) -> DataFrame:
+        return self.view().read(name, years)
 
     def read_or_empty(self, name: str) -> DataFrame:
         return self.view().read_or_empty(name)
 
-    def write(self, name: str, df: DataFrame, sort_by=None) -> DataFrame:
-        """Write ``df`` as the next version of ``name``; return a DataFrame reading it back."""
+    def _write_files(self, name: str, df: DataFrame, sort_by=None):
+        """Write ``df`` into a fresh version folder; returns the manifest entry for what was written."""
         wh = self.warehouse
         schema = wh.schemas[name]
         out = df.select(*[f.name for f in schema.fields])
-        keys = sort_by if sort_by is not None else schemas.TABLE_KEYS.get(name, [])
-        if keys:
-            out = out.sortWithinPartitions(*keys)
+        keys = list(sort_by if sort_by is not None else schemas.TABLE_KEYS.get(name, []))
         rel = f"{name}/v{self.base.seq + 1:06d}-{self._token}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").parquet(f"{wh.root}/{rel}")
-        self.tables[name] = rel
+        date_col = wh.partition_dates.get(name)
+        if date_col is None:
+            if keys:
+                out = out.sortWithinPartitions(*keys)
+            out.write.mode("errorifexists").parquet(f"{wh.root}/{rel}")
+            return rel
+        part = schemas.PARTITION_COLUMN
+        out = out.withColumn(part, year_of(date_col)).sortWithinPartitions(part, *keys)
+        out.write.mode("errorifexists").partitionBy(part).parquet(f"{wh.root}/{rel}")
+        folder = wh._path(rel)
+        written = {}
+        if wh._fs.exists(folder):
+            for status in wh._fs.listStatus(folder):
+                child = status.getPath().getName()
+                if status.isDirectory() and child.startswith(part + "="):
+                    written[child.split("=", 1)[1]] = f"{rel}/{child}"
+        return {"partitions": written}
+
+    def write(self, name: str, df: DataFrame, sort_by=None) -> DataFrame:
+        """Write ``df`` as the next version of ``name``; return a DataFrame reading it back."""
+        self.tables[name] = self._write_files(name, df, sort_by)
+        if self.on_write is not None:
+            self.on_write(name)
+        return self.read(name)
+
+    def upsert_years(self, name: str, years, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace only the ``years`` of a dated table by ``merge(rows of those years)``.
+
+        ``merge`` must return rows of the given years only, which holds for
+        keyed merges whose key contains the date.  A table not yet stored by
+        year (an adopted single file, an empty table) is rewritten whole.
+        Returns a DataFrame reading the whole table back.
+        """
+        years = sorted(set(years))
+        if not self.view().partitioned(name):
+            return self.write(name, merge(self.read_or_empty(name)))
+        written = self._write_files(name, merge(self.read(name, years)))
+        parts = {y: p for y, p in self.tables[name]["partitions"].items() if y not in years}
+        parts.update(written["partitions"])
+        self.tables[name] = {"partitions": parts}
         if self.on_write is not None:
             self.on_write(name)
         return self.read(name)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from barmart import schemas as S
 from barmart.operators import ingest
 from barmart.operators.merge import keyed_upsert, pick_last
+from barmart.operators.numbering import materialize
 from barmart.plans import pipelines
 from barmart.sources.warehouse import Warehouse
 
@@ -41,6 +42,15 @@ def stream_schemas() -> dict[str, T.StructType]:
     return {**S.TABLE_SCHEMAS, STREAM_WRITES: STREAM_WRITES_SCHEMA}
 
 
+def stream_partition_dates() -> dict[str, str]:
+    return {**S.TABLE_PARTITION_DATE, STREAM_WRITES: "trade_date"}
+
+
+def stream_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse handle that also knows the stream's state table."""
+    return Warehouse(spark, root, stream_schemas(), stream_partition_dates())
+
+
 class CandleStreamLoader:
     """Applies one micro-batch of candles to the warehouse (``foreachBatch`` target)."""
 
@@ -63,17 +73,27 @@ class CandleStreamLoader:
         for name in S.WAREHOUSE_TABLES:
             if not tx.exists(name):
                 tx.create_empty(name)
-        new = ingest.requested_bars(batch, self.load_runs).withColumn("ingested_at", F.col("started_at"))
-        state_cols = [f.name for f in STREAM_WRITES_SCHEMA.fields]
-        value_cols = [c for c in state_cols if c not in ingest.RAW_KEY]
-        # Winners so far: previous winners compete with the batch on run order, not on arrival.
-        old = tx.read_or_empty(STREAM_WRITES)
-        both = old.select(*state_cols).unionByName(new.select(*state_cols))
-        winners = pick_last(both, ingest.RAW_KEY, ["started_at", "run_id", "fetched_at"], value_cols)
-        winners = tx.write(STREAM_WRITES, winners, sort_by=ingest.RAW_KEY)
-        raw = keyed_upsert(tx.read_or_empty(S.RAW_BARS_DAILY), winners, ingest.RAW_KEY, ingest.RAW_VALUES)
-        raw = tx.write(S.RAW_BARS_DAILY, raw)
-        pipelines.guard_table(S.RAW_BARS_DAILY, raw)
+        years = ingest.requested_years(batch, self.load_runs)
+        if years:
+            new = ingest.requested_bars(batch, self.load_runs).withColumn("ingested_at", F.col("started_at"))
+            new = materialize(new)
+            state_cols = [f.name for f in STREAM_WRITES_SCHEMA.fields]
+            value_cols = [c for c in state_cols if c not in ingest.RAW_KEY]
+            order = ["started_at", "run_id", "fetched_at"]
+
+            # Winners so far compete with the batch on run order, not on arrival.
+            def merge_writes(old: DataFrame) -> DataFrame:
+                both = old.select(*state_cols).unionByName(new.select(*state_cols))
+                return pick_last(both, ingest.RAW_KEY, order, value_cols)
+
+            tx.upsert_years(STREAM_WRITES, years, merge_writes)
+            # Keys of this batch take their (possibly earlier) winning write.
+            changed = tx.read(STREAM_WRITES, years).join(new.select(*ingest.RAW_KEY).distinct(), ingest.RAW_KEY, "left_semi")
+            raw = tx.upsert_years(S.RAW_BARS_DAILY, years, lambda old: keyed_upsert(
+                old, changed, ingest.RAW_KEY, ingest.RAW_VALUES))
+        else:
+            raw = tx.read(S.RAW_BARS_DAILY)
+        pipelines.guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
         pipelines.staging_step(tx, self.exchange, self.currency, self.now)
         pipelines.marts_step(tx)
         tx.meta[f"stream:{self.query_name}"] = batch_id
@@ -92,7 +112,7 @@ def start_candle_stream(spark: SparkSession, landing_dir: str, warehouse: Wareho
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(landing_dir)
-    loader = CandleStreamLoader(Warehouse(spark, warehouse.root, stream_schemas()), load_runs, query_name, **params)
+    loader = CandleStreamLoader(stream_warehouse(spark, warehouse.root), load_runs, query_name, **params)
     writer = stream.writeStream.queryName(query_name).foreachBatch(loader).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -7,7 +7,7 @@ from barmart.operators import metrics
 from barmart.plans import pipelines
 from barmart.sources import Warehouse
 from barmart.streaming import start_candle_stream, start_metrics_stream
-from barmart.streaming.ingest import stream_schemas as ingest_schemas
+from barmart.streaming.ingest import stream_warehouse
 from barmart.streaming.metrics import stream_schemas as metrics_schemas
 from tests.fixtures import F1, F3, staged
 from tests.pipeline_inputs import candles, runs
@@ -44,7 +44,7 @@ def test_streaming_ingest_lets_run_order_decide(spark, scratch):
     # The newer run lands first; the older run landing later must not overwrite it.
     newer.coalesce(1).write.parquet(f"{scratch}/landing/a")
     older.coalesce(1).write.parquet(f"{scratch}/landing/b")
-    wh = Warehouse(spark, f"{scratch}/wh", ingest_schemas())
+    wh = stream_warehouse(spark, f"{scratch}/wh")
     q = start_candle_stream(spark, f"{scratch}/landing/*", wh, lr, f"{scratch}/ckpt", query_name="i_order",
                             max_files_per_trigger=1)
     q.awaitTermination()
@@ -81,7 +81,7 @@ def test_streaming_ingest_resumes_after_a_restart(spark, scratch):
     first = candles(spark, [(1, "AAA", f"2024-01-{d:02d}", float(d)) for d in range(2, 12)])
     second = candles(spark, [(3, "AAA", "2024-01-05", 50.0), (2, "AAA", "2024-01-12", 12.0)])
     first.coalesce(1).write.parquet(f"{scratch}/landing/a")
-    wh = Warehouse(spark, f"{scratch}/wh", ingest_schemas())
+    wh = stream_warehouse(spark, f"{scratch}/wh")
     start_candle_stream(spark, f"{scratch}/landing/*", wh, lr, f"{scratch}/ckpt", query_name="i_restart").awaitTermination()
     assert wh.snapshot().meta["stream:i_restart"] == 0
     second.coalesce(1).write.parquet(f"{scratch}/landing/b")

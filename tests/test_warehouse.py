@@ -136,3 +136,19 @@ def test_empty_fetch_writes_no_raw_rows(spark, scratch):
     res = pipelines.full_rebuild(wh, candles(spark, [(1, "AAA", "2024-01-02", 1.0)]), lr)
     assert res.table.count() == 0 and wh.read(S.RAW_BARS_DAILY).count() == 0
     assert [r["run_id"] for r in res.checks["failed_runs"].collect()] == [1]
+
+
+def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    lr1 = runs(spark, [(1, "api", "AAA", None, None, T)])
+    c1 = candles(spark, [(1, "AAA", "2022-03-01", 1.0), (1, "AAA", "2023-03-01", 2.0), (1, "AAA", "2024-01-02", 3.0)])
+    pipelines.full_rebuild(wh, c1, lr1)
+    before = wh.snapshot().tables[S.RAW_BARS_DAILY]["partitions"]
+    assert sorted(before) == ["2022", "2023", "2024"]
+    lr2 = runs(spark, [(2, "api", "AAA", None, None, T + dt.timedelta(days=1))])
+    pipelines.incremental_load(wh, candles(spark, [(2, "AAA", "2024-01-03", 4.0)]), lr2)
+    after = wh.snapshot().tables[S.RAW_BARS_DAILY]["partitions"]
+    assert after["2022"] == before["2022"] and after["2023"] == before["2023"] and after["2024"] != before["2024"]
+    closes = sorted(r["close"] for r in wh.read(S.RAW_BARS_DAILY).collect())
+    assert closes == [1.0, 2.0, 3.0, 4.0]
+    assert sorted(r["close"] for r in wh.read(S.RAW_BARS_DAILY, ["2024"]).collect()) == [3.0, 4.0]
