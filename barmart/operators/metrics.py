@@ -232,3 +232,32 @@ def missing_dates(bars: DataFrame, key: str = KEY, date: str = DATE) -> DataFram
     days = spans.select(key, F.explode(F.sequence("_lo", "_hi")).alias(date))
     trading = days.join(F.broadcast(calendar), date, "left_semi")
     return trading.join(present, [key, date], "left_anti").select(key, date)
+
+
+CONTEXT_ROWS = 50  # the 50-row volatility needs 50 returns, hence 50 earlier closes
+
+
+def last_rows(bars: DataFrame, before: DataFrame, n: int = CONTEXT_ROWS, key: str = KEY, date: str = DATE) -> DataFrame:
+    """The last ``n`` bars of each instrument dated before its ``_from`` date in ``before``."""
+    w = Window.partitionBy(key).orderBy(F.desc(date))
+    earlier = bars.join(before.select(key, "_from"), key).where(F.col(date) < F.col("_from")).drop("_from")
+    return earlier.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def metrics_from(context: DataFrame, rows: DataFrame, anchors: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
+    """Metrics of ``rows``, given each instrument's ``context`` (its last 50 earlier bars).
+
+    Every frame of a metric reaches at most 50 rows back, so the context
+    gives the same values as the whole history would, except for the two
+    whole-history anchors, taken from ``anchors``: ``first_close`` (the
+    close of the instrument's earliest bar) and ``peak_before`` (its highest
+    close before the context ends, NULL when there is none).
+    """
+    cols = [key, date, "close", "volume"]
+    m = market_metrics(context.select(*cols).unionByName(rows.select(*cols)), key, date)
+    m = m.join(rows.select(key, date), [key, date], "left_semi")
+    m = m.join(anchors.select(key, "first_close", "peak_before"), key, "left")
+    m = m.withColumn("rolling_max_close", F.greatest("peak_before", "rolling_max_close"))
+    m = m.withColumn("cumulative_return", ratio_minus_one("close", "first_close"))
+    m = m.withColumn("drawdown", ratio_minus_one("close", "rolling_max_close"))
+    return m.drop("first_close", "peak_before")

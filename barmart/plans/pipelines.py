@@ -11,6 +11,7 @@ stopped attempt's unreferenced folders.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -19,10 +20,15 @@ from pyspark.sql import functions as F
 
 from barmart import schemas
 from barmart.operators import ingest, metrics, quality, reports, staging
-from barmart.sources.warehouse import Transaction, Warehouse
+from barmart.operators.numbering import materialize
+from barmart.sources.warehouse import Transaction, Warehouse, year_of
 
 S = schemas
 
+# Commit metadata: which raw version staging was built from, and which staging version the marts.
+STAGING_FROM_RAW = "staging_from_raw"
+MARTS_FROM_STAGING = "marts_from_staging"
+
 
 @dataclass
 class StepResult:
@@ -69,6 +75,44 @@ def _write_marts(tx: Transaction, staged: DataFrame) -> tuple[DataFrame, DataFra
     return data, mets
 
 
+def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Recompute the marts only from each touched instrument's earliest changed date on.
+
+    Rows before that date cannot change (every metric looks only backwards),
+    so they are kept, and only the calendar years holding recomputed rows are
+    rewritten.  The 50 bars before the date, the instrument's first close and
+    its earlier peak give the recomputed rows exactly the values of a full
+    recompute.
+    """
+    starts = materialize(changed.groupBy("instrument_id").agg(F.min("trade_date").alias("_from")))
+    history = staged.join(starts.select("instrument_id"), "instrument_id", "left_semi")
+    rows = history.join(starts, "instrument_id").where(F.col("trade_date") >= F.col("_from")).drop("_from")
+    context = metrics.last_rows(history, starts)
+    anchors = history.join(starts, "instrument_id").groupBy("instrument_id").agg(
+        F.min_by("close", "trade_date").alias("first_close"),
+        F.max(F.when(F.col("trade_date") < F.col("_from"), F.col("close"))).alias("peak_before"),
+    )
+    rows = materialize(rows)
+    years = sorted(r[0] for r in rows.select(year_of("trade_date")).distinct().collect())
+    if not years:
+        return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS)
+    cols = ["instrument_id", "trade_date", *S.OHLCV]
+    new_data = metrics.market_data(context.select(*cols).unionByName(rows.select(*cols)))
+    new_data = new_data.join(rows.select("instrument_id", "trade_date"), ["instrument_id", "trade_date"], "left_semi")
+    new_metrics = metrics.metrics_from(context, rows, anchors)
+
+    def replace(new):
+        def merge(old):
+            kept = old.join(starts, "instrument_id", "left").where(
+                F.col("_from").isNull() | (F.col("trade_date") < F.col("_from"))).drop("_from")
+            return kept.unionByName(new.select(*old.columns))
+        return merge
+
+    data = tx.upsert_years(S.MART_MARKET_DATA, years, replace(new_data))
+    mets = tx.upsert_years(S.MART_MARKET_METRICS, years, replace(new_metrics))
+    return data, mets
+
+
 def replace_marts(wh: Warehouse, market_data: DataFrame, market_metrics: DataFrame) -> DataFrame:
     """Replace both marts in one publish; returns ``table_name, row_count`` read back."""
     tx = wh.begin()
@@ -148,6 +192,8 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     if guard:
         guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
     checks = {
+        "written_pairs": ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).select(
+            "ticker", F.substring("begin", 1, 10).cast("date").alias("trade_date")),
         "load_report": ingest.load_report(load_runs, candles),
         "failed_runs": ingest.runs_without_tickers(load_runs),
         "raw_coverage": quality.raw_coverage(raw),
@@ -155,9 +201,23 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     return StepResult(raw, checks)
 
 
+def _fingerprint(entry) -> str:
+    return json.dumps(entry, sort_keys=True)
+
+
 def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY,
-                 now=None, guard: bool = True) -> StepResult:
-    """Extend the dimension from raw, then stage and upsert bars; returns the staging table."""
+                 now=None, guard: bool = True, raw_before: str | None = None,
+                 changed_raw: DataFrame | None = None) -> StepResult:
+    """Extend the dimension from raw, then stage and upsert bars; returns the staging table.
+
+    When the warehouse records that staging was built from the raw version
+    ``raw_before`` (the state before this load) and ``changed_raw`` names the
+    (ticker, trade_date) pairs the load wrote, only those pairs and the bars
+    of newly added instruments are restaged, and only their years of
+    staging are rewritten; the result is the same as restaging all of raw.
+    Otherwise all of raw is restaged.  ``checks["restaged_keys"]`` holds the
+    (instrument_id, trade_date) keys staged by this step.
+    """
     raw = tx.read(S.RAW_BARS_DAILY)
     dim_old = tx.read_or_empty(S.STG_INSTRUMENTS)
     dim = tx.write(
@@ -167,11 +227,32 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     )
     if guard:
         guard_table(S.STG_INSTRUMENTS, dim)
-    staged_old = tx.read_or_empty(S.STG_BARS_DAILY)
-    staged = tx.write(S.STG_BARS_DAILY, staging.stage_and_upsert(staged_old, raw, dim))
+    synced = (
+        changed_raw is not None and raw_before is not None
+        and tx.meta.get(STAGING_FROM_RAW) == raw_before and tx.view().partitioned(S.STG_BARS_DAILY)
+    )
+    if synced:
+        added = dim.join(dim_old.select("ticker"), "ticker", "left_anti").select("ticker")
+        pairs = changed_raw.select("ticker", "trade_date").distinct()
+        affected = raw.join(pairs, ["ticker", "trade_date"], "left_semi").unionByName(
+            raw.join(added, "ticker", "left_semi"))
+        affected = materialize(affected.join(dim.select("ticker"), "ticker", "left_semi"))
+        years = sorted(r[0] for r in affected.select(year_of("trade_date")).distinct().collect())
+        restaged = affected.join(dim.select("ticker", "instrument_id"), "ticker").select("instrument_id", "trade_date")
+        staged = tx.upsert_years(S.STG_BARS_DAILY, years,
+                                 lambda old: staging.stage_and_upsert(old, affected, dim)) if years else tx.read(
+            S.STG_BARS_DAILY)
+    else:
+        staged_old = tx.read_or_empty(S.STG_BARS_DAILY)
+        staged = tx.write(S.STG_BARS_DAILY, staging.stage_and_upsert(staged_old, raw, dim))
+        restaged = None
     if guard:
         guard_table(S.STG_BARS_DAILY, staged, keys_by_construction=True)
-    return StepResult(staged, staging_checks(staged, dim))
+    tx.meta[STAGING_FROM_RAW] = _fingerprint(tx.tables[S.RAW_BARS_DAILY])
+    checks = staging_checks(staged, dim)
+    if restaged is not None:
+        checks["restaged_keys"] = restaged
+    return StepResult(staged, checks)
 
 
 def staging_checks(staged: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
@@ -188,14 +269,23 @@ def staging_checks(staged: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def marts_step(tx: Transaction) -> StepResult:
-    """Recompute both marts from the whole staging table; previous contents are discarded.
+def marts_step(tx: Transaction, staging_before: str | None = None, changed: DataFrame | None = None) -> StepResult:
+    """Recompute both marts from staging; previous contents are discarded.
 
-    The marts hold one row per staged bar with the staging key, so the
-    staging guard already covers their key and required columns.
+    When the marts were built from the staging version ``staging_before``
+    and ``changed`` lists the staging keys this load wrote, only the touched
+    instruments are recomputed, from their earliest changed date on (same
+    result).  The marts hold one row per staged bar with the staging key, so
+    the staging guard already covers their key and required columns.
     """
     staged = tx.read(S.STG_BARS_DAILY)
-    data, mets = _write_marts(tx, staged)
+    synced = (
+        changed is not None and staging_before is not None
+        and tx.meta.get(MARTS_FROM_STAGING) == staging_before
+        and tx.view().partitioned(S.MART_MARKET_DATA) and tx.view().partitioned(S.MART_MARKET_METRICS)
+    )
+    data, mets = _refresh_marts(tx, staged, changed) if synced else _write_marts(tx, staged)
+    tx.meta[MARTS_FROM_STAGING] = _fingerprint(tx.tables[S.STG_BARS_DAILY])
     return StepResult(mets, mart_checks(data, mets))
 
 
@@ -264,20 +354,28 @@ def full_rebuild(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
 def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
                      exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY, now=None,
                      on_write: Callable[[str], None] | None = None) -> StepResult:
-    """Add landed runs to the existing warehouse and recompute both marts; one publish.
-
-    Raw is upserted, the dimension extended, staging upserted without
-    deleting rows, and the marts recomputed over the whole staging, so an
-    instrument touched by a backfill is recomputed in full.
+    """Add landed runs to the existing warehouse and refresh both marts; one publish.
+
+    Raw is upserted (only the years the runs touch are rewritten), the
+    dimension extended, staging upserted without deleting rows, and the marts
+    recomputed.  On a warehouse this library keeps in step (staging built
+    from the current raw, marts from the current staging) only what the load
+    can change is restaged and recomputed: the written ticker-dates, the bars
+    of new instruments, and each touched instrument from its earliest changed
+    date on.  A warehouse of unknown lineage is restaged and recomputed in
+    full.  Either way the result equals a full recompute.
     """
     tx = wh.begin()
     tx.on_write = on_write
     for name in S.WAREHOUSE_TABLES:
         if not tx.exists(name):
             tx.create_empty(name)
+    raw_before = _fingerprint(tx.tables[S.RAW_BARS_DAILY])
+    staging_before = _fingerprint(tx.tables[S.STG_BARS_DAILY])
     load = load_raw_step(tx, candles, load_runs)
-    stage = staging_step(tx, exchange, currency, now)
-    marts = marts_step(tx)
+    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before,
+                         changed_raw=load.checks["written_pairs"])
+    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.get("restaged_keys"))
     snap = tx.commit()
     checks = {**load.checks, **stage.checks, **marts.checks}
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)

@@ -7,9 +7,12 @@ table, ``stream_raw_writes``: for every raw key it has written, the winning
 write with its run start, run id and fetch time.  Each micro-batch merges its
 candles into that state with the same last-write-wins rule as the loader, so
 a late-landing older run loses to a newer run seen earlier.  The updated
-winners are then upserted into raw, the dimension and staging are extended,
-and both marts recomputed, all in one warehouse publish together with the
-batch id.  A batch that was already published (a retry after a failure) is
+winners are then upserted into raw (only the years the batch touches), the
+dimension and staging are extended, and both marts refreshed, all in one
+warehouse publish together with the batch id.  Like an incremental load, a batch restages only the ticker-dates it wrote
+and recomputes each touched instrument from its earliest changed date, once
+the warehouse's staging and marts are known to be in step.  A batch that was
+already published (a retry after a failure) is
 skipped, so each batch is applied exactly once; Spark's checkpoint resumes
 the stream after the last finished batch.
 """
@@ -73,7 +76,10 @@ class CandleStreamLoader:
         for name in S.WAREHOUSE_TABLES:
             if not tx.exists(name):
                 tx.create_empty(name)
+        raw_before = pipelines._fingerprint(tx.tables[S.RAW_BARS_DAILY])
+        staging_before = pipelines._fingerprint(tx.tables[S.STG_BARS_DAILY])
         years = ingest.requested_years(batch, self.load_runs)
+        changed_pairs = None
         if years:
             new = ingest.requested_bars(batch, self.load_runs).withColumn("ingested_at", F.col("started_at"))
             new = materialize(new)
@@ -91,11 +97,14 @@ class CandleStreamLoader:
             changed = tx.read(STREAM_WRITES, years).join(new.select(*ingest.RAW_KEY).distinct(), ingest.RAW_KEY, "left_semi")
             raw = tx.upsert_years(S.RAW_BARS_DAILY, years, lambda old: keyed_upsert(
                 old, changed, ingest.RAW_KEY, ingest.RAW_VALUES))
+            changed_pairs = new.select("ticker", "trade_date")
         else:
             raw = tx.read(S.RAW_BARS_DAILY)
         pipelines.guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
-        pipelines.staging_step(tx, self.exchange, self.currency, self.now)
-        pipelines.marts_step(tx)
+        stage = pipelines.staging_step(
+            tx, self.exchange, self.currency, self.now, raw_before=raw_before,
+            changed_raw=changed_pairs if changed_pairs is not None else raw.limit(0).select("ticker", "trade_date"))
+        pipelines.marts_step(tx, staging_before=staging_before, changed=stage.checks.get("restaged_keys"))
         tx.meta[f"stream:{self.query_name}"] = batch_id
         tx.commit()
 

@@ -152,3 +152,30 @@ def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
     closes = sorted(r["close"] for r in wh.read(S.RAW_BARS_DAILY).collect())
     assert closes == [1.0, 2.0, 3.0, 4.0]
     assert sorted(r["close"] for r in wh.read(S.RAW_BARS_DAILY, ["2024"]).collect()) == [3.0, 4.0]
+
+
+def test_in_order_incremental_loads_equal_a_full_rebuild(spark, scratch, data_dir):
+    from pyspark.sql import Window
+
+    from barmart.sources import read_candles, read_table
+
+    d = f"{data_dir}/sf0.001"
+    lr = read_table(spark, d, "load_runs")
+    c = read_candles(spark, f"{d}/candles.parquet")
+    ranked = lr.withColumn("_g", F.ntile(3).over(Window.orderBy("started_at", "run_id")))
+    wh = Warehouse(spark, f"{scratch}/inc")
+    for g in (1, 2, 3):
+        part = ranked.where(F.col("_g") == g).drop("_g")
+        pipelines.incremental_load(wh, c.join(part.select("run_id"), "run_id", "left_semi"), part)
+    assert wh.snapshot().meta[pipelines.MARTS_FROM_STAGING]
+    full = Warehouse(spark, f"{scratch}/full")
+    pipelines.full_rebuild(full, c, lr)
+
+    def by_ticker(w):
+        m = w.read(S.MART_MARKET_METRICS).join(w.read(S.STG_INSTRUMENTS).select("instrument_id", "ticker"), "instrument_id")
+        return rows(m.drop("instrument_id"))
+
+    assert by_ticker(wh) == by_ticker(full)
+    md = lambda w: rows(w.read(S.MART_MARKET_DATA).join(w.read(S.STG_INSTRUMENTS), "instrument_id").select(
+        "ticker", "trade_date", "open", "close", "volume", "prev_close"))
+    assert md(wh) == md(full)
