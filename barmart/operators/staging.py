@@ -33,11 +33,13 @@ def upsert_instruments(existing: DataFrame, candidates: DataFrame, now=None) ->
     ``currency``; a repeated candidate ticker is added once.
     """
     fresh = candidates.join(existing.select("ticker"), "ticker", "left_anti").dropDuplicates(["ticker"])
+    cols = ["instrument_id", "ticker", "exchange", "currency", "created_at"]
+    if fresh.isEmpty():
+        return existing.select(*cols)
     # Largest existing id as a scalar subquery: evaluated once, no join needed.
     base = existing.select(F.coalesce(F.max("instrument_id"), F.lit(0)).cast("long")).scalar()
     numbered = number_rows(fresh, ["ticker"], "instrument_id", base + F.lit(1))
     added = numbered.select("instrument_id", "ticker", "exchange", "currency", clock(now).alias("created_at"))
-    cols = ["instrument_id", "ticker", "exchange", "currency", "created_at"]
     return existing.select(*cols).unionByName(added)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from barmart import schemas
 from barmart.operators import ingest, metrics, quality, reports, staging
-from barmart.operators.numbering import materialize
 from barmart.sources.warehouse import Transaction, Warehouse, year_of
 
 S = schemas
@@ -84,7 +83,7 @@ def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tu
     its earlier peak give the recomputed rows exactly the values of a full
     recompute.
     """
-    starts = materialize(changed.groupBy("instrument_id").agg(F.min("trade_date").alias("_from")))
+    starts = tx.stash(changed.groupBy("instrument_id").agg(F.min("trade_date").alias("_from")), "mart_starts")
     history = staged.join(starts.select("instrument_id"), "instrument_id", "left_semi")
     rows = history.join(starts, "instrument_id").where(F.col("trade_date") >= F.col("_from")).drop("_from")
     context = metrics.last_rows(history, starts)
@@ -92,10 +91,15 @@ def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tu
         F.min_by("close", "trade_date").alias("first_close"),
         F.max(F.when(F.col("trade_date") < F.col("_from"), F.col("close"))).alias("peak_before"),
     )
-    rows = materialize(rows)
-    years = sorted(r[0] for r in rows.select(year_of("trade_date")).distinct().collect())
-    if not years:
+    # Recomputed rows fall in the years from the earliest changed date on.
+    first_year = starts.agg(F.min(year_of("_from"))).first()[0]
+    if first_year is None:
         return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS)
+    stored = set(tx.tables[S.STG_BARS_DAILY]["partitions"])
+    years = sorted(y for y in stored if y >= first_year)
+    if set(years) >= set(tx.tables[S.MART_MARKET_DATA]["partitions"]):
+        # Every stored year would be rewritten: a plain recompute is the same and cheaper.
+        return _write_marts(tx, staged)
     cols = ["instrument_id", "trade_date", *S.OHLCV]
     new_data = metrics.market_data(context.select(*cols).unionByName(rows.select(*cols)))
     new_data = new_data.join(rows.select("instrument_id", "trade_date"), ["instrument_id", "trade_date"], "left_semi")
@@ -201,7 +205,7 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     return StepResult(raw, checks)
 
 
-def _fingerprint(entry) -> str:
+def fingerprint(entry) -> str:
     return json.dumps(entry, sort_keys=True)
 
 
@@ -236,8 +240,11 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
         pairs = changed_raw.select("ticker", "trade_date").distinct()
         affected = raw.join(pairs, ["ticker", "trade_date"], "left_semi").unionByName(
             raw.join(added, "ticker", "left_semi"))
-        affected = materialize(affected.join(dim.select("ticker"), "ticker", "left_semi"))
+        affected = tx.stash(affected.join(dim.select("ticker"), "ticker", "left_semi"), "restage")
         years = sorted(r[0] for r in affected.select(year_of("trade_date")).distinct().collect())
+        synced = not set(years) >= set(tx.tables[S.STG_BARS_DAILY]["partitions"])
+    if synced:
+        # Only the years holding restaged bars are rewritten.
         restaged = affected.join(dim.select("ticker", "instrument_id"), "ticker").select("instrument_id", "trade_date")
         staged = tx.upsert_years(S.STG_BARS_DAILY, years,
                                  lambda old: staging.stage_and_upsert(old, affected, dim)) if years else tx.read(
@@ -248,7 +255,7 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
         restaged = None
     if guard:
         guard_table(S.STG_BARS_DAILY, staged, keys_by_construction=True)
-    tx.meta[STAGING_FROM_RAW] = _fingerprint(tx.tables[S.RAW_BARS_DAILY])
+    tx.meta[STAGING_FROM_RAW] = fingerprint(tx.tables[S.RAW_BARS_DAILY])
     checks = staging_checks(staged, dim)
     if restaged is not None:
         checks["restaged_keys"] = restaged
@@ -285,7 +292,7 @@ def marts_step(tx: Transaction, staging_before: str | None = None, changed: Data
         and tx.view().partitioned(S.MART_MARKET_DATA) and tx.view().partitioned(S.MART_MARKET_METRICS)
     )
     data, mets = _refresh_marts(tx, staged, changed) if synced else _write_marts(tx, staged)
-    tx.meta[MARTS_FROM_STAGING] = _fingerprint(tx.tables[S.STG_BARS_DAILY])
+    tx.meta[MARTS_FROM_STAGING] = fingerprint(tx.tables[S.STG_BARS_DAILY])
     return StepResult(mets, mart_checks(data, mets))
 
 
@@ -370,11 +377,12 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     for name in S.WAREHOUSE_TABLES:
         if not tx.exists(name):
             tx.create_empty(name)
-    raw_before = _fingerprint(tx.tables[S.RAW_BARS_DAILY])
-    staging_before = _fingerprint(tx.tables[S.STG_BARS_DAILY])
+    raw_before = fingerprint(tx.tables[S.RAW_BARS_DAILY])
+    staging_before = fingerprint(tx.tables[S.STG_BARS_DAILY])
     load = load_raw_step(tx, candles, load_runs)
-    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before,
-                         changed_raw=load.checks["written_pairs"])
+    synced = tx.meta.get(STAGING_FROM_RAW) == raw_before
+    pairs = tx.stash(load.checks["written_pairs"], "written_pairs") if synced else None
+    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
     marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.get("restaged_keys"))
     snap = tx.commit()
     checks = {**load.checks, **stage.checks, **marts.checks}

@@ -38,6 +38,8 @@ from pyspark.sql import types as T
 from barmart import schemas
 
 MANIFESTS = "_manifests"
+# Per-run scratch files (intermediate results written once, read several times).
+WORK = "_work"
 # Manifest entry of a table that exists but holds no rows (no folder needed).
 EMPTY = ""
 
@@ -288,6 +290,19 @@ class Transaction:
             self.on_write(name)
         return self.read(name)
 
+    def stash(self, df: DataFrame, label: str) -> DataFrame:
+        """Write an intermediate result once into this run's work folder and read it back.
+
+        Cuts the lineage so that a result used several times is computed once
+        and every use sees the same rows.  The folder belongs to this run and
+        is removed when the transaction commits.
+        """
+        wh = self.warehouse
+        path = f"{wh.root}/{WORK}/{self._token}/{label}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._stashed = True
+        return wh.spark.read.schema(df.schema).parquet(path)
+
     def create_empty(self, name: str) -> None:
         """Create ``name`` as an empty table with its fixed schema."""
         self.tables[name] = EMPTY
@@ -308,4 +323,7 @@ class Transaction:
 
     def commit(self) -> Snapshot:
         seq = self.warehouse._publish(self.base.seq, self.tables, self.meta)
+        if getattr(self, "_stashed", False):
+            # Only this run's own work folder is removed.
+            self.warehouse._fs.delete(self.warehouse._path(f"{WORK}/{self._token}"), True)
         return Snapshot(self.warehouse, seq, self.tables, self.meta)

@@ -76,8 +76,8 @@ class CandleStreamLoader:
         for name in S.WAREHOUSE_TABLES:
             if not tx.exists(name):
                 tx.create_empty(name)
-        raw_before = pipelines._fingerprint(tx.tables[S.RAW_BARS_DAILY])
-        staging_before = pipelines._fingerprint(tx.tables[S.STG_BARS_DAILY])
+        raw_before = pipelines.fingerprint(tx.tables[S.RAW_BARS_DAILY])
+        staging_before = pipelines.fingerprint(tx.tables[S.STG_BARS_DAILY])
         years = ingest.requested_years(batch, self.load_runs)
         changed_pairs = None
         if years:
