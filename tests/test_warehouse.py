@@ -179,3 +179,26 @@ def test_in_order_incremental_loads_equal_a_full_rebuild(spark, scratch, data_di
     md = lambda w: rows(w.read(S.MART_MARKET_DATA).join(w.read(S.STG_INSTRUMENTS), "instrument_id").select(
         "ticker", "trade_date", "open", "close", "volume", "prev_close"))
     assert md(wh) == md(full)
+
+
+def test_a_recent_load_keeps_older_years_of_staging_and_marts(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    lr1 = runs(spark, [(1, "api", "AAA,BBB", None, "2024-12-31", T)])
+    days = [f"{y}-0{m}-1{d}" for y in (2022, 2023, 2024) for m in (3, 6) for d in range(5)]
+    c1 = candles(spark, [(1, t, day, float(i + 1) * (2 if t == "BBB" else 1)) for t in ("AAA", "BBB")
+                         for i, day in enumerate(days)])
+    pipelines.full_rebuild(wh, c1, lr1)
+    tables = lambda: {n: wh.snapshot().tables[n]["partitions"] for n in (S.STG_BARS_DAILY, S.MART_MARKET_METRICS,
+                                                                          S.MART_MARKET_DATA)}
+    before = tables()
+    lr2 = runs(spark, [(2, "api", "AAA", None, "2024-12-31", T + dt.timedelta(days=1))])
+    c2 = candles(spark, [(2, "AAA", "2024-07-01", 99.0), (2, "AAA", "2024-06-12", 7.0)])
+    pipelines.incremental_load(wh, c2, lr2)
+    after = tables()
+    for name in before:
+        assert after[name]["2022"] == before[name]["2022"] and after[name]["2023"] == before[name]["2023"], name
+        assert after[name]["2024"] != before[name]["2024"], name
+    fresh = Warehouse(spark, scratch + "/fresh")
+    pipelines.full_rebuild(fresh, c1.unionByName(c2), lr1.unionByName(lr2))
+    for name in (S.MART_MARKET_METRICS, S.MART_MARKET_DATA, S.STG_BARS_DAILY):
+        assert rows(wh.read(name)) == rows(fresh.read(name)), name
