@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barmart import schemas as S
-from barmart.functions import ratio_minus_one
 from barmart.operators import metrics
 from barmart.operators.merge import keyed_upsert
 from barmart.operators.numbering import materialize
@@ -79,19 +78,15 @@ def append_metrics(context: DataFrame, new: DataFrame, state: DataFrame) -> Data
     ``state`` supplies the baseline and the peak before the context; an
     instrument without state starts its series with the new bars.
     """
-    bars = context.select(*KEY, "close", "volume").unionByName(new.select(*KEY, "close", "volume"))
-    m = metrics.market_metrics(bars)
-    start = new.groupBy("instrument_id").agg(F.min("trade_date").alias("_start"))
-    m = m.join(start, "instrument_id").where(F.col("trade_date") >= F.col("_start")).drop("_start")
-    m = m.join(state.select("instrument_id", "first_date", "first_close", F.col("peak").alias("_peak")),
-               "instrument_id", "left")
+    own_first = new.groupBy("instrument_id").agg(F.min_by("close", "trade_date").alias("_own_first"))
+    anchors = own_first.join(state.select("instrument_id", "first_date", "first_close", "peak"), "instrument_id", "left")
     has_state = F.col("first_date").isNotNull()
-    peak = F.when(has_state, F.greatest(F.col("_peak"), F.col("rolling_max_close"))).otherwise(F.col("rolling_max_close"))
-    m = m.withColumn("rolling_max_close", peak)
-    m = m.withColumn("cumulative_return",
-                     F.when(has_state, ratio_minus_one("close", "first_close")).otherwise(F.col("cumulative_return")))
-    m = m.withColumn("drawdown", ratio_minus_one("close", "rolling_max_close"))
-    return m.select(*MART_COLS)
+    anchors = anchors.select(
+        "instrument_id",
+        F.when(has_state, F.col("first_close")).otherwise(F.col("_own_first")).alias("first_close"),
+        F.when(has_state, F.col("peak")).alias("peak_before"),
+    )
+    return metrics.metrics_from(context, new, anchors).select(*MART_COLS)
 
 
 class MetricsStreamUpdater:
