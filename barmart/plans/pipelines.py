@@ -26,6 +26,7 @@ S = schemas
 
 # Commit metadata: which raw version staging was built from, and which staging version the marts.
 STAGING_FROM_RAW = "staging_from_raw"
+STAGING_DIM = "staging_dim"
 MARTS_FROM_STAGING = "marts_from_staging"
 
 
@@ -193,8 +194,10 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
         # Only the years the batch falls in are merged and rewritten.
         raw = tx.upsert_years(S.RAW_BARS_DAILY, years,
                               lambda existing: ingest.load_into_raw(existing, candles, load_runs))
+    # Years not rewritten passed the guard when they were written.
+    guarded = tx.read(S.RAW_BARS_DAILY, years) if years and tx.view().partitioned(S.RAW_BARS_DAILY) else raw
     if guard:
-        guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
+        guard_table(S.RAW_BARS_DAILY, guarded, keys_by_construction=True)
     checks = {
         "written_pairs": ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).select(
             "ticker", F.substring("begin", 1, 10).cast("date").alias("trade_date")),
@@ -224,17 +227,22 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     """
     raw = tx.read(S.RAW_BARS_DAILY)
     dim_old = tx.read_or_empty(S.STG_INSTRUMENTS)
+    synced = (
+        changed_raw is not None and raw_before is not None
+        and tx.meta.get(STAGING_FROM_RAW) == raw_before
+        and tx.meta.get(STAGING_DIM) == fingerprint(tx.tables.get(S.STG_INSTRUMENTS))
+        and tx.view().partitioned(S.STG_BARS_DAILY) and tx.view().partitioned(S.RAW_BARS_DAILY)
+    )
+    # In step, the dimension already holds every ticker of the previous raw, so new
+    # candidates can only come from the ticker-dates this load wrote.
+    source = raw.join(changed_raw.select("ticker").distinct(), "ticker", "left_semi") if synced else raw
     dim = tx.write(
         S.STG_INSTRUMENTS,
-        staging.upsert_instruments(dim_old, staging.extract_instruments(raw, exchange, currency), now),
+        staging.upsert_instruments(dim_old, staging.extract_instruments(source, exchange, currency), now),
         sort_by=["instrument_id"],
     )
     if guard:
         guard_table(S.STG_INSTRUMENTS, dim)
-    synced = (
-        changed_raw is not None and raw_before is not None
-        and tx.meta.get(STAGING_FROM_RAW) == raw_before and tx.view().partitioned(S.STG_BARS_DAILY)
-    )
     if synced:
         added = dim.join(dim_old.select("ticker"), "ticker", "left_anti").select("ticker")
         pairs = changed_raw.select("ticker", "trade_date").distinct()
@@ -254,8 +262,10 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
         staged = tx.write(S.STG_BARS_DAILY, staging.stage_and_upsert(staged_old, raw, dim))
         restaged = None
     if guard:
-        guard_table(S.STG_BARS_DAILY, staged, keys_by_construction=True)
+        checked = tx.read(S.STG_BARS_DAILY, years) if restaged is not None else staged
+        guard_table(S.STG_BARS_DAILY, checked, keys_by_construction=True)
     tx.meta[STAGING_FROM_RAW] = fingerprint(tx.tables[S.RAW_BARS_DAILY])
+    tx.meta[STAGING_DIM] = fingerprint(tx.tables[S.STG_INSTRUMENTS])
     checks = staging_checks(staged, dim)
     if restaged is not None:
         checks["restaged_keys"] = restaged
