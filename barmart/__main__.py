@@ -45,6 +45,8 @@ def main(argv=None) -> None:
         snap = wh.snapshot()
         named = pipelines.run_reports(snap.read(S.MART_MARKET_METRICS), snap.read(S.STG_INSTRUMENTS))
     for name, df in named.items():
+        if name.startswith("_"):
+            continue  # hand-offs between steps, not reports
         print(f"== {name}")
         df.show(args.rows, truncate=False)
 

@@ -32,7 +32,10 @@ MARTS_FROM_STAGING = "marts_from_staging"
 
 @dataclass
 class StepResult:
-    """What a pipeline step produced: its main table and named check reports (lazy DataFrames)."""
+    """What a pipeline step produced: its main table and named check reports (lazy DataFrames).
+
+    Names starting with an underscore are hand-offs between steps rather than reports.
+    """
 
     table: DataFrame
     checks: dict[str, DataFrame] = field(default_factory=dict)
@@ -199,7 +202,7 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     if guard:
         guard_table(S.RAW_BARS_DAILY, guarded, keys_by_construction=True)
     checks = {
-        "written_pairs": ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).select(
+        "_written_pairs": ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).select(
             "ticker", F.substring("begin", 1, 10).cast("date").alias("trade_date")),
         "load_report": ingest.load_report(load_runs, candles),
         "failed_runs": ingest.runs_without_tickers(load_runs),
@@ -222,7 +225,7 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     (ticker, trade_date) pairs the load wrote, only those pairs and the bars
     of newly added instruments are restaged, and only their years of
     staging are rewritten; the result is the same as restaging all of raw.
-    Otherwise all of raw is restaged.  ``checks["restaged_keys"]`` holds the
+    Otherwise all of raw is restaged.  ``checks["_restaged_keys"]`` holds the
     (instrument_id, trade_date) keys staged by this step.
     """
     raw = tx.read(S.RAW_BARS_DAILY)
@@ -268,7 +271,7 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     tx.meta[STAGING_DIM] = fingerprint(tx.tables[S.STG_INSTRUMENTS])
     checks = staging_checks(staged, dim)
     if restaged is not None:
-        checks["restaged_keys"] = restaged
+        checks["_restaged_keys"] = restaged
     return StepResult(staged, checks)
 
 
@@ -391,9 +394,9 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     staging_before = fingerprint(tx.tables[S.STG_BARS_DAILY])
     load = load_raw_step(tx, candles, load_runs)
     synced = tx.meta.get(STAGING_FROM_RAW) == raw_before
-    pairs = tx.stash(load.checks["written_pairs"], "written_pairs") if synced else None
+    pairs = tx.stash(load.checks["_written_pairs"], "written_pairs") if synced else None
     stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
-    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.get("restaged_keys"))
+    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.get("_restaged_keys"))
     snap = tx.commit()
     checks = {**load.checks, **stage.checks, **marts.checks}
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
