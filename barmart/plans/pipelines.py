@@ -334,6 +334,7 @@ def build_staging(wh: Warehouse, exchange: str = S.DEFAULT_EXCHANGE, currency: s
     """Load the staging layer from raw and publish stg_instruments and stg_bars_daily together."""
     tx = wh.begin()
     res = staging_step(tx, exchange, currency, now)
+    res.checks.pop("_restaged_keys", None)
     snap = tx.commit()
     staged = snap.read(S.STG_BARS_DAILY)
     return StepResult(staged, {**res.checks, **staging_checks(staged, snap.read(S.STG_INSTRUMENTS))})
@@ -396,7 +397,7 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     synced = tx.meta.get(STAGING_FROM_RAW) == raw_before
     pairs = tx.stash(load.checks["_written_pairs"], "written_pairs") if synced else None
     stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
-    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.get("_restaged_keys"))
+    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
     snap = tx.commit()
     checks = {**load.checks, **stage.checks, **marts.checks}
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)

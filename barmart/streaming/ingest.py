@@ -104,7 +104,7 @@ class CandleStreamLoader:
         stage = pipelines.staging_step(
             tx, self.exchange, self.currency, self.now, raw_before=raw_before,
             changed_raw=changed_pairs if changed_pairs is not None else raw.limit(0).select("ticker", "trade_date"))
-        pipelines.marts_step(tx, staging_before=staging_before, changed=stage.checks.get("_restaged_keys"))
+        pipelines.marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
         tx.meta[f"stream:{self.query_name}"] = batch_id
         tx.commit()
 
