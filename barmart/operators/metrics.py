@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions import ratio_minus_one, safe_divide
+from barmart.operators.numbering import number_rows
 
 KEY = "instrument_id"
 DATE = "trade_date"
@@ -220,18 +221,22 @@ def ma_crossover(df: DataFrame, n: int = 20, key: str = KEY, date: str = DATE) -
 def missing_dates(bars: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
     """Trading dates inside each instrument's span on which it has no bar.
 
-    Trading dates are the distinct dates of all bars.  That calendar has at
-    most one row per calendar day of the covered span, whatever the number of
-    instruments, so it is safe to broadcast.  Each instrument's span is
-    expanded to calendar days, kept where the calendar trades, and anti-joined
-    with the bars on (instrument, date).
+    Trading dates are the distinct dates of all bars, numbered in order.
+    Each bar takes its date's number (a broadcast join: the calendar has at
+    most one row per calendar day of the covered span, however many
+    instruments there are); consecutive bars of an instrument whose numbers
+    differ by more than one enclose missing dates, and only those gaps are
+    expanded.  The work grows with the bars plus the missing dates, not
+    with the calendar length of each span.
     """
     present = bars.select(key, date)
-    calendar = present.select(date).distinct()
-    spans = present.groupBy(key).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    days = spans.select(key, F.explode(F.sequence("_lo", "_hi")).alias(date))
-    trading = days.join(F.broadcast(calendar), date, "left_semi")
-    return trading.join(present, [key, date], "left_anti").select(key, date)
+    calendar = number_rows(present.select(date).distinct(), [date], "_idx", 0)
+    indexed = present.join(F.broadcast(calendar), date)
+    prev = F.lag("_idx").over(Window.partitionBy(key).orderBy("_idx"))
+    steps = indexed.select(key, "_idx", prev.alias("_prev"))
+    gaps = steps.where(F.col("_idx") - F.col("_prev") > 1)
+    missing = gaps.select(key, F.explode(F.sequence(F.col("_prev") + 1, F.col("_idx") - 1)).alias("_idx"))
+    return missing.join(F.broadcast(calendar), "_idx").select(key, date)
 
 
 CONTEXT_ROWS = 50  # the 50-row volatility needs 50 returns, hence 50 earlier closes
