@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.metrics import ma_crossover
+from barmart.operators.metrics import ma_crossover, market_metrics
 
 
 def with_ticker(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -142,6 +142,22 @@ def latest_metrics(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
     return out.select("ticker", "trade_date", *[F.col(f"_m.{c}").alias(c) for c in cols])
 
 
+def dashboard_feed_from_bars(staged: DataFrame, instruments: DataFrame, tickers=None, start=None, end=None) -> DataFrame:
+    """``dashboard_feed`` computed straight from staged bars, reading only the requested tickers.
+
+    Every metric is a window over one instrument's own series, so keeping
+    only the requested instruments before the windows gives the same values
+    as filtering the finished mart; Spark cannot push a filter that arrives
+    through the dimension join below the windows by itself.  Date filters
+    still apply after the windows.
+    """
+    dim = instruments
+    if tickers is not None:
+        dim = instruments.where(F.col("ticker").isin(list(tickers)))
+        staged = staged.join(dim.select("instrument_id"), "instrument_id", "left_semi")
+    return dashboard_feed(market_metrics(staged), dim, tickers, start, end)
+
+
 def crossovers(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
     """Moving-average crossings (see ``metrics.ma_crossover``) with the ticker."""
     crossed = ma_crossover(metrics.select("instrument_id", "trade_date", "close", "ma_20"))

@@ -88,3 +88,12 @@ def test_latest_metrics_is_the_last_row_per_ticker(spark):
     got = {r["ticker"]: r for r in reports.latest_metrics(m, instruments(spark, [(1, "AAA"), (2, "BBB")])).collect()}
     assert got["AAA"]["trade_date"] == dt.date(2024, 1, 5) and got["AAA"]["close"] == 121.0
     assert got["BBB"]["trade_date"] == dt.date(2024, 1, 3) and got["BBB"]["drawdown"] == pytest.approx(-0.1)
+
+
+def test_dashboard_from_bars_reads_only_requested_tickers(spark):
+    bars = staged(spark, F1 + [(2, d, c * 3, v) for _, d, c, v in F1])
+    dim = instruments(spark, [(1, "AAA"), (2, "BBB")])
+    full = reports.dashboard_feed(metrics.market_metrics(bars), dim, tickers=["BBB"], start="2024-01-01")
+    fast = reports.dashboard_feed_from_bars(bars, dim, tickers=["BBB"], start="2024-01-01")
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
+    assert len(fast.collect()) == 3
