@@ -29,27 +29,27 @@ TODAY = CLOCK.date().isoformat()
 KEY = ["instrument_id", "trade_date"]
 
 
-def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
+def table(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
-def _path(d: str, name: str) -> str:
+def table_path(d: str, name: str) -> str:
     return f"{d.rstrip('/')}/{name}.parquet"
 
 
-def _existing_warehouse(spark: SparkSession, d: str) -> Warehouse:
+def existing_warehouse(spark: SparkSession, d: str) -> Warehouse:
     """A new warehouse whose raw, dimension and staging tables are the given ones."""
     wh = Warehouse(spark, scratch_root(spark))
     pipelines.adopt_tables(wh, {
-        S.RAW_BARS_DAILY: _path(d, "raw_bars"),
-        S.STG_INSTRUMENTS: _path(d, "instruments"),
-        S.STG_BARS_DAILY: _path(d, "staged_bars"),
+        S.RAW_BARS_DAILY: table_path(d, "raw_bars"),
+        S.STG_INSTRUMENTS: table_path(d, "instruments"),
+        S.STG_BARS_DAILY: table_path(d, "staged_bars"),
     })
     return wh
 
 
 def _metrics(spark: SparkSession, d: str) -> DataFrame:
-    return metrics.market_metrics(_t(spark, d, "staged_bars"))
+    return metrics.market_metrics(table(spark, d, "staged_bars"))
 
 
 def _only(df: DataFrame, *cols: str) -> DataFrame:
@@ -61,93 +61,93 @@ def _only(df: DataFrame, *cols: str) -> DataFrame:
 
 def read_candles_job(spark, d):
     """Landed candles with the fixed schema, loader fields only."""
-    return read_candles(spark, _path(d, "candles"))
+    return read_candles(spark, table_path(d, "candles"))
 
 
 def parse_run_tickers_job(spark, d):
-    return ingest.parse_run_tickers(_t(spark, d, "load_runs"))
+    return ingest.parse_run_tickers(table(spark, d, "load_runs"))
 
 
 def select_universe_job(spark, d):
     """Candles of every ticker any run requested, from the default start to today."""
-    watch = ingest.parse_run_tickers(_t(spark, d, "load_runs")).select("ticker")
-    return ingest.select_universe(_t(spark, d, "candles"), watch, end=TODAY)
+    watch = ingest.parse_run_tickers(table(spark, d, "load_runs")).select("ticker")
+    return ingest.select_universe(table(spark, d, "candles"), watch, end=TODAY)
 
 
 def normalize_candles_job(spark, d):
-    return ingest.normalize_candles(_t(spark, d, "candles"))
+    return ingest.normalize_candles(table(spark, d, "candles"))
 
 
 def combine_batches_job(spark, d):
-    return ingest.combine_batches(_t(spark, d, "candles"), _t(spark, d, "load_runs"))
+    return ingest.combine_batches(table(spark, d, "candles"), table(spark, d, "load_runs"))
 
 
 def load_report_job(spark, d):
-    return ingest.load_report(_t(spark, d, "load_runs"), _t(spark, d, "candles"))
+    return ingest.load_report(table(spark, d, "load_runs"), table(spark, d, "candles"))
 
 
 def upsert_raw_bars_job(spark, d):
     """Every candle upserted into the existing raw table, written and read back."""
-    wh = _existing_warehouse(spark, d)
+    wh = existing_warehouse(spark, d)
     tx = wh.begin()
-    merged = ingest.upsert_raw_bars(tx.read(S.RAW_BARS_DAILY), _t(spark, d, "candles"), _t(spark, d, "load_runs"), CLOCK)
+    merged = ingest.upsert_raw_bars(tx.read(S.RAW_BARS_DAILY), table(spark, d, "candles"), table(spark, d, "load_runs"), CLOCK)
     tx.write(S.RAW_BARS_DAILY, merged)
     return tx.commit().read(S.RAW_BARS_DAILY)
 
 
 def resolve_raw_sources_job(spark, d):
-    return staging.resolve_raw_sources(_t(spark, d, "raw_bars"))
+    return staging.resolve_raw_sources(table(spark, d, "raw_bars"))
 
 
 def load_raw_bars_job(spark, d):
-    wh = _existing_warehouse(spark, d)
-    return pipelines.load_raw_bars(wh, read_candles(spark, _path(d, "candles")), _t(spark, d, "load_runs")).table
+    wh = existing_warehouse(spark, d)
+    return pipelines.load_raw_bars(wh, read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs")).table
 
 
 # -- pipelines -----------------------------------------------------------------------------
 
 
 def full_rebuild_job(spark, d):
-    wh = _existing_warehouse(spark, d)
-    res = pipelines.full_rebuild(wh, read_candles(spark, _path(d, "candles")), _t(spark, d, "load_runs"), now=CLOCK)
+    wh = existing_warehouse(spark, d)
+    res = pipelines.full_rebuild(wh, read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs"), now=CLOCK)
     return res.table
 
 
 def incremental_load_job(spark, d):
-    wh = _existing_warehouse(spark, d)
-    res = pipelines.incremental_load(wh, read_candles(spark, _path(d, "candles")), _t(spark, d, "load_runs"), now=CLOCK)
+    wh = existing_warehouse(spark, d)
+    res = pipelines.incremental_load(wh, read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs"), now=CLOCK)
     return res.table
 
 
 def build_staging_job(spark, d):
-    return pipelines.build_staging(_existing_warehouse(spark, d), now=CLOCK).table
+    return pipelines.build_staging(existing_warehouse(spark, d), now=CLOCK).table
 
 
 def build_marts_job(spark, d):
-    return pipelines.build_marts(_existing_warehouse(spark, d)).table
+    return pipelines.build_marts(existing_warehouse(spark, d)).table
 
 
 def run_reports_job(spark, d):
     """All analysis reports over the metrics of the given staging, stacked as ``report, row_json``."""
-    return pipelines.union_reports(pipelines.run_reports(_metrics(spark, d), _t(spark, d, "instruments")))
+    return pipelines.union_reports(pipelines.run_reports(_metrics(spark, d), table(spark, d, "instruments")))
 
 
 def raw_checks_job(spark, d):
     """The four raw checks, stacked as ``report, row_json``."""
-    return pipelines.union_reports(pipelines.raw_checks(_t(spark, d, "raw_bars")))
+    return pipelines.union_reports(pipelines.raw_checks(table(spark, d, "raw_bars")))
 
 
 def init_tables_job(spark, d):
-    return pipelines.init_tables(_existing_warehouse(spark, d))
+    return pipelines.init_tables(existing_warehouse(spark, d))
 
 
 def drop_tables_job(spark, d):
-    return pipelines.drop_tables(_existing_warehouse(spark, d))
+    return pipelines.drop_tables(existing_warehouse(spark, d))
 
 
 def replace_marts_job(spark, d):
-    wh = _existing_warehouse(spark, d)
-    data = metrics.market_data(_t(spark, d, "staged_bars"))
+    wh = existing_warehouse(spark, d)
+    data = metrics.market_data(table(spark, d, "staged_bars"))
     return pipelines.replace_marts(wh, data, metrics.market_metrics(data))
 
 
@@ -155,63 +155,63 @@ def replace_marts_job(spark, d):
 
 
 def market_data_job(spark, d):
-    return metrics.market_data(_t(spark, d, "staged_bars"))
+    return metrics.market_data(table(spark, d, "staged_bars"))
 
 
 def first_close_job(spark, d):
-    return _only(metrics.first_close(_t(spark, d, "staged_bars")), "first_close")
+    return _only(metrics.first_close(table(spark, d, "staged_bars")), "first_close")
 
 
 def daily_return_job(spark, d):
-    return _only(metrics.daily_return(_t(spark, d, "staged_bars")), "return")
+    return _only(metrics.daily_return(table(spark, d, "staged_bars")), "return")
 
 
 def log_return_job(spark, d):
-    return _only(metrics.log_return(_t(spark, d, "staged_bars")), "log_return")
+    return _only(metrics.log_return(table(spark, d, "staged_bars")), "log_return")
 
 
 def rolling_mean_return_job(spark, d):
-    return _only(metrics.rolling_mean_return(_t(spark, d, "staged_bars")), "mean_return_20", "mean_return_50")
+    return _only(metrics.rolling_mean_return(table(spark, d, "staged_bars")), "mean_return_20", "mean_return_50")
 
 
 def rolling_mean_sq_return_job(spark, d):
-    return _only(metrics.rolling_mean_sq_return(_t(spark, d, "staged_bars")), "mean_sq_return_20", "mean_sq_return_50")
+    return _only(metrics.rolling_mean_sq_return(table(spark, d, "staged_bars")), "mean_sq_return_20", "mean_sq_return_50")
 
 
 def volatility_20_job(spark, d):
-    return _only(metrics.volatility_20(_t(spark, d, "staged_bars")), "volatility_20")
+    return _only(metrics.volatility_20(table(spark, d, "staged_bars")), "volatility_20")
 
 
 def volatility_50_job(spark, d):
-    return _only(metrics.volatility_50(_t(spark, d, "staged_bars")), "volatility_50")
+    return _only(metrics.volatility_50(table(spark, d, "staged_bars")), "volatility_50")
 
 
 def cumulative_return_job(spark, d):
-    return _only(metrics.cumulative_return(_t(spark, d, "staged_bars")), "cumulative_return")
+    return _only(metrics.cumulative_return(table(spark, d, "staged_bars")), "cumulative_return")
 
 
 def ma_20_job(spark, d):
-    return _only(metrics.ma_20(_t(spark, d, "staged_bars")), "ma_20")
+    return _only(metrics.ma_20(table(spark, d, "staged_bars")), "ma_20")
 
 
 def ma_50_job(spark, d):
-    return _only(metrics.ma_50(_t(spark, d, "staged_bars")), "ma_50")
+    return _only(metrics.ma_50(table(spark, d, "staged_bars")), "ma_50")
 
 
 def avg_volume_20_job(spark, d):
-    return _only(metrics.avg_volume_20(_t(spark, d, "staged_bars")), "avg_volume_20")
+    return _only(metrics.avg_volume_20(table(spark, d, "staged_bars")), "avg_volume_20")
 
 
 def volume_ratio_20_job(spark, d):
-    return _only(metrics.volume_ratio_20(_t(spark, d, "staged_bars")), "volume_ratio_20")
+    return _only(metrics.volume_ratio_20(table(spark, d, "staged_bars")), "volume_ratio_20")
 
 
 def rolling_max_close_job(spark, d):
-    return _only(metrics.rolling_max_close(_t(spark, d, "staged_bars")), "rolling_max_close")
+    return _only(metrics.rolling_max_close(table(spark, d, "staged_bars")), "rolling_max_close")
 
 
 def drawdown_job(spark, d):
-    return _only(metrics.drawdown(_t(spark, d, "staged_bars")), "drawdown")
+    return _only(metrics.drawdown(table(spark, d, "staged_bars")), "drawdown")
 
 
 def market_metrics_job(spark, d):
@@ -219,38 +219,38 @@ def market_metrics_job(spark, d):
 
 
 def dashboard_feed_job(spark, d):
-    return reports.dashboard_feed(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.dashboard_feed(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def ma_crossover_job(spark, d):
-    return reports.crossovers(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.crossovers(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def missing_dates_job(spark, d):
-    return metrics.missing_dates(_t(spark, d, "staged_bars"))
+    return metrics.missing_dates(table(spark, d, "staged_bars"))
 
 
 # -- quality -------------------------------------------------------------------------------------
 
 
 def raw_duplicates_job(spark, d):
-    return quality.raw_duplicates(_t(spark, d, "raw_bars"))
+    return quality.raw_duplicates(table(spark, d, "raw_bars"))
 
 
 def raw_null_counts_job(spark, d):
-    return quality.raw_null_counts(_t(spark, d, "raw_bars"))
+    return quality.raw_null_counts(table(spark, d, "raw_bars"))
 
 
 def raw_anomalies_job(spark, d):
-    return quality.raw_anomalies(_t(spark, d, "raw_bars"))
+    return quality.raw_anomalies(table(spark, d, "raw_bars"))
 
 
 def raw_coverage_job(spark, d):
-    return quality.raw_coverage(_t(spark, d, "raw_bars"))
+    return quality.raw_coverage(table(spark, d, "raw_bars"))
 
 
 def mart_row_counts_job(spark, d):
-    data = metrics.market_data(_t(spark, d, "staged_bars"))
+    data = metrics.market_data(table(spark, d, "staged_bars"))
     return quality.mart_row_counts(data, metrics.market_metrics(data))
 
 
@@ -259,7 +259,7 @@ def mart_date_range_job(spark, d):
 
 
 def preview_market_data_job(spark, d):
-    return quality.preview_market_data(metrics.market_data(_t(spark, d, "staged_bars")))
+    return quality.preview_market_data(metrics.market_data(table(spark, d, "staged_bars")))
 
 
 def preview_metrics_job(spark, d):
@@ -268,75 +268,75 @@ def preview_metrics_job(spark, d):
 
 def not_null_violations_job(spark, d):
     """Raw bars checked for its required columns plus ``close``."""
-    return quality.not_null_violations(_t(spark, d, "raw_bars"), ["source", "ticker", "trade_date", "ingested_at", "close"])
+    return quality.not_null_violations(table(spark, d, "raw_bars"), ["source", "ticker", "trade_date", "ingested_at", "close"])
 
 
 def key_violations_job(spark, d):
     """Raw bars checked for the key (ticker, trade_date), which sources can repeat."""
-    return quality.key_violations(_t(spark, d, "raw_bars"), ["ticker", "trade_date"])
+    return quality.key_violations(table(spark, d, "raw_bars"), ["ticker", "trade_date"])
 
 
 def orphan_rows_job(spark, d):
-    return quality.orphan_rows(_t(spark, d, "staged_bars"), _t(spark, d, "instruments"))
+    return quality.orphan_rows(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def list_instruments_job(spark, d):
-    return quality.list_instruments(_t(spark, d, "instruments"))
+    return quality.list_instruments(table(spark, d, "instruments"))
 
 
 def staged_coverage_job(spark, d):
-    return quality.staged_coverage(_t(spark, d, "staged_bars"), _t(spark, d, "instruments"))
+    return quality.staged_coverage(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def staged_null_counts_job(spark, d):
-    return quality.staged_null_counts(_t(spark, d, "staged_bars"), _t(spark, d, "instruments"))
+    return quality.staged_null_counts(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def staged_anomalies_job(spark, d):
-    return quality.staged_anomalies(_t(spark, d, "staged_bars"), _t(spark, d, "instruments"))
+    return quality.staged_anomalies(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def staged_duplicates_job(spark, d):
-    return quality.staged_duplicates(_t(spark, d, "staged_bars"), _t(spark, d, "instruments"))
+    return quality.staged_duplicates(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 # -- reports -------------------------------------------------------------------------------------
 
 
 def worst_returns_job(spark, d):
-    return reports.worst_returns(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.worst_returns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def worst_returns_skip_nulls_job(spark, d):
-    return reports.worst_returns(_metrics(spark, d), _t(spark, d, "instruments"), skip_nulls=True)
+    return reports.worst_returns(_metrics(spark, d), table(spark, d, "instruments"), skip_nulls=True)
 
 
 def best_returns_job(spark, d):
-    return reports.best_returns(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.best_returns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def deepest_drawdowns_job(spark, d):
-    return reports.deepest_drawdowns(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.deepest_drawdowns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def volume_spikes_job(spark, d):
-    return reports.volume_spikes(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.volume_spikes(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def close_above_ma_job(spark, d):
-    return reports.close_above_ma(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.close_above_ma(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def yearly_avg_return_job(spark, d):
-    return reports.yearly_avg_return(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.yearly_avg_return(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def yearly_volatility_job(spark, d):
-    return reports.yearly_volatility(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.yearly_volatility(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def largest_drawdowns_job(spark, d):
-    return reports.largest_drawdowns(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.largest_drawdowns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def extreme_moves_job(spark, d):
@@ -347,12 +347,12 @@ def extreme_moves_job(spark, d):
 
 
 def extract_instruments_job(spark, d):
-    return staging.extract_instruments(_t(spark, d, "raw_bars"))
+    return staging.extract_instruments(table(spark, d, "raw_bars"))
 
 
 def upsert_instruments_job(spark, d):
     """New raw tickers added to the given dimension, written and read back."""
-    wh = _existing_warehouse(spark, d)
+    wh = existing_warehouse(spark, d)
     tx = wh.begin()
     dim = staging.upsert_instruments(tx.read(S.STG_INSTRUMENTS), staging.extract_instruments(tx.read(S.RAW_BARS_DAILY)), CLOCK)
     tx.write(S.STG_INSTRUMENTS, dim, sort_by=["instrument_id"])
@@ -360,12 +360,12 @@ def upsert_instruments_job(spark, d):
 
 
 def stage_bars_job(spark, d):
-    return staging.stage_bars(_t(spark, d, "raw_bars"), _t(spark, d, "instruments"))
+    return staging.stage_bars(table(spark, d, "raw_bars"), table(spark, d, "instruments"))
 
 
 def upsert_staged_bars_job(spark, d):
     """Raw bars staged against the given dimension and upserted into staging, written and read back."""
-    wh = _existing_warehouse(spark, d)
+    wh = existing_warehouse(spark, d)
     tx = wh.begin()
     new = staging.stage_bars(tx.read(S.RAW_BARS_DAILY), tx.read(S.STG_INSTRUMENTS))
     tx.write(S.STG_BARS_DAILY, staging.upsert_staged_bars(tx.read(S.STG_BARS_DAILY), new))
@@ -376,12 +376,12 @@ def upsert_staged_bars_job(spark, d):
 
 
 def latest_metrics_job(spark, d):
-    return reports.latest_metrics(_metrics(spark, d), _t(spark, d, "instruments"))
+    return reports.latest_metrics(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def raw_source_conflicts_job(spark, d):
-    return quality.raw_source_conflicts(_t(spark, d, "raw_bars"))
+    return quality.raw_source_conflicts(table(spark, d, "raw_bars"))
 
 
 def staging_drift_job(spark, d):
-    return quality.staging_drift(_t(spark, d, "staged_bars"), _t(spark, d, "raw_bars"), _t(spark, d, "instruments"))
+    return quality.staging_drift(table(spark, d, "staged_bars"), table(spark, d, "raw_bars"), table(spark, d, "instruments"))
