@@ -97,6 +97,20 @@ def normalize_candles(candles: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def concat_batches(*batches: DataFrame) -> DataFrame | None:
+    """Bag union of any number of batches by column name; duplicates stay.
+
+    Returns ``None`` when no batch is given, so that the caller writes
+    nothing; empty batches simply contribute no rows.
+    """
+    if not batches:
+        return None
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def combine_batches(candles: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Bag union of every run's normalised batch, with the run it came from.
 

@@ -94,3 +94,11 @@ def test_upsert_raw_last_write_wins_and_is_idempotent(spark):
     again = ingest.upsert_raw_bars(merged, c, lr, now)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
     assert not any(isinstance(v, float) and math.isnan(v) for r in merged.collect() for v in r)
+
+
+def test_concat_batches_keeps_duplicates(spark):
+    a = ingest.normalize_candles(candles(spark, [(1, "AAA", "2024-01-03", 1.0)]))
+    b = ingest.normalize_candles(candles(spark, [(2, "AAA", "2024-01-03", 1.0), (2, "BBB", "2024-01-03", 2.0)]))
+    empty = ingest.normalize_candles(candles(spark, []))
+    assert ingest.concat_batches(a, b, empty).count() == 3
+    assert ingest.concat_batches() is None
