@@ -28,10 +28,12 @@ def main(argv=None) -> None:
     ap.add_argument("--exchange", default=S.DEFAULT_EXCHANGE)
     ap.add_argument("--currency", default=S.DEFAULT_CURRENCY)
     ap.add_argument("--rows", type=int, default=20, help="rows shown per report")
+    ap.add_argument("--period", default="year", choices=["year", "month"],
+                    help="storage period of dated tables (month for very large warehouses)")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"barmart {args.command}").getOrCreate()
-    wh = Warehouse(spark, args.root)
+    wh = Warehouse(spark, args.root, period=args.period)
     if args.command in ("full-rebuild", "incremental"):
         if not (args.candles and args.runs):
             ap.error("CANDLES and RUNS are required")

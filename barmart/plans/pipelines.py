@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barmart import schemas
 from barmart.operators import ingest, metrics, quality, reports, staging
-from barmart.sources.warehouse import Transaction, Warehouse, year_of
+from barmart.sources.warehouse import PERIODS, Transaction, Warehouse, period_of
 
 S = schemas
 
@@ -96,7 +96,7 @@ def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tu
         F.max(F.when(F.col("trade_date") < F.col("_from"), F.col("close"))).alias("peak_before"),
     )
     # Recomputed rows fall in the years from the earliest changed date on.
-    first_year = starts.agg(F.min(year_of("_from"))).first()[0]
+    first_year = starts.agg(F.min(period_of("_from", tx.warehouse.period))).first()[0]
     if first_year is None:
         return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS)
     stored = set(tx.tables[S.STG_BARS_DAILY]["partitions"])
@@ -189,7 +189,7 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     ``load_report`` (rows per run and requested ticker), ``failed_runs``
     (runs whose list has no ticker) and ``raw_coverage``.
     """
-    years = ingest.requested_years(candles, load_runs)
+    years = ingest.requested_years(candles, load_runs, length=PERIODS[tx.warehouse.period])
     if not years:
         raw = tx.read(S.RAW_BARS_DAILY) if tx.exists(S.RAW_BARS_DAILY) else tx.write(
             S.RAW_BARS_DAILY, tx.read_or_empty(S.RAW_BARS_DAILY))
@@ -252,7 +252,7 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
         affected = raw.join(pairs, ["ticker", "trade_date"], "left_semi").unionByName(
             raw.join(added, "ticker", "left_semi"))
         affected = tx.stash(affected.join(dim.select("ticker"), "ticker", "left_semi"), "restage")
-        years = sorted(r[0] for r in affected.select(year_of("trade_date")).distinct().collect())
+        years = sorted(r[0] for r in affected.select(period_of("trade_date", tx.warehouse.period)).distinct().collect())
         synced = not set(years) >= set(tx.tables[S.STG_BARS_DAILY]["partitions"])
     if synced:
         # Only the years holding restaged bars are rewritten.

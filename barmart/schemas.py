@@ -122,15 +122,15 @@ TABLE_KEYS = {
     MART_MARKET_DATA: ["instrument_id", "trade_date"],
     MART_MARKET_METRICS: ["instrument_id", "trade_date"],
 }
-# Tables stored in one folder per calendar year of this date column, so that a
-# load rewrites only the years it touches.
+# Tables stored in one folder per calendar year (or month) of this date column,
+# so that a load rewrites only the periods it touches.
 TABLE_PARTITION_DATE = {
     RAW_BARS_DAILY: "trade_date",
     STG_BARS_DAILY: "trade_date",
     MART_MARKET_DATA: "trade_date",
     MART_MARKET_METRICS: "trade_date",
 }
-PARTITION_COLUMN = "_year"
+PARTITION_COLUMN = "_period"
 
 # Secondary unique keys.
 TABLE_UNIQUE = {STG_INSTRUMENTS: [["ticker"]]}

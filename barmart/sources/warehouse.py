@@ -56,7 +56,11 @@ class Warehouse:
     """Handle on a warehouse root.  Cheap to create; reads the current manifest on demand."""
 
     def __init__(self, spark: SparkSession, root: str, table_schemas: Mapping[str, T.StructType] | None = None,
-                 partition_dates: Mapping[str, str] | None = None):
+                 partition_dates: Mapping[str, str] | None = None, period: str = "year"):
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {sorted(PERIODS)}")
+        # Dated tables get one folder per calendar year, or per month for very large warehouses.
+        self.period = period
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(table_schemas or schemas.TABLE_SCHEMAS)
@@ -139,9 +143,15 @@ class Warehouse:
         return self.snapshot().row_counts(names)
 
 
-def year_of(date_col: str):
-    """Partition value of a date: its four-digit calendar year as a string."""
-    return F.lpad(F.year(date_col).cast("string"), 4, "0")
+# Storage periods of dated tables and the length of their ``YYYY`` / ``YYYY-MM`` names.
+PERIODS = {"year": 4, "month": 7}
+
+
+def period_of(date_col, period: str = "year"):
+    """Folder name of a date's storage period: ``YYYY`` for years, ``YYYY-MM`` for months."""
+    col = F.col(date_col) if isinstance(date_col, str) else date_col
+    return F.date_format(col, "yyyy" if period == "year" else "yyyy-MM")
+
 
 
 def _resolve(root: str, location: str) -> str:
@@ -168,7 +178,7 @@ class Snapshot:
         return isinstance(self.tables.get(name), dict)
 
     def read(self, name: str, years=None) -> DataFrame:
-        """Read table ``name``; ``years`` (strings ``'YYYY'``) restricts a dated table to those years."""
+        """Read table ``name``; ``years`` (period names) restricts a dated table to those periods."""
         if name not in self.tables:
             raise MissingTableError(f"table {name} is not in the warehouse")
         wh = self.warehouse
@@ -184,7 +194,7 @@ class Snapshot:
             return wh.spark.read.schema(wh.schemas[name]).parquet(*[_resolve(wh.root, parts[y]) for y in wanted])
         df = wh.spark.read.schema(wh.schemas[name]).parquet(_resolve(wh.root, entry))
         if years is not None:
-            df = df.where(year_of(wh.partition_dates[name]).isin(list(years)))
+            df = df.where(period_of(wh.partition_dates[name], wh.period).isin(list(years)))
         return df
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -253,7 +263,7 @@ class Transaction:
             out.write.mode("errorifexists").parquet(f"{wh.root}/{rel}")
             return rel
         part = schemas.PARTITION_COLUMN
-        out = out.withColumn(part, year_of(date_col)).sortWithinPartitions(part, *keys)
+        out = out.withColumn(part, period_of(date_col, wh.period)).sortWithinPartitions(part, *keys)
         out.write.mode("errorifexists").partitionBy(part).parquet(f"{wh.root}/{rel}")
         folder = wh._path(rel)
         written = {}
@@ -272,7 +282,7 @@ class Transaction:
         return self.read(name)
 
     def upsert_years(self, name: str, years, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace only the ``years`` of a dated table by ``merge(rows of those years)``.
+        """Replace only the ``years`` (storage periods) of a dated table by ``merge(rows of those periods)``.
 
         ``merge`` must return rows of the given years only, which holds for
         keyed merges whose key contains the date.  A table not yet stored by

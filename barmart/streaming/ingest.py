@@ -28,7 +28,7 @@ from barmart.operators import ingest
 from barmart.operators.merge import keyed_upsert, pick_last
 from barmart.operators.numbering import materialize
 from barmart.plans import pipelines
-from barmart.sources.warehouse import Warehouse
+from barmart.sources.warehouse import PERIODS, Warehouse
 
 STREAM_WRITES = "stream_raw_writes"
 STREAM_WRITES_SCHEMA = T.StructType(
@@ -49,9 +49,9 @@ def stream_partition_dates() -> dict[str, str]:
     return {**S.TABLE_PARTITION_DATE, STREAM_WRITES: "trade_date"}
 
 
-def stream_warehouse(spark: SparkSession, root: str) -> Warehouse:
+def stream_warehouse(spark: SparkSession, root: str, period: str = "year") -> Warehouse:
     """A warehouse handle that also knows the stream's state table."""
-    return Warehouse(spark, root, stream_schemas(), stream_partition_dates())
+    return Warehouse(spark, root, stream_schemas(), stream_partition_dates(), period)
 
 
 class CandleStreamLoader:
@@ -78,7 +78,7 @@ class CandleStreamLoader:
                 tx.create_empty(name)
         raw_before = pipelines.fingerprint(tx.tables[S.RAW_BARS_DAILY])
         staging_before = pipelines.fingerprint(tx.tables[S.STG_BARS_DAILY])
-        years = ingest.requested_years(batch, self.load_runs)
+        years = ingest.requested_years(batch, self.load_runs, length=PERIODS[self.wh.period])
         changed_pairs = None
         if years:
             new = ingest.requested_bars(batch, self.load_runs).withColumn("ingested_at", F.col("started_at"))
@@ -121,7 +121,7 @@ def start_candle_stream(spark: SparkSession, landing_dir: str, warehouse: Wareho
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(landing_dir)
-    loader = CandleStreamLoader(stream_warehouse(spark, warehouse.root), load_runs, query_name, **params)
+    loader = CandleStreamLoader(stream_warehouse(spark, warehouse.root, warehouse.period), load_runs, query_name, **params)
     writer = stream.writeStream.queryName(query_name).foreachBatch(loader).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

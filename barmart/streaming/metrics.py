@@ -165,7 +165,8 @@ def start_metrics_stream(spark: SparkSession, bars_dir: str, warehouse: Warehous
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(bars_dir)
-    updater = MetricsStreamUpdater(Warehouse(spark, warehouse.root, stream_schemas()), query_name)
+    updater = MetricsStreamUpdater(
+        Warehouse(spark, warehouse.root, stream_schemas(), period=warehouse.period), query_name)
     writer = stream.writeStream.queryName(query_name).foreachBatch(updater).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

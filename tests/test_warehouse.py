@@ -154,7 +154,8 @@ def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
     assert sorted(r["close"] for r in wh.read(S.RAW_BARS_DAILY, ["2024"]).collect()) == [3.0, 4.0]
 
 
-def test_in_order_incremental_loads_equal_a_full_rebuild(spark, scratch, data_dir):
+@pytest.mark.parametrize("period", ["year", "month"])
+def test_in_order_incremental_loads_equal_a_full_rebuild(spark, scratch, data_dir, period):
     from pyspark.sql import Window
 
     from barmart.sources import read_candles, read_table
@@ -163,7 +164,7 @@ def test_in_order_incremental_loads_equal_a_full_rebuild(spark, scratch, data_di
     lr = read_table(spark, d, "load_runs")
     c = read_candles(spark, f"{d}/candles.parquet")
     ranked = lr.withColumn("_g", F.ntile(3).over(Window.orderBy("started_at", "run_id")))
-    wh = Warehouse(spark, f"{scratch}/inc")
+    wh = Warehouse(spark, f"{scratch}/inc", period=period)
     for g in (1, 2, 3):
         part = ranked.where(F.col("_g") == g).drop("_g")
         pipelines.incremental_load(wh, c.join(part.select("run_id"), "run_id", "left_semi"), part)
@@ -183,6 +184,7 @@ def test_in_order_incremental_loads_equal_a_full_rebuild(spark, scratch, data_di
 
 def test_a_recent_load_keeps_older_years_of_staging_and_marts(spark, scratch):
     wh = Warehouse(spark, scratch)
+    assert wh.period == "year"
     lr1 = runs(spark, [(1, "api", "AAA,BBB", None, "2024-12-31", T)])
     days = [f"{y}-0{m}-1{d}" for y in (2022, 2023, 2024) for m in (3, 6) for d in range(5)]
     c1 = candles(spark, [(1, t, day, float(i + 1) * (2 if t == "BBB" else 1)) for t in ("AAA", "BBB")
@@ -202,3 +204,21 @@ def test_a_recent_load_keeps_older_years_of_staging_and_marts(spark, scratch):
     pipelines.full_rebuild(fresh, c1.unionByName(c2), lr1.unionByName(lr2))
     for name in (S.MART_MARKET_METRICS, S.MART_MARKET_DATA, S.STG_BARS_DAILY):
         assert rows(wh.read(name)) == rows(fresh.read(name)), name
+
+
+def test_month_periods_rewrite_only_touched_months(spark, scratch):
+    wh = Warehouse(spark, scratch, period="month")
+    lr1 = runs(spark, [(1, "api", "AAA", None, "2024-12-31", T)])
+    c1 = candles(spark, [(1, "AAA", d, float(i + 1)) for i, d in enumerate(
+        ["2024-01-10", "2024-01-11", "2024-02-12", "2024-03-13"])])
+    pipelines.full_rebuild(wh, c1, lr1)
+    before = wh.snapshot().tables[S.MART_MARKET_METRICS]["partitions"]
+    assert sorted(before) == ["2024-01", "2024-02", "2024-03"]
+    lr2 = runs(spark, [(2, "api", "AAA", None, "2024-12-31", T + dt.timedelta(days=1))])
+    c2 = candles(spark, [(2, "AAA", "2024-03-14", 9.0)])
+    pipelines.incremental_load(wh, c2, lr2)
+    after = wh.snapshot().tables[S.MART_MARKET_METRICS]["partitions"]
+    assert after["2024-01"] == before["2024-01"] and after["2024-03"] != before["2024-03"]
+    fresh = Warehouse(spark, scratch + "/fresh")
+    pipelines.full_rebuild(fresh, c1.unionByName(c2), lr1.unionByName(lr2))
+    assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(fresh.read(S.MART_MARKET_METRICS))
