@@ -222,3 +222,44 @@ def test_month_periods_rewrite_only_touched_months(spark, scratch):
     fresh = Warehouse(spark, scratch + "/fresh")
     pipelines.full_rebuild(fresh, c1.unionByName(c2), lr1.unionByName(lr2))
     assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(fresh.read(S.MART_MARKET_METRICS))
+
+
+@pytest.mark.parametrize("seed,period,recent", [(1, "year", False), (2, "month", False), (3, "year", True)])
+def test_random_load_sequences_equal_a_full_rebuild(spark, scratch, seed, period, recent):
+    import random
+
+    rnd = random.Random(seed)
+    days = [dt.date(2022, 1, 3) + dt.timedelta(days=7 * i + rnd.randrange(5)) for i in range(120)]
+    loads = []
+    for k in range(1, 5):
+        if k == 1:
+            picked = days[:100] if recent else days[40:90]
+        else:
+            # Recent loads append and correct bars of the last weeks only.
+            picked = rnd.sample(days[95:], 12) if recent else rnd.sample(days, 25)
+        rows_k = []
+        for d in picked:
+            ticker = rnd.choice(["AAA", "BBB", "CCC"])
+            close = rnd.choice([float("nan"), 0.0, 10.0 + rnd.random(), 20.0 + rnd.random(), 30.0])
+            rows_k.append((k, ticker, d.isoformat(), close, rnd.choice([None, 0, 10, 500])))
+        loads.append((runs(spark, [(k, "api", "aaa, bbb,ccc", None, "2025-12-31", T + dt.timedelta(days=k))]),
+                       candles(spark, rows_k)))
+    wh = Warehouse(spark, f"{scratch}/inc", period=period)
+    for lr, c in loads:
+        pipelines.incremental_load(wh, c, lr)
+    all_runs, all_candles = loads[0]
+    for lr, c in loads[1:]:
+        all_runs, all_candles = all_runs.unionByName(lr), all_candles.unionByName(c)
+    full = Warehouse(spark, f"{scratch}/full")
+    pipelines.full_rebuild(full, all_candles, all_runs)
+
+    def by_ticker(w, name):
+        t = w.read(name).join(w.read(S.STG_INSTRUMENTS).select("instrument_id", "ticker"), "instrument_id")
+        return rows(t.drop("instrument_id"))
+
+    for name in (S.STG_BARS_DAILY, S.MART_MARKET_DATA, S.MART_MARKET_METRICS):
+        assert by_ticker(wh, name) == by_ticker(full, name), name
+    if recent:
+        # Older years kept their folders from earlier versions: the mart spans several versions.
+        parts = wh.snapshot().tables[S.MART_MARKET_METRICS]["partitions"].values()
+        assert len({p.split("/")[1] for p in parts}) > 1
