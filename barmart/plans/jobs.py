@@ -65,6 +65,7 @@ def read_candles_job(spark, d):
 
 
 def parse_run_tickers_job(spark, d):
+    """Distinct requested tickers of every run, with the place of their first mention."""
     return ingest.parse_run_tickers(table(spark, d, "load_runs"))
 
 
@@ -75,14 +76,17 @@ def select_universe_job(spark, d):
 
 
 def normalize_candles_job(spark, d):
+    """Every candle as a daily bar: trade date from begin, NaN prices as NULL."""
     return ingest.normalize_candles(table(spark, d, "candles"))
 
 
 def combine_batches_job(spark, d):
+    """All runs' normalised batches in one load, with each row's run, source and start time."""
     return ingest.combine_batches(table(spark, d, "candles"), table(spark, d, "load_runs"))
 
 
 def load_report_job(spark, d):
+    """Candle rows received per run and requested ticker, zeros included."""
     return ingest.load_report(table(spark, d, "load_runs"), table(spark, d, "candles"))
 
 
@@ -96,10 +100,12 @@ def upsert_raw_bars_job(spark, d):
 
 
 def resolve_raw_sources_job(spark, d):
+    """One raw row per exact ticker and date: latest ingestion, then lowest source."""
     return staging.resolve_raw_sources(table(spark, d, "raw_bars"))
 
 
 def load_raw_bars_job(spark, d):
+    """The loader over every run, upserted into the existing raw table, written and read back."""
     wh = existing_warehouse(spark, d)
     return pipelines.load_raw_bars(wh, read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs")).table
 
@@ -108,22 +114,26 @@ def load_raw_bars_job(spark, d):
 
 
 def full_rebuild_job(spark, d):
+    """A rebuild of the whole warehouse from landed candles and runs; the metrics mart."""
     wh = existing_warehouse(spark, d)
     res = pipelines.full_rebuild(wh, read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs"), now=CLOCK)
     return res.table
 
 
 def incremental_load_job(spark, d):
+    """The landed runs added to the existing warehouse; the recomputed metrics mart."""
     wh = existing_warehouse(spark, d)
     res = pipelines.incremental_load(wh, read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs"), now=CLOCK)
     return res.table
 
 
 def build_staging_job(spark, d):
+    """Staging loaded from the existing raw table and dimension, written and read back."""
     return pipelines.build_staging(existing_warehouse(spark, d), now=CLOCK).table
 
 
 def build_marts_job(spark, d):
+    """Both marts rebuilt from the existing staging and published together; the metrics mart."""
     return pipelines.build_marts(existing_warehouse(spark, d)).table
 
 
@@ -138,14 +148,17 @@ def raw_checks_job(spark, d):
 
 
 def init_tables_job(spark, d):
+    """Missing warehouse tables created empty next to the existing ones; row count per table."""
     return pipelines.init_tables(existing_warehouse(spark, d))
 
 
 def drop_tables_job(spark, d):
+    """The five warehouse tables dropped; whether each existed before and remains after."""
     return pipelines.drop_tables(existing_warehouse(spark, d))
 
 
 def replace_marts_job(spark, d):
+    """Both marts replaced in one publish; row count per mart read back."""
     wh = existing_warehouse(spark, d)
     data = metrics.market_data(table(spark, d, "staged_bars"))
     return pipelines.replace_marts(wh, data, metrics.market_metrics(data))
@@ -155,78 +168,97 @@ def replace_marts_job(spark, d):
 
 
 def market_data_job(spark, d):
+    """The market-data mart: every staged bar with the previous row's close."""
     return metrics.market_data(table(spark, d, "staged_bars"))
 
 
 def first_close_job(spark, d):
+    """Each instrument's baseline close on every row."""
     return _only(metrics.first_close(table(spark, d, "staged_bars")), "first_close")
 
 
 def daily_return_job(spark, d):
+    """Simple daily return of every staged bar."""
     return _only(metrics.daily_return(table(spark, d, "staged_bars")), "return")
 
 
 def log_return_job(spark, d):
+    """Logarithmic daily return of every staged bar."""
     return _only(metrics.log_return(table(spark, d, "staged_bars")), "log_return")
 
 
 def rolling_mean_return_job(spark, d):
+    """Mean daily return over the last 20 and 50 rows."""
     return _only(metrics.rolling_mean_return(table(spark, d, "staged_bars")), "mean_return_20", "mean_return_50")
 
 
 def rolling_mean_sq_return_job(spark, d):
+    """Mean squared daily return over the last 20 and 50 rows."""
     return _only(metrics.rolling_mean_sq_return(table(spark, d, "staged_bars")), "mean_sq_return_20", "mean_sq_return_50")
 
 
 def volatility_20_job(spark, d):
+    """Population standard deviation of returns over the last 20 rows."""
     return _only(metrics.volatility_20(table(spark, d, "staged_bars")), "volatility_20")
 
 
 def volatility_50_job(spark, d):
+    """Population standard deviation of returns over the last 50 rows."""
     return _only(metrics.volatility_50(table(spark, d, "staged_bars")), "volatility_50")
 
 
 def cumulative_return_job(spark, d):
+    """Return since the instrument's first staged bar."""
     return _only(metrics.cumulative_return(table(spark, d, "staged_bars")), "cumulative_return")
 
 
 def ma_20_job(spark, d):
+    """Moving average of close over the last 20 rows."""
     return _only(metrics.ma_20(table(spark, d, "staged_bars")), "ma_20")
 
 
 def ma_50_job(spark, d):
+    """Moving average of close over the last 50 rows."""
     return _only(metrics.ma_50(table(spark, d, "staged_bars")), "ma_50")
 
 
 def avg_volume_20_job(spark, d):
+    """Mean volume over the last 20 rows, current day included."""
     return _only(metrics.avg_volume_20(table(spark, d, "staged_bars")), "avg_volume_20")
 
 
 def volume_ratio_20_job(spark, d):
+    """Volume against its 20-row average."""
     return _only(metrics.volume_ratio_20(table(spark, d, "staged_bars")), "volume_ratio_20")
 
 
 def rolling_max_close_job(spark, d):
+    """Highest close so far."""
     return _only(metrics.rolling_max_close(table(spark, d, "staged_bars")), "rolling_max_close")
 
 
 def drawdown_job(spark, d):
+    """Fall of the close from the highest close so far, as a fraction."""
     return _only(metrics.drawdown(table(spark, d, "staged_bars")), "drawdown")
 
 
 def market_metrics_job(spark, d):
+    """The metrics mart over every staged bar."""
     return _metrics(spark, d)
 
 
 def dashboard_feed_job(spark, d):
+    """The dashboard's serving table for every ticker and date."""
     return reports.dashboard_feed(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def ma_crossover_job(spark, d):
+    """Days on which the close crosses above its 20-row moving average."""
     return reports.crossovers(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def missing_dates_job(spark, d):
+    """Trading dates inside each instrument's span without a bar."""
     return metrics.missing_dates(table(spark, d, "staged_bars"))
 
 
@@ -234,35 +266,43 @@ def missing_dates_job(spark, d):
 
 
 def raw_duplicates_job(spark, d):
+    """Ticker-dates held more than once in raw."""
     return quality.raw_duplicates(table(spark, d, "raw_bars"))
 
 
 def raw_null_counts_job(spark, d):
+    """NULL counts of each price and volume column in raw."""
     return quality.raw_null_counts(table(spark, d, "raw_bars"))
 
 
 def raw_anomalies_job(spark, d):
+    """Raw bars with high below low and with non-positive volume."""
     return quality.raw_anomalies(table(spark, d, "raw_bars"))
 
 
 def raw_coverage_job(spark, d):
+    """Date span and row count per raw ticker."""
     return quality.raw_coverage(table(spark, d, "raw_bars"))
 
 
 def mart_row_counts_job(spark, d):
+    """Row counts of both marts built from staging."""
     data = metrics.market_data(table(spark, d, "staged_bars"))
     return quality.mart_row_counts(data, metrics.market_metrics(data))
 
 
 def mart_date_range_job(spark, d):
+    """First and last trade date of the metrics mart."""
     return quality.mart_date_range(_metrics(spark, d))
 
 
 def preview_market_data_job(spark, d):
+    """The first ten market-data rows by instrument and date."""
     return quality.preview_market_data(metrics.market_data(table(spark, d, "staged_bars")))
 
 
 def preview_metrics_job(spark, d):
+    """The first ten metrics rows by instrument and date."""
     return quality.preview_metrics(_metrics(spark, d))
 
 
@@ -277,26 +317,32 @@ def key_violations_job(spark, d):
 
 
 def orphan_rows_job(spark, d):
+    """Staged bars whose instrument is missing from the dimension."""
     return quality.orphan_rows(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def list_instruments_job(spark, d):
+    """The dimension sorted by ticker."""
     return quality.list_instruments(table(spark, d, "instruments"))
 
 
 def staged_coverage_job(spark, d):
+    """Date span and bar count per ticker in staging."""
     return quality.staged_coverage(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def staged_null_counts_job(spark, d):
+    """NULL counts per ticker in staging."""
     return quality.staged_null_counts(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def staged_anomalies_job(spark, d):
+    """Implausible bars per ticker in staging."""
     return quality.staged_anomalies(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
 def staged_duplicates_job(spark, d):
+    """Ticker-dates occurring more than once in staging."""
     return quality.staged_duplicates(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
@@ -304,42 +350,52 @@ def staged_duplicates_job(spark, d):
 
 
 def worst_returns_job(spark, d):
+    """The ten lowest daily returns in percent, NULL returns first."""
     return reports.worst_returns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def worst_returns_skip_nulls_job(spark, d):
+    """The ten lowest non-NULL daily returns in percent."""
     return reports.worst_returns(_metrics(spark, d), table(spark, d, "instruments"), skip_nulls=True)
 
 
 def best_returns_job(spark, d):
+    """The ten highest daily returns in percent."""
     return reports.best_returns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def deepest_drawdowns_job(spark, d):
+    """The ten lowest drawdowns, NULLs first."""
     return reports.deepest_drawdowns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def volume_spikes_job(spark, d):
+    """The ten highest volume ratios."""
     return reports.volume_spikes(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def close_above_ma_job(spark, d):
+    """The ten most recent days with the close above its 20-row average."""
     return reports.close_above_ma(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def yearly_avg_return_job(spark, d):
+    """Mean daily return per ticker and year."""
     return reports.yearly_avg_return(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def yearly_volatility_job(spark, d):
+    """Mean 20-row volatility per ticker and year."""
     return reports.yearly_volatility(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def largest_drawdowns_job(spark, d):
+    """The twenty lowest drawdowns with the close."""
     return reports.largest_drawdowns(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def extreme_moves_job(spark, d):
+    """Counts of returns above 2%, below -2% and beyond 5% either way."""
     return reports.extreme_moves(_metrics(spark, d))
 
 
@@ -347,6 +403,7 @@ def extreme_moves_job(spark, d):
 
 
 def extract_instruments_job(spark, d):
+    """Distinct non-blank raw tickers as instrument candidates."""
     return staging.extract_instruments(table(spark, d, "raw_bars"))
 
 
@@ -360,6 +417,7 @@ def upsert_instruments_job(spark, d):
 
 
 def stage_bars_job(spark, d):
+    """Raw bars resolved and keyed by instrument id."""
     return staging.stage_bars(table(spark, d, "raw_bars"), table(spark, d, "instruments"))
 
 
@@ -376,12 +434,15 @@ def upsert_staged_bars_job(spark, d):
 
 
 def latest_metrics_job(spark, d):
+    """The most recent metrics row of each ticker."""
     return reports.latest_metrics(_metrics(spark, d), table(spark, d, "instruments"))
 
 
 def raw_source_conflicts_job(spark, d):
+    """Ticker-dates whose raw sources disagree on close or volume."""
     return quality.raw_source_conflicts(table(spark, d, "raw_bars"))
 
 
 def staging_drift_job(spark, d):
+    """Per ticker, how far staging has drifted from the current raw layer."""
     return quality.staging_drift(table(spark, d, "staged_bars"), table(spark, d, "raw_bars"), table(spark, d, "instruments"))
