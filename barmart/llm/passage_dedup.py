@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart.llm import countmin
-from barmart.llm.textbytes import WHITESPACE, Texts, Words, gram_hashes, list_array, map_texts, pieces
+from barmart.llm.textbytes import WHITESPACE, Texts, Words, gram_hashes, map_texts, pieces
 
 GROUP = 5
-_FLUSH = 2_000_000
 
 
 def _windows(texts: Texts, n: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +56,7 @@ def _least_ids(docs: DataFrame, sketch, n: int, hot: int) -> tuple[np.ndarray, n
 
         for batch in batches:
             for part, data, offsets in pieces(batch):
-                texts = Texts(part.column(0).to_numpy(zero_copy_only=False), data, offsets)
+                texts = Texts(part.column(0), data, offsets)
                 words, starts, keys, least = _windows(texts, n)
                 often = sketch.is_frequent(least)
                 if often.any():
@@ -84,7 +83,7 @@ def _least_ids(docs: DataFrame, sketch, n: int, hot: int) -> tuple[np.ndarray, n
 def repeated_windows(docs: DataFrame, n: int = 13, cells: int = 1 << 27, hot_share: float = 0.002) -> DataFrame:
     """Window starts (word numbers) whose words also start in a document with a smaller id.
 
-    Returns ``doc_id`` and ``starts``, several rows a document.  ``cells``
+    Returns a row of ``doc_id`` and ``start`` for each.  ``cells``
     sizes the sketch (a quarter byte each); ``hot_share`` is the share of
     documents from which a window counts as very common, which bounds the
     table of such windows to the mean document length over that share.
@@ -124,15 +123,6 @@ def repeated_windows(docs: DataFrame, n: int = 13, cells: int = 1 << 27, hot_sha
     def later(batches):
         """Rows come sorted by window and id: all but the first document of a window repeat it."""
         window = owner = None
-        held, size = [], 0
-
-        def grouped():
-            ids, place = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.lexsort((place, ids))
-            ids, place = ids[order], place[order]
-            first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-            return pa.record_batch({"doc_id": pa.array(ids[first]), "starts": list_array(place, np.diff(np.append(first, len(ids))))})
-
         for batch in batches:
             keys, ids, place = (batch.column(i).to_numpy() for i in range(3))
             if not len(keys):
@@ -142,20 +132,13 @@ def repeated_windows(docs: DataFrame, n: int = 13, cells: int = 1 << 27, hot_sha
             owners = np.where(first >= 0, ids[first], owner if owner is not None else 0)
             hit = (place < 0) | (ids > owners)
             window, owner = keys[-1], owners[-1]
-            if hit.any():
-                held.append((ids[hit], np.where(place < 0, -1 - place, place)[hit]))
-                size += len(held[-1][0])
-                if size >= _FLUSH:
-                    yield grouped()
-                    held, size = [], 0
-        if size:
-            yield grouped()
+            yield pa.record_batch({"doc_id": pa.array(ids[hit]), "start": pa.array(np.where(place < 0, -1 - place, place)[hit])})
 
     return (
         map_texts(docs, candidates, "window long, doc_id long, place int")
         .repartition("window")
         .sortWithinPartitions("window", "doc_id")
-        .mapInArrow(later, "doc_id long, starts array<int>")
+        .mapInArrow(later, "doc_id long, start int")
     )
 
 
@@ -176,7 +159,7 @@ def passage_digests(docs: DataFrame, n: int = 13, **options) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, n: int, digest: bool, options: dict) -> DataFrame:
-    found = repeated_windows(docs, n, **options).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = repeated_windows(docs, n, **options).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     joined = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(found, "doc_id", "left")
 
     def rewrite(batches):

@@ -60,8 +60,13 @@ def _powers(base: int, size: int) -> np.ndarray:
 class Texts:
     """Some documents: ids, and their texts as one byte array (a null text is empty)."""
 
-    def __init__(self, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray):
-        self.ids, self.data, self.offsets = ids, data, offsets
+    def __init__(self, column: pa.Array | None, data: np.ndarray, offsets: np.ndarray):
+        self.column, self.data, self.offsets = column, data, offsets
+
+    @property
+    def ids(self) -> np.ndarray:
+        """The ids as numbers, where none is null."""
+        return self.column.to_numpy(zero_copy_only=False)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -99,7 +104,7 @@ def map_texts(docs: DataFrame, step: Callable[[Texts], pa.RecordBatch | None], s
     def run(batches):
         for batch in batches:
             for part, data, offsets in pieces(batch, text):
-                out = step(Texts(part.column(0).to_numpy(zero_copy_only=False), data, offsets))
+                out = step(Texts(part.column(0), data, offsets))
                 if out is not None and out.num_rows:
                     yield out
 
@@ -134,13 +139,14 @@ class Words:
         """Index of the document that holds each word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, the same in every batch."""
+    def hashes(self, stem: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word's bytes, or of its first ``stem`` bytes; the same in every batch."""
+        ends = self.ends if stem is None else np.minimum(self.ends, self.starts + stem)
         size = 1 << max(16, len(self.data).bit_length())
         total = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, size)[: len(self.data)], out=total[1:])
         back = _powers(pow(_BASE, -1, 1 << 64), size)
-        return mix((total[self.ends] - total[self.starts]) * back[self.starts])
+        return mix((total[ends] - total[self.starts]) * back[self.starts])
 
     def gram_starts(self, n: int) -> np.ndarray:
         """Indices of the words at which ``n`` words of one document start."""
