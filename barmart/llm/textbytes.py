@@ -57,6 +57,15 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, whatever surrounds it."""
+    size = 1 << max(16, len(data).bit_length())
+    base = (_BASE + 8 * seed) & _MASK
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(base, size)[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers(pow(base, -1, 1 << 64), size)[starts])
+
+
 class Texts:
     """Some documents: ids, and their texts as one byte array (a null text is empty)."""
 
@@ -142,11 +151,7 @@ class Words:
     def hashes(self, stem: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes, or of its first ``stem`` bytes; the same in every batch."""
         ends = self.ends if stem is None else np.minimum(self.ends, self.starts + stem)
-        size = 1 << max(16, len(self.data).bit_length())
-        total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, size)[: len(self.data)], out=total[1:])
-        back = _powers(pow(_BASE, -1, 1 << 64), size)
-        return mix((total[ends] - total[self.starts]) * back[self.starts])
+        return span_hashes(self.data, self.starts, ends)
 
     def gram_starts(self, n: int) -> np.ndarray:
         """Indices of the words at which ``n`` words of one document start."""
