@@ -9,8 +9,8 @@
    set has and the other lacks is a member they don't share.
 4. The pairs left are decided by intersecting the sorted sets themselves.
 
-Equal sets are merged first.  Then each tile's first document is compared with
-the others, which joins most groups of copies.  A second pass compares all that
+Equal sets are merged first.  Then each tile's leader is compared with the
+others, which joins most groups of copies.  A second pass compares all that
 are still in different groups, so no link between groups is lost and no tile
 lists all pairs of a large group.
 """
@@ -53,8 +53,8 @@ def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bitmap(members: np.ndarray) -> bytes:
-    """One to two bits for each member, in a power of two."""
-    bits = np.zeros(1 << max(6, int(len(members) - 1).bit_length()), dtype=np.uint8)
+    """Four to eight bits for each member, in a power of two."""
+    bits = np.zeros(1 << max(6, int(len(members)).bit_length() + 2), dtype=np.uint8)
     bits[(members & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -137,9 +137,17 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
     return stash(both.mapInArrow(check, "a long, b long"), "similar")
 
 
-def _near_first(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each document with the first document of its tiles, if their bitmaps allow a link."""
-    first = tiles.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).where("size > 1").select("key", "a")
+def _near_leader(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document with the leader of its tiles, if their bitmaps allow a link.
+
+    The leader shares its keys with the most others.  Among edited copies that
+    is the text they were made from, or one close to it.
+    """
+    size = tiles.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stash(tiles.join(size, "key"), "tiles")
+    met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    tiles = shared.join(met, "doc_id")
+    first = tiles.groupBy("key").agg(F.max(F.struct("met", -F.col("doc_id"))).alias("top")).select("key", (-F.col("top.col2")).alias("a"))
     pairs = tiles.join(first, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
     small = profiles.select("doc_id", "n", "bitmap")
     both = pairs.join(small.toDF("b", "m", "y"), "b").join(small.toDF("a", "n", "x"), "a").where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
@@ -153,24 +161,45 @@ def _near_first(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFram
     return both.select("a", "b", "n", "m", "x", "y").mapInArrow(check, "a long, b long")
 
 
+class _Tile:
+    """The documents of one tile so far, which come by set size; bitmaps of one width lie together."""
+
+    def __init__(self, percent: int):
+        self.percent, self.shelves = percent, {}
+
+    def meet(self, doc: int, group: int, n: int, bitmap: np.ndarray) -> list[int]:
+        """Add a document and return those in its size band that may be similar but are in another group."""
+        found = []
+        half = len(bitmap) // 2
+        for own in (bitmap, bitmap[:half] | bitmap[half:]) if half else (bitmap,):
+            if len(own) not in self.shelves:
+                continue
+            count, maps, rows = self.shelves[len(own)]
+            low = np.searchsorted(rows[2, :count], -(-self.percent * n // 100))
+            maps, (docs, groups, sizes) = maps[low:count], rows[:, low:count]
+            common = np.minimum(n - np.bitwise_count(own & ~maps).sum(axis=1, dtype=np.int64), sizes - np.bitwise_count(maps & ~own).sum(axis=1, dtype=np.int64))
+            found += docs[(groups != group) & _similar(common, n, sizes, self.percent)].tolist()
+        count, maps, rows = self.shelves.get(len(bitmap), (0, np.empty((2, len(bitmap)), np.uint64), np.empty((3, 2), np.int64)))
+        if count == len(maps):
+            maps, rows = np.concatenate([maps, np.empty_like(maps)]), np.concatenate([rows, np.empty_like(rows)], axis=1)
+        maps[count], rows[:, count] = bitmap, (doc, group, n)
+        self.shelves[len(bitmap)] = count + 1, maps, rows
+        return found
+
+
 def _across_groups(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents that share a tile and a size band but no group, if their bitmaps allow a link."""
     mixed = tiles.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("key")
     rows = tiles.join(mixed, "key").join(profiles.select("doc_id", "n", "bitmap"), "doc_id")
 
     def compare(batches):
-        # Rows come by key and size: each is compared with the following ones until the band or the key ends.
-        key, band = None, []
+        key, tile = None, None
         for batch in batches:
             out = []
             for k, doc, group, n, bitmap in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
                 if k != key:
-                    key, band = k, []
-                band = [x for x in band if 100 * x[2] >= percent * n]
-                for other, its_group, m, y in band:
-                    if group != its_group and _similar(_most_common(bitmap, y, n, m), n, m, percent):
-                        out.append((min(doc, other), max(doc, other)))
-                band.append((doc, group, n, bitmap))
+                    key, tile = k, _Tile(percent)
+                out += [(min(doc, x), max(doc, x)) for x in tile.meet(doc, group, n, np.frombuffer(bitmap, np.uint64))]
             yield pa.record_batch([pa.array([p[i] for p in out], pa.int64()) for i in range(2)], names=["a", "b"])
 
     ordered = rows.select("key", "doc_id", "component_id", "n", "bitmap").repartition("key").sortWithinPartitions("key", "n", "doc_id")
@@ -193,7 +222,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     copies = full.join(same, ["d1", "d2", "n"]).where("doc_id > a").select("a", F.col("doc_id").alias("b"))
 
     tiles = first.select(F.explode("keys").alias("key"), "doc_id")
-    links = _verified(docs, stash(_near_first(tiles, first, percent), "candidates"), n, percent)
+    links = _verified(docs, stash(_near_leader(tiles, first, percent), "candidates"), n, percent)
     groups = connected_components(links)
     grouped = first.join(groups, "doc_id", "left").select("doc_id", "keys", F.coalesce("component_id", "doc_id").alias("component_id"))
     tiles = stash(grouped, "groups").select(F.explode("keys").alias("key"), "doc_id", "component_id")
