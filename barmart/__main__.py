@@ -28,8 +28,8 @@ def main(argv=None) -> None:
     ap.add_argument("--exchange", default=S.DEFAULT_EXCHANGE)
     ap.add_argument("--currency", default=S.DEFAULT_CURRENCY)
     ap.add_argument("--rows", type=int, default=20, help="rows shown per report")
-    ap.add_argument("--period", default="year", choices=["year", "month"],
-                    help="storage period of dated tables (month for very large warehouses)")
+    ap.add_argument("--period", choices=["year", "month"],
+                    help="storage period of dated tables, fixed by the first load (default: year)")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"barmart {args.command}").getOrCreate()

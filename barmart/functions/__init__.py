@@ -8,6 +8,7 @@ from barmart.functions.columns import (
     ratio_minus_one,
     safe_divide,
     split_ticker_list,
+    strict_date,
     utc_date,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "ratio_minus_one",
     "safe_divide",
     "split_ticker_list",
+    "strict_date",
     "utc_date",
 ]

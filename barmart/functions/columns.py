@@ -41,6 +41,12 @@ def non_blank_ticker(c) -> Column:
     return c.isNotNull() & (F.length(ascii_trim(c)) > 0)
 
 
+def strict_date(text) -> Column:
+    """The date written exactly as ``YYYY-MM-DD``; NULL for anything else, such as ``2024-1-15`` or ``2024-01``."""
+    text = _col(text)
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
 def parse_trade_date(begin) -> Column:
     """Trade date from the first ten characters (``YYYY-MM-DD``) of ``begin``.
 
@@ -48,7 +54,7 @@ def parse_trade_date(begin) -> Column:
     whatever the session's ANSI setting, so that a bad record fails the load.
     """
     text = F.substring(_col(begin), 1, 10)
-    parsed = text.try_cast("date")
+    parsed = strict_date(text)
     return F.when(parsed.isNotNull() | text.isNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("unparseable candle begin: "), F.coalesce(_col(begin), F.lit("NULL"))))
         .cast("date")

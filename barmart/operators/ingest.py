@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.functions import ascii_trim, nan_to_null, parse_trade_date, split_ticker_list, utc_date
+from barmart.functions import ascii_trim, nan_to_null, parse_trade_date, split_ticker_list, strict_date, utc_date
 from barmart.operators.merge import keyed_upsert
 from barmart.schemas import DEFAULT_START, OHLCV
 
@@ -157,7 +157,7 @@ def requested_candles(candles: DataFrame, load_runs: DataFrame, default_start: s
     day = F.substring("begin", 1, 10)
     joined = candles.join(runs, "run_id", "inner")
     in_range = (day >= F.col("_from")) & (day <= F.col("_to"))
-    kept = joined.where(F.array_contains("_wanted", F.col("ticker")) & (in_range | day.try_cast("date").isNull()))
+    kept = joined.where(F.array_contains("_wanted", F.col("ticker")) & (in_range | strict_date(day).isNull()))
     return kept.drop("_wanted", "_from", "_to")
 
 
@@ -214,3 +214,16 @@ def load_into_raw(existing: DataFrame, candles: DataFrame, load_runs: DataFrame,
     """
     batch = requested_bars(candles, load_runs, default_start).withColumn("ingested_at", F.col("started_at"))
     return keyed_upsert(existing, batch, RAW_KEY, RAW_VALUES, order=_write_order())
+
+
+def listed_bars(candles: DataFrame, tickers, start: str, end, source: str, now=None) -> DataFrame:
+    """Normalised bars of a ticker list and date range, whatever run fetched them, as rows for raw.
+
+    Raises ``ValueError`` for a list without a ticker.  A requested candle
+    whose ``begin`` is not a date fails the load instead of dropping out.
+    """
+    day = F.substring("begin", 1, 10)
+    wanted = candles.where(F.col("ticker").isin(parse_ticker_list(tickers)))
+    kept = wanted.where(strict_date(day).isNull() | ((day >= F.lit(str(start))) & (day <= F.lit(str(end)))))
+    bars = normalize_candles(kept, keep=("fetched_at",))
+    return bars.withColumns({"source": F.lit(source), "ingested_at": clock(now)})

@@ -218,6 +218,22 @@ def ma_crossover(df: DataFrame, n: int = 20, key: str = KEY, date: str = DATE) -
     return flagged.where(crossing).drop("_pc", "_pm")
 
 
+def ma_crossover_below(df: DataFrame, n: int = 20, key: str = KEY, date: str = DATE) -> DataFrame:
+    """Rows where the close crosses below its ``n``-row moving average.
+
+    A crossing needs close < ma on this row and close >= ma on the previous
+    row of the same instrument.  Values that differ by less than 1e-12 of the
+    average count as equal, so that rounding makes no crossing.
+    """
+    ma = f"ma_{n}"
+    if not _has(df, ma):
+        df = moving_average(df, n, key=key, date=date)
+    below = F.col(ma) - F.col("close") >= F.abs(F.col(ma)) * 1e-12
+    below = below & (F.col("close") != F.col(ma))
+    flagged = df.select("*", below.alias("_below")).select("*", F.lag("_below").over(_window(key, date)).alias("_before"))
+    return flagged.where(F.col("_below") & ~F.col("_before")).drop("_below", "_before")
+
+
 def missing_dates(bars: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
     """Trading dates inside each instrument's span on which it has no bar.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.operators.metrics import ma_crossover, market_metrics
+from barmart.operators.metrics import ma_crossover, ma_crossover_below, market_metrics
 
 
 def with_ticker(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -162,3 +162,8 @@ def crossovers(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
     """Moving-average crossings (see ``metrics.ma_crossover``) with the ticker."""
     crossed = ma_crossover(metrics.select("instrument_id", "trade_date", "close", "ma_20"))
     return with_ticker(crossed, instruments).select("ticker", "trade_date", "close", "ma_20")
+
+
+def crossovers_below(metrics: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Days on which the close fell below its 20-row moving average, with the ticker."""
+    return with_ticker(ma_crossover_below(metrics), instruments).select("ticker", "trade_date", "close", "ma_20")

@@ -127,6 +127,14 @@ def incremental_load_job(spark, d):
     return res.table
 
 
+def load_tickers_job(spark, d):
+    """All known tickers from 2015 to March 2026 loaded from landed candles, without a run log; the metrics mart."""
+    wh = existing_warehouse(spark, d)
+    tickers = ",".join(r.ticker for r in wh.read(S.STG_INSTRUMENTS).select("ticker").collect())
+    candles = read_candles(spark, table_path(d, "candles"))
+    return pipelines.load_tickers(wh, candles, tickers, "2015-01-01", "2026-03-16", now=CLOCK).table
+
+
 def build_staging_job(spark, d):
     """Staging loaded from the existing raw table and dimension, written and read back."""
     return pipelines.build_staging(existing_warehouse(spark, d), now=CLOCK).table
@@ -257,6 +265,11 @@ def ma_crossover_job(spark, d):
     return reports.crossovers(_metrics(spark, d), table(spark, d, "instruments"))
 
 
+def ma_crossover_below_job(spark, d):
+    """Days on which the close crosses below its 20-row moving average."""
+    return reports.crossovers_below(_metrics(spark, d), table(spark, d, "instruments"))
+
+
 def missing_dates_job(spark, d):
     """Trading dates inside each instrument's span without a bar."""
     return metrics.missing_dates(table(spark, d, "staged_bars"))

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmart import schemas
+from barmart.functions import utc_date
 from barmart.operators import ingest, metrics, quality, reports, staging
+from barmart.operators.merge import keyed_upsert
 from barmart.sources.warehouse import PERIODS, Transaction, Warehouse, period_of
 
 S = schemas
@@ -142,6 +144,24 @@ def adopt_tables(wh: Warehouse, tables: dict[str, str]) -> None:
     tx.commit()
 
 
+def change_period(wh: Warehouse, period: str) -> None:
+    """Rewrite all dated tables with one folder per ``period`` (``year`` or ``month``), in one publish.
+
+    The next load recomputes staging and marts in full.
+    """
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {sorted(PERIODS)}")
+    tx = wh.begin()
+    if tx.period == period:
+        return
+    tx.period = period
+    for name in [n for n in tx.tables if tx.base.partitioned(n)]:
+        tx.write(name, tx.read(name))
+    for key in (STAGING_FROM_RAW, STAGING_DIM, MARTS_FROM_STAGING):
+        tx.meta.pop(key, None)
+    tx.commit()
+
+
 # -- publish guards --------------------------------------------------------------------
 
 
@@ -403,6 +423,39 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
 
 
+def load_tickers(wh: Warehouse, candles: DataFrame, tickers: str, start: str = S.DEFAULT_START, end=None,
+                 source: str = "api", exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY,
+                 now=None) -> StepResult:
+    """Load a comma-separated ticker list and date range into the warehouse, without a run log; one publish.
+
+    The latest fetch of each bar wins.  ``end`` defaults to the date of
+    ``now``.  Staging and marts follow as in ``incremental_load``.  Checks
+    include ``load_report``: fetched rows per listed ticker, zeros included.
+    """
+    if end is None:
+        end = wh.spark.range(1).select(utc_date(ingest.clock(now)).alias("d")).first().d
+    tx = wh.begin()
+    for name in S.WAREHOUSE_TABLES:
+        if not tx.exists(name):
+            tx.create_empty(name)
+    raw_before, staging_before = fingerprint(tx.tables[S.RAW_BARS_DAILY]), fingerprint(tx.tables[S.STG_BARS_DAILY])
+    bars = tx.stash(ingest.listed_bars(candles, tickers, start, end, source, now), "listed_bars")
+    periods = sorted(r[0] for r in bars.select(period_of("trade_date", tx.period)).distinct().collect())
+    if periods:
+        tx.upsert_years(S.RAW_BARS_DAILY, periods, lambda old: keyed_upsert(
+            old, bars, ingest.RAW_KEY, ingest.RAW_VALUES, order=[F.col("fetched_at")]))
+    listed = wh.spark.createDataFrame([(t,) for t in ingest.parse_ticker_list(tickers)], "ticker string")
+    report = listed.join(bars.groupBy("ticker").agg(F.count("*").alias("n")), "ticker", "left")
+    report = report.select("ticker", F.coalesce("n", F.lit(0)).alias("fetched_rows"))
+    # The work folder goes with the commit, and the list fits on the driver already.
+    report = wh.spark.createDataFrame(report.collect(), "ticker string, fetched_rows bigint")
+    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=bars.select("ticker", "trade_date"))
+    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
+    snap = tx.commit()
+    checks = {"load_report": report, "raw_coverage": quality.raw_coverage(snap.read(S.RAW_BARS_DAILY)), **stage.checks, **marts.checks}
+    return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
+
+
 def raw_checks(raw: DataFrame) -> dict[str, DataFrame]:
     """The four raw-layer checks."""
     return {
@@ -445,12 +498,14 @@ __all__ = [
     "adopt_tables",
     "build_marts",
     "build_staging",
+    "change_period",
     "drop_tables",
     "full_rebuild",
     "guard_table",
     "incremental_load",
     "init_tables",
     "load_raw_bars",
+    "load_tickers",
     "raw_checks",
     "replace_marts",
     "run_reports",

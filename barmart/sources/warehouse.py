@@ -48,6 +48,10 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer published a manifest first."""
 
 
+class StoragePeriodError(ValueError):
+    """The warehouse stores its dated tables by another period than the caller asked for."""
+
+
 class MissingTableError(LookupError):
     """The table is not present in the warehouse."""
 
@@ -56,11 +60,10 @@ class Warehouse:
     """Handle on a warehouse root.  Cheap to create; reads the current manifest on demand."""
 
     def __init__(self, spark: SparkSession, root: str, table_schemas: Mapping[str, T.StructType] | None = None,
-                 partition_dates: Mapping[str, str] | None = None, period: str = "year"):
-        if period not in PERIODS:
+                 partition_dates: Mapping[str, str] | None = None, period: str | None = None):
+        if period is not None and period not in PERIODS:
             raise ValueError(f"period must be one of {sorted(PERIODS)}")
-        # Dated tables get one folder per calendar year, or per month for very large warehouses.
-        self.period = period
+        self._asked_period, self._stored_period = period, None
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(table_schemas or schemas.TABLE_SCHEMAS)
@@ -69,6 +72,16 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.snapshot()
+
+    @property
+    def period(self) -> str:
+        """``year`` or ``month``: dated tables have one folder for each.
+
+        The first publish fixes it for the whole warehouse; ``change_period``
+        in ``barmart.plans.pipelines`` rewrites the tables for another one.
+        """
+        return self._stored_period or self._asked_period or "year"
 
     # -- manifests -------------------------------------------------------------
 
@@ -100,9 +113,12 @@ class Warehouse:
         finally:
             stream.close()
         doc = json.loads("\n".join(lines))
+        self._stored_period = doc.get("period") or _period_in_use(doc["tables"])
+        if self._asked_period and self._stored_period and self._asked_period != self._stored_period:
+            raise StoragePeriodError(f"{self.root} stores its tables by {self._stored_period}, not by {self._asked_period}")
         return Snapshot(self, int(doc["seq"]), dict(doc["tables"]), dict(doc.get("meta", {})))
 
-    def _publish(self, base_seq: int, tables: Mapping[str, str], meta: Mapping | None = None) -> int:
+    def _publish(self, base_seq: int, tables: Mapping[str, str], meta: Mapping | None = None, period: str | None = None) -> int:
         current = self.snapshot().seq
         if current != base_seq:
             raise ConcurrentCommitError(f"warehouse moved from version {base_seq} to {current}")
@@ -111,6 +127,7 @@ class Warehouse:
             "seq": seq,
             "tables": dict(sorted(tables.items())),
             "meta": dict(meta or {}),
+            "period": period or self.period,
             "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
         }
         folder = self._path(MANIFESTS)
@@ -124,6 +141,9 @@ class Warehouse:
             out.close()
         if self._fs.exists(final) or not self._fs.rename(tmp, final):
             raise ConcurrentCommitError(f"manifest {seq} was published by another writer")
+        self._stored_period = doc["period"]
+        if self._asked_period:
+            self._asked_period = doc["period"]
         return seq
 
     # -- convenience over the current snapshot ------------------------------------
@@ -147,6 +167,12 @@ class Warehouse:
 PERIODS = {"year": 4, "month": 7}
 
 
+def _period_in_use(tables: Mapping) -> str | None:
+    """The period that folder names show, for manifests that don't state it."""
+    lengths = {len(name) for entry in tables.values() if isinstance(entry, dict) for name in entry["partitions"]}
+    return next((period for period, length in PERIODS.items() if length in lengths), None)
+
+
 def period_of(date_col, period: str = "year"):
     """Folder name of a date's storage period: ``YYYY`` for years, ``YYYY-MM`` for months."""
     col = F.col(date_col) if isinstance(date_col, str) else date_col
@@ -235,6 +261,7 @@ class Transaction:
         self.tables = dict(base.tables)
         self.meta = dict(base.meta)
         self.on_write = on_write
+        self.period = warehouse.period
         self._token = uuid.uuid4().hex[:12]
 
     def view(self) -> Snapshot:
@@ -263,7 +290,7 @@ class Transaction:
             out.write.mode("errorifexists").parquet(f"{wh.root}/{rel}")
             return rel
         part = schemas.PARTITION_COLUMN
-        out = out.withColumn(part, period_of(date_col, wh.period)).sortWithinPartitions(part, *keys)
+        out = out.withColumn(part, period_of(date_col, self.period)).sortWithinPartitions(part, *keys)
         out.write.mode("errorifexists").partitionBy(part).parquet(f"{wh.root}/{rel}")
         folder = wh._path(rel)
         written = {}
@@ -332,7 +359,7 @@ class Transaction:
         return self.tables.pop(name, None) is not None
 
     def commit(self) -> Snapshot:
-        seq = self.warehouse._publish(self.base.seq, self.tables, self.meta)
+        seq = self.warehouse._publish(self.base.seq, self.tables, self.meta, self.period)
         if getattr(self, "_stashed", False):
             # Only this run's own work folder is removed.
             self.warehouse._fs.delete(self.warehouse._path(f"{WORK}/{self._token}"), True)

@@ -19,6 +19,8 @@ the stream after the last finished batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,11 @@ from barmart.operators.merge import keyed_upsert, pick_last
 from barmart.operators.numbering import materialize
 from barmart.plans import pipelines
 from barmart.sources.warehouse import PERIODS, Warehouse
+from barmart.streaming.progress import StreamProgress
 
 STREAM_WRITES = "stream_raw_writes"
+# Candles whose run is not in the run log yet.
+STREAM_WAITING = "stream_waiting_candles"
 STREAM_WRITES_SCHEMA = T.StructType(
     [
         *S.RAW_BARS_SCHEMA.fields,
@@ -42,46 +47,55 @@ STREAM_WRITES_SCHEMA = T.StructType(
 
 
 def stream_schemas() -> dict[str, T.StructType]:
-    return {**S.TABLE_SCHEMAS, STREAM_WRITES: STREAM_WRITES_SCHEMA}
+    return {**S.TABLE_SCHEMAS, STREAM_WRITES: STREAM_WRITES_SCHEMA, STREAM_WAITING: S.CANDLE_SCHEMA}
 
 
 def stream_partition_dates() -> dict[str, str]:
     return {**S.TABLE_PARTITION_DATE, STREAM_WRITES: "trade_date"}
 
 
-def stream_warehouse(spark: SparkSession, root: str, period: str = "year") -> Warehouse:
+def stream_warehouse(spark: SparkSession, root: str, period: str | None = None) -> Warehouse:
     """A warehouse handle that also knows the stream's state table."""
     return Warehouse(spark, root, stream_schemas(), stream_partition_dates(), period)
 
 
 class CandleStreamLoader:
-    """Applies one micro-batch of candles to the warehouse (``foreachBatch`` target)."""
+    """Applies one micro-batch of candles to the warehouse (``foreachBatch`` target).
+
+    ``load_runs`` is the run log, or a function that reads it; a function is
+    called for every batch, so that runs logged meanwhile are known.
+    """
 
-    def __init__(self, warehouse: Warehouse, load_runs: DataFrame, query_name: str,
+    def __init__(self, warehouse: Warehouse, load_runs: DataFrame | Callable[[], DataFrame], query_name: str,
+                 checkpoint_location: str | None = None,
                  exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY, now=None):
         self.wh = warehouse
-        self.load_runs = load_runs
-        self.query_name = query_name
+        self.read_runs = load_runs if callable(load_runs) else lambda: load_runs
+        self.progress = StreamProgress(query_name, checkpoint_location)
         self.exchange = exchange
         self.currency = currency
         self.now = now
 
-    def last_batch(self) -> int:
-        return int(self.wh.snapshot().meta.get(f"stream:{self.query_name}", -1))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.last_batch():
+        if self.progress.done(self.wh, batch_id):
             return
         tx = self.wh.begin()
+        load_runs = self.read_runs()
+        cols = [f.name for f in S.CANDLE_SCHEMA.fields]
+        landed = batch.select(*cols).unionByName(tx.read_or_empty(STREAM_WAITING).select(*cols))
+        waiting = landed.join(load_runs.select("run_id"), "run_id", "left_anti")
+        if tx.exists(STREAM_WAITING) or not waiting.isEmpty():
+            batch = tx.stash(landed.join(load_runs.select("run_id"), "run_id", "left_semi").select(*cols), "known_runs")
+            tx.write(STREAM_WAITING, waiting)
         for name in S.WAREHOUSE_TABLES:
             if not tx.exists(name):
                 tx.create_empty(name)
         raw_before = pipelines.fingerprint(tx.tables[S.RAW_BARS_DAILY])
         staging_before = pipelines.fingerprint(tx.tables[S.STG_BARS_DAILY])
-        years = ingest.requested_years(batch, self.load_runs, length=PERIODS[self.wh.period])
+        years = ingest.requested_years(batch, load_runs, length=PERIODS[self.wh.period])
         changed_pairs = None
         if years:
-            new = ingest.requested_bars(batch, self.load_runs).withColumn("ingested_at", F.col("started_at"))
+            new = ingest.requested_bars(batch, load_runs).withColumn("ingested_at", F.col("started_at"))
             new = materialize(new)
             state_cols = [f.name for f in STREAM_WRITES_SCHEMA.fields]
             value_cols = [c for c in state_cols if c not in ingest.RAW_KEY]
@@ -105,23 +119,27 @@ class CandleStreamLoader:
             tx, self.exchange, self.currency, self.now, raw_before=raw_before,
             changed_raw=changed_pairs if changed_pairs is not None else raw.limit(0).select("ticker", "trade_date"))
         pipelines.marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
-        tx.meta[f"stream:{self.query_name}"] = batch_id
+        self.progress.record(tx, batch_id)
         tx.commit()
 
 
-def start_candle_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, load_runs: DataFrame,
+def start_candle_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
+                        load_runs: DataFrame | Callable[[], DataFrame],
                         checkpoint_location: str, query_name: str = "candles", max_files_per_trigger: int | None = None,
                         fmt: str = "parquet", available_now: bool = True, **params):
     """Start the streaming ingest of ``landing_dir``; returns the ``StreamingQuery``.
 
     ``available_now=True`` processes every landed file and stops (a
     scheduled catch-up run); otherwise the query keeps watching the folder.
+    Pass a function that reads the run log where runs are logged while the
+    stream runs.  Candles that land before their run is logged wait in the
+    warehouse and are applied with the first batch after it.
     """
     reader = spark.readStream.schema(S.CANDLE_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(landing_dir)
-    loader = CandleStreamLoader(stream_warehouse(spark, warehouse.root, warehouse.period), load_runs, query_name, **params)
+    loader = CandleStreamLoader(stream_warehouse(spark, warehouse.root, warehouse.period), load_runs, query_name, checkpoint_location, **params)
     writer = stream.writeStream.queryName(query_name).foreachBatch(loader).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

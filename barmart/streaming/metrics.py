@@ -35,6 +35,7 @@ from barmart.operators import metrics
 from barmart.operators.merge import keyed_upsert
 from barmart.operators.numbering import materialize
 from barmart.sources.warehouse import Transaction, Warehouse
+from barmart.streaming.progress import StreamProgress
 
 STREAM_BARS = "stream_bars"
 STREAM_STATE = "stream_state"
@@ -92,19 +93,16 @@ def append_metrics(context: DataFrame, new: DataFrame, state: DataFrame) -> Data
 class MetricsStreamUpdater:
     """Applies one micro-batch of staged bars to the metrics state (``foreachBatch`` target)."""
 
-    def __init__(self, warehouse: Warehouse, query_name: str):
+    def __init__(self, warehouse: Warehouse, query_name: str, checkpoint_location: str | None = None):
         self.wh = warehouse
-        self.query_name = query_name
-
-    def last_batch(self) -> int:
-        return int(self.wh.snapshot().meta.get(f"stream:{self.query_name}", -1))
+        self.progress = StreamProgress(query_name, checkpoint_location)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.last_batch():
+        if self.progress.done(self.wh, batch_id):
             return
         tx = self.wh.begin()
         self.apply(tx, batch.select(*KEY, *S.OHLCV))
-        tx.meta[f"stream:{self.query_name}"] = batch_id
+        self.progress.record(tx, batch_id)
         tx.commit()
 
     def apply(self, tx: Transaction, incoming: DataFrame) -> None:
@@ -166,7 +164,7 @@ def start_metrics_stream(spark: SparkSession, bars_dir: str, warehouse: Warehous
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(bars_dir)
     updater = MetricsStreamUpdater(
-        Warehouse(spark, warehouse.root, stream_schemas(), period=warehouse.period), query_name)
+        Warehouse(spark, warehouse.root, stream_schemas(), period=warehouse.period), query_name, checkpoint_location)
     writer = stream.writeStream.queryName(query_name).foreachBatch(updater).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

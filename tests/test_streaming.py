@@ -89,3 +89,26 @@ def test_streaming_ingest_resumes_after_a_restart(spark, scratch):
     assert wh.snapshot().meta["stream:i_restart"] == 1
     once = pipelines.incremental_load(Warehouse(spark, f"{scratch}/once"), first.unionByName(second), lr).table
     assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(once)
+
+
+def test_candles_wait_for_their_run_and_a_new_checkpoint_misses_nothing(spark, scratch):
+    t = dt.datetime(2024, 2, 1, 9)
+    logged = [(1, "api", "AAA", None, None, t)]
+    first = candles(spark, [(1, "AAA", "2024-01-02", 10.0), (2, "BBB", "2024-01-02", 7.0)])
+    first.write.parquet(f"{scratch}/landing/a")
+    wh = stream_warehouse(spark, f"{scratch}/wh")
+
+    def start(checkpoint):
+        q = start_candle_stream(spark, f"{scratch}/landing/*", wh, lambda: runs(spark, logged), f"{scratch}/{checkpoint}", query_name="i_wait")
+        q.awaitTermination()
+        return sorted((r["ticker"], str(r["trade_date"]), r["close"]) for r in wh.read(S.RAW_BARS_DAILY).collect())
+
+    assert start("one") == [("AAA", "2024-01-02", 10.0)]
+    # The second run is logged after its candles have landed.
+    logged.append((2, "api", "BBB", None, None, t))
+    candles(spark, [(1, "AAA", "2024-01-03", 11.0)]).write.parquet(f"{scratch}/landing/b")
+    everything = [("AAA", "2024-01-02", 10.0), ("AAA", "2024-01-03", 11.0), ("BBB", "2024-01-02", 7.0)]
+    assert start("one") == everything
+    # A new checkpoint numbers its batches from 0 again.
+    candles(spark, [(2, "BBB", "2024-01-04", 8.0)]).write.parquet(f"{scratch}/landing/c")
+    assert start("two") == sorted([*everything, ("BBB", "2024-01-04", 8.0)])
