@@ -146,8 +146,14 @@ def build_marts_job(spark, d):
 
 
 def run_reports_job(spark, d):
-    """All analysis reports over the metrics of the given staging, stacked as ``report, row_json``."""
-    return pipelines.union_reports(pipelines.run_reports(_metrics(spark, d), table(spark, d, "instruments")))
+    """All analysis reports over the metrics of the given staging, stacked as ``report, row_json``.
+
+    The metrics mart is written once and every report reads it.
+    """
+    tx = existing_warehouse(spark, d).begin()
+    tx.write(S.MART_MARKET_METRICS, metrics.market_metrics(tx.read(S.STG_BARS_DAILY)))
+    snap = tx.commit()
+    return pipelines.union_reports(pipelines.run_reports(snap.read(S.MART_MARKET_METRICS), snap.read(S.STG_INSTRUMENTS)))
 
 
 def raw_checks_job(spark, d):

@@ -22,7 +22,7 @@ from barmart import schemas
 from barmart.functions import utc_date
 from barmart.operators import ingest, metrics, quality, reports, staging
 from barmart.operators.merge import keyed_upsert
-from barmart.sources.warehouse import PERIODS, Transaction, Warehouse, period_of
+from barmart.sources.warehouse import PERIODS, Snapshot, Transaction, Warehouse, period_of, union_reports
 
 S = schemas
 
@@ -34,9 +34,10 @@ MARTS_FROM_STAGING = "marts_from_staging"
 
 @dataclass
 class StepResult:
-    """What a pipeline step produced: its main table and named check reports (lazy DataFrames).
+    """What a pipeline step produced: its main table and named check reports.
 
-    Names starting with an underscore are hand-offs between steps rather than reports.
+    A step returns its reports as lazy DataFrames; a whole pipeline runs them
+    and returns the stored results.  Names starting with an underscore are hand-offs between steps rather than reports.
     """
 
     table: DataFrame
@@ -63,6 +64,8 @@ def init_tables(wh: Warehouse) -> DataFrame:
 def drop_tables(wh: Warehouse) -> DataFrame:
     """Drop the five tables if present, marts first; other tables under the root are untouched.
 
+    The files go too where this handle wrote them; those of earlier runs and
+    adopted ones stay on disk, no longer part of the warehouse.
     Returns ``table_name, existed, remains``.
     """
     tx = wh.begin()
@@ -70,6 +73,7 @@ def drop_tables(wh: Warehouse) -> DataFrame:
     for name in S.DROP_ORDER:
         tx.drop(name)
     snap = tx.commit() if any(existed.values()) else tx.base
+    wh.remove_unused(S.DROP_ORDER)
     rows = [(n, existed[n], snap.exists(n)) for n in S.DROP_ORDER]
     return wh.spark.createDataFrame(rows, "table_name string, existed boolean, remains boolean")
 
@@ -341,32 +345,41 @@ def mart_checks(data: DataFrame, mets: DataFrame) -> dict[str, DataFrame]:
 # -- whole pipelines ---------------------------------------------------------------------
 
 
+def publish(tx: Transaction, checks: dict[str, DataFrame]) -> tuple[Snapshot, dict[str, DataFrame]]:
+    """Run the checks on what was written, then publish tables and check results together."""
+    named = {name: df for name, df in checks.items() if not name.startswith("_")}
+    tx.write_reports(named)
+    snap = tx.commit()
+    return snap, {name: snap.report(name) for name in named}
+
+
 def load_raw_bars(wh: Warehouse, candles: DataFrame, load_runs: DataFrame) -> StepResult:
     """Run the loader and publish raw_bars_daily."""
     tx = wh.begin()
-    res = load_raw_step(tx, candles, load_runs)
-    snap = tx.commit()
-    return StepResult(snap.read(S.RAW_BARS_DAILY), res.checks)
+    snap, checks = publish(tx, load_raw_step(tx, candles, load_runs).checks)
+    return StepResult(snap.read(S.RAW_BARS_DAILY), checks)
 
 
 def build_staging(wh: Warehouse, exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY,
                   now=None) -> StepResult:
     """Load the staging layer from raw and publish stg_instruments and stg_bars_daily together."""
     tx = wh.begin()
-    res = staging_step(tx, exchange, currency, now)
-    res.checks.pop("_restaged_keys", None)
-    snap = tx.commit()
-    staged = snap.read(S.STG_BARS_DAILY)
-    return StepResult(staged, {**res.checks, **staging_checks(staged, snap.read(S.STG_INSTRUMENTS))})
+    snap, checks = publish(tx, staging_step(tx, exchange, currency, now).checks)
+    return StepResult(snap.read(S.STG_BARS_DAILY), checks)
 
 
 def build_marts(wh: Warehouse) -> StepResult:
     """Recompute both marts from staging and publish them in one step."""
     tx = wh.begin()
-    res = marts_step(tx)
-    snap = tx.commit()
-    data, mets = snap.read(S.MART_MARKET_DATA), snap.read(S.MART_MARKET_METRICS)
-    return StepResult(mets, {**res.checks, **mart_checks(data, mets)})
+    snap, checks = publish(tx, marts_step(tx).checks)
+    return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
+
+
+def publish_dashboard_feed(wh: Warehouse) -> DataFrame:
+    """Store the dashboard's serving table from the published metrics mart and dimension; returns it read back."""
+    tx = wh.begin()
+    tx.write(S.DASHBOARD_FEED, reports.dashboard_feed(tx.read(S.MART_MARKET_METRICS), tx.read(S.STG_INSTRUMENTS)))
+    return tx.commit().read(S.DASHBOARD_FEED)
 
 
 def full_rebuild(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
@@ -387,8 +400,7 @@ def full_rebuild(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     load = load_raw_step(tx, candles, load_runs)
     stage = staging_step(tx, exchange, currency, now)
     marts = marts_step(tx)
-    snap = tx.commit()
-    checks = {**load.checks, **stage.checks, **marts.checks}
+    snap, checks = publish(tx, {**load.checks, **stage.checks, **marts.checks})
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
 
 
@@ -418,8 +430,7 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     pairs = tx.stash(load.checks["_written_pairs"], "written_pairs") if synced else None
     stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
     marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
-    snap = tx.commit()
-    checks = {**load.checks, **stage.checks, **marts.checks}
+    snap, checks = publish(tx, {**load.checks, **stage.checks, **marts.checks})
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
 
 
@@ -447,12 +458,10 @@ def load_tickers(wh: Warehouse, candles: DataFrame, tickers: str, start: str = S
     listed = wh.spark.createDataFrame([(t,) for t in ingest.parse_ticker_list(tickers)], "ticker string")
     report = listed.join(bars.groupBy("ticker").agg(F.count("*").alias("n")), "ticker", "left")
     report = report.select("ticker", F.coalesce("n", F.lit(0)).alias("fetched_rows"))
-    # The work folder goes with the commit, and the list fits on the driver already.
-    report = wh.spark.createDataFrame(report.collect(), "ticker string, fetched_rows bigint")
     stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=bars.select("ticker", "trade_date"))
     marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
-    snap = tx.commit()
-    checks = {"load_report": report, "raw_coverage": quality.raw_coverage(snap.read(S.RAW_BARS_DAILY)), **stage.checks, **marts.checks}
+    coverage = quality.raw_coverage(tx.read(S.RAW_BARS_DAILY))
+    snap, checks = publish(tx, {"load_report": report, "raw_coverage": coverage, **stage.checks, **marts.checks})
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
 
 
@@ -483,16 +492,6 @@ def run_reports(market_metrics: DataFrame, instruments: DataFrame) -> dict[str,
     }
 
 
-def union_reports(named: dict[str, DataFrame]) -> DataFrame:
-    """Stack named reports into one long table ``report, row_json`` for a single action."""
-    parts = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row_json"))
-             for name, df in named.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 __all__ = [
     "StepResult",
     "adopt_tables",
@@ -506,6 +505,7 @@ __all__ = [
     "init_tables",
     "load_raw_bars",
     "load_tickers",
+    "publish_dashboard_feed",
     "raw_checks",
     "replace_marts",
     "run_reports",

@@ -112,6 +112,19 @@ TABLE_SCHEMAS = {
     MART_MARKET_METRICS: MARKET_METRICS_SCHEMA,
 }
 WAREHOUSE_TABLES = list(TABLE_SCHEMAS)
+
+# Tables derived from the marts for readers outside the warehouse; dropping the warehouse tables keeps them.
+DASHBOARD_FEED = "dashboard_feed"
+SERVED_SCHEMAS = {
+    DASHBOARD_FEED: T.StructType(
+        [
+            T.StructField("ticker", T.StringType(), False),
+            T.StructField("trade_date", T.DateType(), False),
+            *[T.StructField(c, T.DoubleType()) for c in (
+                "close", "return", "cumulative_return", "volatility_20", "volatility_50", "drawdown", "volume_ratio_20")],
+        ]
+    ),
+}
 # Drop order: marts before staging before raw.
 DROP_ORDER = [MART_MARKET_METRICS, MART_MARKET_DATA, STG_BARS_DAILY, STG_INSTRUMENTS, RAW_BARS_DAILY]
 
@@ -121,6 +134,7 @@ TABLE_KEYS = {
     STG_BARS_DAILY: ["instrument_id", "trade_date"],
     MART_MARKET_DATA: ["instrument_id", "trade_date"],
     MART_MARKET_METRICS: ["instrument_id", "trade_date"],
+    DASHBOARD_FEED: ["ticker", "trade_date"],
 }
 # Tables stored in one folder per calendar year (or month) of this date column,
 # so that a load rewrites only the periods it touches.
@@ -129,6 +143,7 @@ TABLE_PARTITION_DATE = {
     STG_BARS_DAILY: "trade_date",
     MART_MARKET_DATA: "trade_date",
     MART_MARKET_METRICS: "trade_date",
+    DASHBOARD_FEED: "trade_date",
 }
 PARTITION_COLUMN = "_period"
 

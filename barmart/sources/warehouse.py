@@ -19,9 +19,13 @@ shared file system Spark can write to (HDFS, object stores, local disk in
 tests).  One writer at a time is assumed; a second writer that races for the
 same sequence number fails instead of overwriting.
 
-Old versions are kept; removing unreferenced folders is left to the
-operator, because this code never deletes data it did not create in the
-same run.
+The results of a run's checks are stored beside the tables and published by
+the same manifest (``Transaction.write_reports``, ``Snapshot.report``).
+
+Old versions are kept until ``Warehouse.remove_unused`` deletes them.  It
+covers only what the same handle wrote: this code never deletes data it did
+not create in the same run, so versions of earlier runs are left to the
+operator.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,10 @@ from barmart import schemas
 MANIFESTS = "_manifests"
 # Per-run scratch files (intermediate results written once, read several times).
 WORK = "_work"
+# Check results, one row of JSON each, and how their timestamps are written.
+REPORTS = "_reports"
+REPORT_FILES = "row_json string, place bigint, report string"
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # Manifest entry of a table that exists but holds no rows (no folder needed).
 EMPTY = ""
 
@@ -56,6 +65,13 @@ class MissingTableError(LookupError):
     """The table is not present in the warehouse."""
 
 
+def union_reports(named: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack named reports into one long table ``report, row_json`` for a single action."""
+    parts = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("row_json"))
+             for name, df in named.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 class Warehouse:
     """Handle on a warehouse root.  Cheap to create; reads the current manifest on demand."""
 
@@ -66,9 +82,11 @@ class Warehouse:
         self._asked_period, self._stored_period = period, None
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = dict(table_schemas or schemas.TABLE_SCHEMAS)
+        self.schemas = {**schemas.SERVED_SCHEMAS, **(table_schemas or schemas.TABLE_SCHEMAS)}
         # Table -> date column whose calendar year names the table's folders.
         self.partition_dates = dict(schemas.TABLE_PARTITION_DATE if partition_dates is None else partition_dates)
+        # Manifest locations of the table versions written through this handle.
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,7 +118,14 @@ class Warehouse:
         names = self._manifest_names()
         if not names:
             return Snapshot(self, 0, {})
-        stream = self._fs.open(self._path(f"{MANIFESTS}/{names[-1]}"))
+        doc = self._manifest(names[-1])
+        self._stored_period = doc.get("period") or _period_in_use(doc["tables"])
+        if self._asked_period and self._stored_period and self._asked_period != self._stored_period:
+            raise StoragePeriodError(f"{self.root} stores its tables by {self._stored_period}, not by {self._asked_period}")
+        return Snapshot(self, int(doc["seq"]), dict(doc["tables"]), dict(doc.get("meta", {})), dict(doc.get("reports", {})))
+
+    def _manifest(self, name: str) -> dict:
+        stream = self._fs.open(self._path(f"{MANIFESTS}/{name}"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
@@ -112,13 +137,10 @@ class Warehouse:
                 line = reader.readLine()
         finally:
             stream.close()
-        doc = json.loads("\n".join(lines))
-        self._stored_period = doc.get("period") or _period_in_use(doc["tables"])
-        if self._asked_period and self._stored_period and self._asked_period != self._stored_period:
-            raise StoragePeriodError(f"{self.root} stores its tables by {self._stored_period}, not by {self._asked_period}")
-        return Snapshot(self, int(doc["seq"]), dict(doc["tables"]), dict(doc.get("meta", {})))
+        return json.loads("\n".join(lines))
 
-    def _publish(self, base_seq: int, tables: Mapping[str, str], meta: Mapping | None = None, period: str | None = None) -> int:
+    def _publish(self, base_seq: int, tables: Mapping[str, str], meta: Mapping | None = None, period: str | None = None,
+                 reports: Mapping | None = None) -> int:
         current = self.snapshot().seq
         if current != base_seq:
             raise ConcurrentCommitError(f"warehouse moved from version {base_seq} to {current}")
@@ -127,6 +149,7 @@ class Warehouse:
             "seq": seq,
             "tables": dict(sorted(tables.items())),
             "meta": dict(meta or {}),
+            "reports": dict(reports or {}),
             "period": period or self.period,
             "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
         }
@@ -146,6 +169,24 @@ class Warehouse:
             self._asked_period = doc["period"]
         return seq
 
+    def remove_unused(self, names=None, keep: int = 1) -> list[str]:
+        """Delete table versions that this handle wrote and that none of the last ``keep`` publishes names.
+
+        ``names`` restricts this to some tables.  Versions written by other
+        runs and adopted files always stay.  Returns the deleted locations.
+        A reader that still holds an older snapshot loses its files, so keep
+        as many publishes as readers may lag behind.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1: the current version is always kept")
+        used = {place for m in self._manifest_names()[-keep:] for entry in self._manifest(m)["tables"].values()
+                for place in _locations(entry)}
+        unused = sorted(p for p in self._written - used if names is None or p.split("/", 1)[0] in set(names))
+        for place in unused:
+            self._fs.delete(self._path(place), True)
+            self._written.discard(place)
+        return unused
+
     # -- convenience over the current snapshot ------------------------------------
 
     def exists(self, name: str) -> bool:
@@ -173,13 +214,17 @@ def _period_in_use(tables: Mapping) -> str | None:
     return next((period for period, length in PERIODS.items() if length in lengths), None)
 
 
+def _locations(entry) -> list[str]:
+    """The folders that a manifest entry names."""
+    return list(entry["partitions"].values()) if isinstance(entry, dict) else [entry]
+
+
 def period_of(date_col, period: str = "year"):
     """Folder name of a date's storage period: ``YYYY`` for years, ``YYYY-MM`` for months."""
     col = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.date_format(col, "yyyy" if period == "year" else "yyyy-MM")
 
 
-
 def _resolve(root: str, location: str) -> str:
     """Manifest locations are relative to the root unless they are absolute paths or URIs."""
     if location.startswith("/") or "://" in location or location.startswith("file:"):
@@ -190,9 +235,12 @@ def _resolve(root: str, location: str) -> str:
 class Snapshot:
     """An immutable published state: table name -> version folder (relative to the root)."""
 
-    def __init__(self, warehouse: Warehouse, seq: int, tables: Mapping, meta: Mapping | None = None):
+    def __init__(self, warehouse: Warehouse, seq: int, tables: Mapping, meta: Mapping | None = None,
+                 reports: Mapping | None = None):
         self.warehouse = warehouse
         self.seq = seq
+        # Check name -> where its latest stored result lies, and its columns.
+        self.reports = dict(reports or {})
         self.tables = dict(tables)
         # Free-form commit metadata, e.g. the last applied stream batch.
         self.meta = dict(meta or {})
@@ -229,9 +277,16 @@ class Snapshot:
         wh = self.warehouse
         return wh.spark.createDataFrame([], wh.schemas[name])
 
-    def row_counts(self, names=None) -> DataFrame:
-        from pyspark.sql import functions as F
+    def report(self, name: str) -> DataFrame:
+        """The latest stored result of check ``name``, all rows in their order."""
+        if name not in self.reports:
+            raise MissingTableError(f"no result of check {name} is stored in the warehouse")
+        wh, entry = self.warehouse, self.reports[name]
+        rows = wh.spark.read.schema(REPORT_FILES).parquet(f"{wh.root}/{entry['path']}").where(F.col("report") == name)
+        columns = T.StructType.fromJson(entry["schema"])
+        return rows.orderBy("place").select(F.from_json("row_json", columns, JSON_OPTIONS).alias("_row")).select("_row.*")
 
+    def row_counts(self, names=None) -> DataFrame:
         names = [n for n in (names or schemas.WAREHOUSE_TABLES) if self.exists(n)]
         parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]
         if not parts:
@@ -260,12 +315,13 @@ class Transaction:
         self.base = base
         self.tables = dict(base.tables)
         self.meta = dict(base.meta)
+        self.reports = dict(base.reports)
         self.on_write = on_write
         self.period = warehouse.period
         self._token = uuid.uuid4().hex[:12]
 
     def view(self) -> Snapshot:
-        return Snapshot(self.warehouse, self.base.seq, self.tables, self.meta)
+        return Snapshot(self.warehouse, self.base.seq, self.tables, self.meta, self.reports)
 
     def exists(self, name: str) -> bool:
         return name in self.tables
@@ -288,6 +344,7 @@ class Transaction:
             if keys:
                 out = out.sortWithinPartitions(*keys)
             out.write.mode("errorifexists").parquet(f"{wh.root}/{rel}")
+            wh._written.add(rel)
             return rel
         part = schemas.PARTITION_COLUMN
         out = out.withColumn(part, period_of(date_col, self.period)).sortWithinPartitions(part, *keys)
@@ -299,8 +356,17 @@ class Transaction:
                 child = status.getPath().getName()
                 if status.isDirectory() and child.startswith(part + "="):
                     written[child.split("=", 1)[1]] = f"{rel}/{child}"
+        wh._written.update(written.values())
         return {"partitions": written}
 
+    def write_reports(self, named: Mapping[str, DataFrame]) -> None:
+        """Run the named checks in one Spark job and store their whole results, to be published with the tables."""
+        path = f"{REPORTS}/v{self.base.seq + 1:06d}-{self._token}-{uuid.uuid4().hex[:8]}"
+        stacked = union_reports(named).withColumn("place", F.monotonically_increasing_id())
+        stacked.write.mode("errorifexists").partitionBy("report").parquet(f"{self.warehouse.root}/{path}")
+        for name, df in named.items():
+            self.reports[name] = {"path": path, "schema": df.schema.jsonValue()}
+
     def write(self, name: str, df: DataFrame, sort_by=None) -> DataFrame:
         """Write ``df`` as the next version of ``name``; return a DataFrame reading it back."""
         self.tables[name] = self._write_files(name, df, sort_by)
@@ -350,8 +416,11 @@ class Transaction:
         """Reference existing Parquet files as ``name`` without copying them.
 
         Later writes to ``name`` go to new version folders; the referenced
-        files are only ever read.
+        files are only ever read.  A location that doesn't exist is an error.
         """
+        path = self.warehouse._Path(_resolve(self.warehouse.root, location))
+        if not path.getFileSystem(self.warehouse.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            raise MissingTableError(f"{location} does not exist, so it can't become table {name}")
         self.tables[name] = location
 
     def drop(self, name: str) -> bool:
@@ -359,8 +428,8 @@ class Transaction:
         return self.tables.pop(name, None) is not None
 
     def commit(self) -> Snapshot:
-        seq = self.warehouse._publish(self.base.seq, self.tables, self.meta, self.period)
+        seq = self.warehouse._publish(self.base.seq, self.tables, self.meta, self.period, self.reports)
         if getattr(self, "_stashed", False):
             # Only this run's own work folder is removed.
             self.warehouse._fs.delete(self.warehouse._path(f"{WORK}/{self._token}"), True)
-        return Snapshot(self.warehouse, seq, self.tables, self.meta)
+        return Snapshot(self.warehouse, seq, self.tables, self.meta, self.reports)
