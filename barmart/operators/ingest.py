@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart.functions import ascii_trim, nan_to_null, parse_trade_date, split_ticker_list, strict_date, utc_date
-from barmart.operators.merge import keyed_upsert
+from barmart.operators.merge import keyed_upsert, pick_last
 from barmart.schemas import DEFAULT_START, OHLCV
 
 RAW_KEY = ["source", "ticker", "trade_date"]
@@ -227,3 +227,20 @@ def listed_bars(candles: DataFrame, tickers, start: str, end, source: str, now=N
     kept = wanted.where(strict_date(day).isNull() | ((day >= F.lit(str(start))) & (day <= F.lit(str(end)))))
     bars = normalize_candles(kept, keep=("fetched_at",))
     return bars.withColumns({"source": F.lit(source), "ingested_at": clock(now)})
+
+
+def raw_history(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
+    """Every value each raw bar has had, with the time it was current from and to.
+
+    Applies the runs as ``load_into_raw`` does, starting from empty raw.  A
+    write that repeats the current values opens no version, and ``valid_to``
+    of the current version is NULL.  A window holds one bar's writes, at most
+    one for each moment at which a run started.
+    """
+    bars = requested_bars(candles, load_runs, default_start)
+    writes = pick_last(bars, [*RAW_KEY, "started_at"], ["run_id", "fetched_at"], OHLCV)
+    in_time = Window.partitionBy(*RAW_KEY).orderBy("started_at")
+    values = F.struct(*OHLCV)
+    changed = writes.withColumn("same", F.lag(values).over(in_time).eqNullSafe(values)).where(~F.col("same"))
+    return changed.select(*RAW_KEY, *OHLCV, F.col("started_at").alias("valid_from"),
+                          F.lead("started_at").over(in_time).alias("valid_to"))

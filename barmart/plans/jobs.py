@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart import schemas as S
-from barmart.operators import ingest, metrics, quality, reports, staging
+from barmart.operators import ingest, metrics, quality, reports, series, staging
 from barmart.plans import pipelines
 from barmart.plans.scratch import scratch_root
 from barmart.sources import Warehouse, read_candles, read_table
@@ -26,6 +26,9 @@ from barmart.sources import Warehouse, read_candles, read_table
 CLOCK = _dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 TODAY = CLOCK.date().isoformat()
 
+# Runs from this moment on form the second of two loads.
+SECOND_LOAD_FROM = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
+
 KEY = ["instrument_id", "trade_date"]
 
 
@@ -127,6 +130,34 @@ def incremental_load_job(spark, d):
     return res.table
 
 
+def loaded_twice(spark: SparkSession, d: str) -> Warehouse:
+    """A warehouse rebuilt from the runs before 2024, with all later runs added by a second load."""
+    wh = Warehouse(spark, scratch_root(spark))
+    candles, runs = read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs")
+    later = F.col("started_at") >= F.lit(SECOND_LOAD_FROM)
+    pipelines.full_rebuild(wh, candles, runs.where(~later), now=CLOCK)
+    pipelines.incremental_load(wh, candles, runs.where(later), now=CLOCK)
+    return wh
+
+
+def second_load_job(spark, d):
+    """Later runs added to a warehouse that an earlier load built; the metrics mart."""
+    return loaded_twice(spark, d).read(S.MART_MARKET_METRICS)
+
+
+def refresh_dashboard_job(spark, d):
+    """The landed runs added to the existing warehouse; the dashboard's table published with the marts."""
+    wh = existing_warehouse(spark, d)
+    candles = read_candles(spark, table_path(d, "candles"))
+    pipelines.incremental_load(wh, candles, table(spark, d, "load_runs"), now=CLOCK, dashboard=True)
+    return wh.read(S.DASHBOARD_FEED)
+
+
+def raw_history_job(spark, d):
+    """Every value each raw bar has had under the landed runs, and when it was current."""
+    return ingest.raw_history(read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs"))
+
+
 def load_tickers_job(spark, d):
     """All known tickers from 2015 to March 2026 loaded from landed candles, without a run log; the metrics mart."""
     wh = existing_warehouse(spark, d)
@@ -281,6 +312,16 @@ def missing_dates_job(spark, d):
     return metrics.missing_dates(table(spark, d, "staged_bars"))
 
 
+def drawdown_episodes_job(spark, d):
+    """Every slump of each ticker from its peak to its recovery."""
+    return series.drawdown_episodes(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
+
+
+def period_bars_job(spark, d):
+    """Weekly, monthly and yearly bars with their returns."""
+    return series.period_bars(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
+
+
 # -- quality -------------------------------------------------------------------------------------
 
 

@@ -313,9 +313,13 @@ def staging_checks(staged: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def marts_step(tx: Transaction, staging_before: str | None = None, changed: DataFrame | None = None) -> StepResult:
+def marts_step(tx: Transaction, staging_before: str | None = None, changed: DataFrame | None = None,
+               dashboard: bool = False) -> StepResult:
     """Recompute both marts from staging; previous contents are discarded.
 
+    The dashboard's table is written with them if ``dashboard`` is set or the
+    warehouse already has one, so that it always matches the published marts.
+
     When the marts were built from the staging version ``staging_before``
     and ``changed`` lists the staging keys this load wrote, only the touched
     instruments are recomputed, from their earliest changed date on (same
@@ -330,6 +334,8 @@ def marts_step(tx: Transaction, staging_before: str | None = None, changed: Data
     )
     data, mets = _refresh_marts(tx, staged, changed) if synced else _write_marts(tx, staged)
     tx.meta[MARTS_FROM_STAGING] = fingerprint(tx.tables[S.STG_BARS_DAILY])
+    if dashboard or tx.exists(S.DASHBOARD_FEED):
+        tx.write(S.DASHBOARD_FEED, reports.dashboard_feed(mets, tx.read_or_empty(S.STG_INSTRUMENTS)))
     return StepResult(mets, mart_checks(data, mets))
 
 
@@ -406,7 +412,7 @@ def full_rebuild(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
 
 def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
                      exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY, now=None,
-                     on_write: Callable[[str], None] | None = None) -> StepResult:
+                     on_write: Callable[[str], None] | None = None, dashboard: bool = False) -> StepResult:
     """Add landed runs to the existing warehouse and refresh both marts; one publish.
 
     Raw is upserted (only the years the runs touch are rewritten), the
@@ -416,7 +422,8 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     can change is restaged and recomputed: the written ticker-dates, the bars
     of new instruments, and each touched instrument from its earliest changed
     date on.  A warehouse of unknown lineage is restaged and recomputed in
-    full.  Either way the result equals a full recompute.
+    full.  Either way the result equals a full recompute.  ``dashboard``
+    publishes the dashboard's table with the marts.
     """
     tx = wh.begin()
     tx.on_write = on_write
@@ -429,7 +436,8 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     synced = tx.meta.get(STAGING_FROM_RAW) == raw_before
     pairs = tx.stash(load.checks["_written_pairs"], "written_pairs") if synced else None
     stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
-    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
+    marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None),
+                       dashboard=dashboard)
     snap, checks = publish(tx, {**load.checks, **stage.checks, **marts.checks})
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
 
