@@ -216,6 +216,12 @@ def load_into_raw(existing: DataFrame, candles: DataFrame, load_runs: DataFrame,
     return keyed_upsert(existing, batch, RAW_KEY, RAW_VALUES, order=_write_order())
 
 
+def last_writes(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
+    """The rows that ``load_into_raw`` would upsert: one per key, the last write of all runs."""
+    batch = requested_bars(candles, load_runs, default_start).withColumn("ingested_at", F.col("started_at"))
+    return pick_last(batch, RAW_KEY, _write_order(), RAW_VALUES)
+
+
 def listed_bars(candles: DataFrame, tickers, start: str, end, source: str, now=None) -> DataFrame:
     """Normalised bars of a ticker list and date range, whatever run fetched them, as rows for raw.
 

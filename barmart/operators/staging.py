@@ -79,6 +79,13 @@ def upsert_staged_bars(existing: DataFrame, staged: DataFrame) -> DataFrame:
     return keyed_upsert(existing, staged, BAR_KEY, OHLCV)
 
 
+def changed_bars(existing: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged bars that ``existing`` lacks or holds with other values (NULL equals NULL)."""
+    cols = [*BAR_KEY, *OHLCV]
+    same_keys = existing.join(staged.select(*BAR_KEY), BAR_KEY, "left_semi")
+    return staged.select(*cols).subtract(same_keys.select(*cols))
+
+
 def stage_and_upsert(existing: DataFrame, raw: DataFrame, instruments: DataFrame) -> DataFrame:
     """``upsert_staged_bars(existing, stage_bars(raw, instruments))`` in one shuffle.
 
@@ -99,6 +106,7 @@ def stage_and_upsert(existing: DataFrame, raw: DataFrame, instruments: DataFrame
 
 
 __all__ = [
+    "changed_bars",
     "extract_instruments",
     "resolve_raw_sources",
     "stage_and_upsert",

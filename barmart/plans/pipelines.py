@@ -107,9 +107,6 @@ def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tu
         return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS)
     stored = set(tx.tables[S.STG_BARS_DAILY]["partitions"])
     years = sorted(y for y in stored if y >= first_year)
-    if set(years) >= set(tx.tables[S.MART_MARKET_DATA]["partitions"]):
-        # Every stored year would be rewritten: a plain recompute is the same and cheaper.
-        return _write_marts(tx, staged)
     cols = ["instrument_id", "trade_date", *S.OHLCV]
     new_data = metrics.market_data(context.select(*cols).unionByName(rows.select(*cols)))
     new_data = new_data.join(rows.select("instrument_id", "trade_date"), ["instrument_id", "trade_date"], "left_semi")
@@ -213,21 +210,22 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     ``load_report`` (rows per run and requested ticker), ``failed_runs``
     (runs whose list has no ticker) and ``raw_coverage``.
     """
-    years = ingest.requested_years(candles, load_runs, length=PERIODS[tx.warehouse.period])
+    # The kept bars are written once; periods, merge and changed keys all come from there.
+    bars = tx.stash(ingest.last_writes(candles, load_runs), "landed_bars")
+    years = sorted(r[0] for r in bars.select(period_of("trade_date", tx.period)).distinct().collect())
     if not years:
         raw = tx.read(S.RAW_BARS_DAILY) if tx.exists(S.RAW_BARS_DAILY) else tx.write(
             S.RAW_BARS_DAILY, tx.read_or_empty(S.RAW_BARS_DAILY))
     else:
         # Only the years the batch falls in are merged and rewritten.
         raw = tx.upsert_years(S.RAW_BARS_DAILY, years,
-                              lambda existing: ingest.load_into_raw(existing, candles, load_runs))
+                              lambda existing: keyed_upsert(existing, bars, ingest.RAW_KEY, ingest.RAW_VALUES))
     # Years not rewritten passed the guard when they were written.
     guarded = tx.read(S.RAW_BARS_DAILY, years) if years and tx.view().partitioned(S.RAW_BARS_DAILY) else raw
     if guard:
         guard_table(S.RAW_BARS_DAILY, guarded, keys_by_construction=True)
     checks = {
-        "_written_pairs": ingest.requested_candles(candles.select("run_id", "ticker", "begin"), load_runs).select(
-            "ticker", F.substring("begin", 1, 10).cast("date").alias("trade_date")),
+        "_written_pairs": bars.select("ticker", "trade_date"),
         "load_report": ingest.load_report(load_runs, candles),
         "failed_runs": ingest.runs_without_tickers(load_runs),
         "raw_coverage": quality.raw_coverage(raw),
@@ -247,10 +245,11 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     When the warehouse records that staging was built from the raw version
     ``raw_before`` (the state before this load) and ``changed_raw`` names the
     (ticker, trade_date) pairs the load wrote, only those pairs and the bars
-    of newly added instruments are restaged, and only their years of
-    staging are rewritten; the result is the same as restaging all of raw.
-    Otherwise all of raw is restaged.  ``checks["_restaged_keys"]`` holds the
-    (instrument_id, trade_date) keys staged by this step.
+    of newly added instruments are restaged, and only the years with bars
+    whose values differ are rewritten; the result is the same as restaging
+    all of raw.  Otherwise all of raw is restaged.
+    ``checks["_restaged_keys"]`` holds the (instrument_id, trade_date) keys
+    of the bars that changed.
     """
     raw = tx.read(S.RAW_BARS_DAILY)
     dim_old = tx.read_or_empty(S.STG_INSTRUMENTS)
@@ -276,14 +275,11 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
         affected = raw.join(pairs, ["ticker", "trade_date"], "left_semi").unionByName(
             raw.join(added, "ticker", "left_semi"))
         affected = tx.stash(affected.join(dim.select("ticker"), "ticker", "left_semi"), "restage")
-        years = sorted(r[0] for r in affected.select(period_of("trade_date", tx.warehouse.period)).distinct().collect())
-        synced = not set(years) >= set(tx.tables[S.STG_BARS_DAILY]["partitions"])
-    if synced:
-        # Only the years holding restaged bars are rewritten.
-        restaged = affected.join(dim.select("ticker", "instrument_id"), "ticker").select("instrument_id", "trade_date")
-        staged = tx.upsert_years(S.STG_BARS_DAILY, years,
-                                 lambda old: staging.stage_and_upsert(old, affected, dim)) if years else tx.read(
-            S.STG_BARS_DAILY)
+        changed = tx.stash(staging.changed_bars(tx.read(S.STG_BARS_DAILY), staging.stage_bars(affected, dim)), "changed_bars")
+        years = sorted(r[0] for r in changed.select(period_of("trade_date", tx.period)).distinct().collect())
+        restaged = changed.select("instrument_id", "trade_date")
+        staged = tx.upsert_years(S.STG_BARS_DAILY, years, lambda old: staging.upsert_staged_bars(old, changed)) if years \
+            else tx.read(S.STG_BARS_DAILY)
     else:
         staged_old = tx.read_or_empty(S.STG_BARS_DAILY)
         staged = tx.write(S.STG_BARS_DAILY, staging.stage_and_upsert(staged_old, raw, dim))
@@ -434,7 +430,7 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     staging_before = fingerprint(tx.tables[S.STG_BARS_DAILY])
     load = load_raw_step(tx, candles, load_runs)
     synced = tx.meta.get(STAGING_FROM_RAW) == raw_before
-    pairs = tx.stash(load.checks["_written_pairs"], "written_pairs") if synced else None
+    pairs = load.checks["_written_pairs"] if synced else None
     stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
     marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None),
                        dashboard=dashboard)
