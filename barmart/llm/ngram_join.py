@@ -12,11 +12,14 @@
 Equal sets are merged first.  Then each tile's leader is compared with the
 others, which joins most groups of copies.  A second pass compares all that
 are still in different groups, so no link between groups is lost and no tile
-lists all pairs of a large group.
+lists all pairs of a large group.  There, large tiles are cut into blocks, so
+that no task holds more than two blocks' bitmaps at a time.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +31,8 @@ from barmart.llm.textbytes import WHITESPACE, Texts, Words, gram_hashes, list_ar
 
 KEYS = 16
 _CELLS = 1 << 25
+#: The most set members in a block, where each document counts as so many more: 2,048 documents or 32 MB of bitmaps.
+_BLOCK, _DOCUMENT = 1 << 25, 1 << 14
 _SEEDS = mix(np.arange(1, KEYS + 3, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
@@ -161,14 +166,14 @@ def _near_leader(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFra
     return both.select("a", "b", "n", "m", "x", "y").mapInArrow(check, "a long, b long")
 
 
-class _Tile:
-    """The documents of one tile so far, which come by set size; bitmaps of one width lie together."""
+class _Shelves:
+    """Documents so far, which come by set size; bitmaps of one width lie together."""
 
     def __init__(self, percent: int):
         self.percent, self.shelves = percent, {}
 
-    def meet(self, doc: int, group: int, n: int, bitmap: np.ndarray) -> list[int]:
-        """Add a document and return those in its size band that may be similar but are in another group."""
+    def near(self, group: int, n: int, bitmap: np.ndarray) -> list[int]:
+        """Those in a document's size band that may be similar to it but are in another group."""
         found = []
         half = len(bitmap) // 2
         for own in (bitmap, bitmap[:half] | bitmap[half:]) if half else (bitmap,):
@@ -179,30 +184,72 @@ class _Tile:
             maps, (docs, groups, sizes) = maps[low:count], rows[:, low:count]
             common = np.minimum(n - np.bitwise_count(own & ~maps).sum(axis=1, dtype=np.int64), sizes - np.bitwise_count(maps & ~own).sum(axis=1, dtype=np.int64))
             found += docs[(groups != group) & _similar(common, n, sizes, self.percent)].tolist()
+        return found
+
+    def add(self, doc: int, group: int, n: int, bitmap: np.ndarray) -> None:
         count, maps, rows = self.shelves.get(len(bitmap), (0, np.empty((2, len(bitmap)), np.uint64), np.empty((3, 2), np.int64)))
         if count == len(maps):
             maps, rows = np.concatenate([maps, np.empty_like(maps)]), np.concatenate([rows, np.empty_like(rows)], axis=1)
         maps[count], rows[:, count] = bitmap, (doc, group, n)
         self.shelves[len(bitmap)] = count + 1, maps, rows
-        return found
+
+
+def _meetings(tiles: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Which documents of different groups are compared where: ``meeting``, ``side``, ``doc_id``, ``component_id``, ``n``.
+
+    A small tile is one meeting.  A large one is cut into blocks by size band
+    and group, where small groups share blocks.  Two blocks meet if their bands
+    are the same or next to each other, unless both hold the same single group.
+    Sides 0 and 1 are compared with each other, and side 2 with itself.
+    """
+    load = F.sum(F.col("n") + _DOCUMENT).alias("load")
+    rows = tiles.join(sizes.select("doc_id", "n"), "doc_id")
+    mixed = rows.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), load).where("low < high").select("key", "load")
+    rows = stash(rows.join(mixed, "key"), "mixed")
+    small = rows.where(F.col("load") <= _BLOCK).select(F.col("key").cast("string").alias("meeting"), F.lit(2).alias("side"), "doc_id", "component_id", "n")
+
+    # A band is a little wider than the largest ratio of two similar sets' sizes, so these are never two bands apart.
+    band = F.floor(F.log("n") / math.log(100.01 / percent)).alias("band")
+    large = rows.where(F.col("load") > _BLOCK).select("key", "doc_id", "component_id", "n", band)
+    own = F.when(F.col("load") > _BLOCK, F.col("component_id").cast("string")).otherwise("")
+    groups = stash(large.groupBy("key", "band", "component_id").agg(load).withColumn("own", own), "tile-groups")
+    parts = groups.groupBy("key", "band", "own").agg(F.ceil(F.sum("load") / _BLOCK).alias("parts"))
+    placed = large.join(groups.drop("load"), ["key", "band", "component_id"]).join(parts, ["key", "band", "own"])
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+
+    blocks = parts.select("key", "band", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = blocks.toDF("key", "band", "own", "part").join(blocks.toDF("key", "band2", "own2", "part2"), "key").where(
+        "(own = '' OR own <> own2) AND (band2 = band + 1 OR band2 = band AND (own < own2 OR own = own2 AND part <= part2))"
+    )
+    ends = pairs.withColumn("meeting", F.concat_ws(":", *pairs.columns)).selectExpr(
+        "key",
+        "meeting",
+        """inline(IF(band = band2 AND own = own2 AND part = part2, array(named_struct('side', 2, 'band', band, 'own', own, 'part', part)),
+        array(named_struct('side', 0, 'band', band, 'own', own, 'part', part), named_struct('side', 1, 'band', band2, 'own', own2, 'part', part2))))""",
+    )
+    return small.union(placed.join(ends, ["key", "band", "own", "part"]).select(small.columns))
 
 
 def _across_groups(tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents that share a tile and a size band but no group, if their bitmaps allow a link."""
-    mixed = tiles.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("key")
-    rows = tiles.join(mixed, "key").join(profiles.select("doc_id", "n", "bitmap"), "doc_id")
+    rows = _meetings(tiles, profiles, percent).join(profiles.select("doc_id", "bitmap"), "doc_id")
 
     def compare(batches):
-        key, tile = None, None
+        meeting, out = None, []
+        pairs = lambda: pa.record_batch([pa.array([p[i] for p in out], pa.int64()) for i in range(2)], names=["a", "b"])
         for batch in batches:
-            out = []
-            for k, doc, group, n, bitmap in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                if k != key:
-                    key, tile = k, _Tile(percent)
-                out += [(min(doc, x), max(doc, x)) for x in tile.meet(doc, group, n, np.frombuffer(bitmap, np.uint64))]
-            yield pa.record_batch([pa.array([p[i] for p in out], pa.int64()) for i in range(2)], names=["a", "b"])
-
-    ordered = rows.select("key", "doc_id", "component_id", "n", "bitmap").repartition("key").sortWithinPartitions("key", "n", "doc_id")
+            for now, side, doc, group, n, bitmap in zip(*(batch.column(i).to_pylist() for i in range(6)), strict=True):
+                if now != meeting:
+                    meeting, shelves = now, [_Shelves(percent) for _ in range(3)]
+                bitmap = np.frombuffer(bitmap, np.uint64)
+                out += [(min(doc, x), max(doc, x)) for x in shelves[(1, 0, 2)[side]].near(group, n, bitmap)]
+                shelves[side].add(doc, group, n, bitmap)
+                if len(out) > 100_000:
+                    yield pairs()
+                    out = []
+        yield pairs()
+
+    ordered = rows.select("meeting", "side", "doc_id", "component_id", "n", "bitmap").repartition("meeting").sortWithinPartitions("meeting", "n", "doc_id")
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 

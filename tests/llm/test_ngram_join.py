@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from barmart.llm import ngram_join
 from barmart.llm.components import connected_components
 from barmart.llm.ngram_join import near_duplicates, one_of_each_group
 from tests.llm.rows import SCHEMA, frame, texts
@@ -53,6 +54,28 @@ def test_same_groups_as_comparing_all_pairs(spark, rows):
     assert got == expected(rows)
 
 
+def test_same_groups_when_tiles_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_BLOCK", 3 * ngram_join._DOCUMENT)
+    rows = edited(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == expected(rows)
+
+
+def test_a_large_tile_meets_in_bounded_blocks_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_BLOCK", 20 * ngram_join._DOCUMENT)
+    docs = {i: (0 if i < 200 else i // 3 * 3, 60 + i * 7 % 90) for i in range(260)}
+    tiles = spark.createDataFrame([(5, i, group) for i, (group, _) in docs.items()], "key long, doc_id long, component_id long")
+    sizes = spark.createDataFrame([(i, n) for i, (_, n) in docs.items()], "doc_id long, n long")
+    meetings = {}
+    for r in ngram_join._meetings(tiles, sizes, 75).collect():
+        meetings.setdefault(r.meeting, []).append((r.doc_id, r.side))
+    assert max(map(len, meetings.values())) < 80
+    met = [(min(a, b), max(a, b)) for rows in meetings.values() for a, s in rows for b, t in rows if a < b and (s != t or s == 2)]
+    assert len(met) == len(set(met))
+    close = {(a, b) for a, (g, n) in docs.items() for b, (h, m) in docs.items() if a < b and g != h and 4 * min(n, m) >= 3 * max(n, m)}
+    assert close <= set(met)
+
+
 def test_filter_keeps_one_of_each_group(spark):
     rows = texts()
     kept = one_of_each_group(frame(spark, rows))
