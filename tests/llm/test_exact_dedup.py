@@ -31,6 +31,18 @@ def test_filter_keeps_one_row_of_each_group_and_all_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, x in expected(rows).items() if x[2]}
 
 
+def test_filter_keeps_one_row_of_each_text_when_ids_repeat_or_are_missing(spark):
+    rows = [(None, "a"), (4, "a"), (None, "b"), (None, " c"), (None, "  c"), (7, "d"), (7, "d"), (7, "e"), (8, "e"), (9, "f"), (9, "g")]
+    docs = frame(spark, rows)
+    kept = without_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.text.strip(), r.doc_id) for r in kept.collect())
+    assert got == [("a", 4), ("b", None), ("c", None), ("d", 7), ("e", 7), ("f", 9), ("g", 9)]
+    for content_hash in (md5_bytes, lambda body: F.unhex(F.lit("00"))):
+        found = exact_duplicates(docs, content_hash).collect()
+        assert len(found) == len(rows) and sum(r.kept for r in found) == 7
+
+
 def test_empty_table_and_missing_ids(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
     got = exact_duplicates(spark.createDataFrame([(None, "a"), (4, "a"), (None, "b")], "doc_id long, text string")).collect()
