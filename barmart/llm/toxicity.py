@@ -4,8 +4,8 @@ Besides a weight, every term has a short vector; the product of two terms'
 vectors is the weight of their meeting in one text.  So the model learns pairs
 such as an insult together with a group, which single weights miss.  Terms are
 words and word stems, hashed into a fixed table.  A term counts by how surely
-its share of toxic texts differs from the average, which leaves out the many
-ordinary words.
+its share of toxic texts differs from the average.  The many others count a
+little, so that two of them can tell together what neither tells alone.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from barmart.llm.textbytes import PUNCTUATION, Texts, Words, map_texts, mix
 
 BITS = 18
 STEMS = (4, 5, 6)
-_SURE = 2.5
+_SURE, _UNSURE = 2.5, 0.04
+_SHRINK = 1e-3
 
 
 def _terms(texts: Texts, value: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4,
     share = (label.sum() + 0.5) / (n + 1)
     seen = np.bincount(term, minlength=size)
     z = (np.bincount(term, label[row], size) - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    value = np.where(np.abs(z) > _SURE, np.clip(np.abs(z) / 4, 0, 1), 0)
+    value = np.where(np.abs(z) > _SURE, np.clip(np.abs(z) / 4, 0, 1), np.where(seen > 0, _UNSURE, 0))
     keep = value[term] > 0
     row, term = row[keep], term[keep]
     rng = np.random.default_rng(seed)
@@ -84,11 +85,11 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4,
             margin, sums = model.margins(r, ix, len(batch))
             error, x = _sigmoid(margin) - label[batch], value[ix]
             used, at = np.unique(ix, return_inverse=True)
-            g = np.bincount(at, error[r] * x, len(used)) + 1e-4 * model.weight[used]
+            g = np.bincount(at, error[r] * x, len(used)) + _SHRINK * model.weight[used]
             weight_steps[used] += g * g
             model.weight[used] -= rate * g / np.sqrt(weight_steps[used])
             pull = (error[r] * x)[:, None] * (sums[r] - model.vectors[ix] * x[:, None])
-            g = np.stack([np.bincount(at, pull[:, j], len(used)) for j in range(factors)], axis=1) + 1e-4 * model.vectors[used]
+            g = np.stack([np.bincount(at, pull[:, j], len(used)) for j in range(factors)], axis=1) + _SHRINK * model.vectors[used]
             vector_steps[used] += (g * g).mean(axis=1)
             model.vectors[used] -= rate * g / np.sqrt(vector_steps[used])[:, None]
             model.bias -= rate * error.mean()

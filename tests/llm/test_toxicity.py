@@ -33,6 +33,22 @@ def test_learns_pairs_and_stems_on_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.count() == sum(not r.predicted for r in got.values())
 
 
+def test_learns_a_pair_of_which_neither_word_tells_alone(spark):
+    rng, rows, labels = random.Random(3), [], []
+    for i in range(3000):
+        # Made-up words: the insult and the group are toxic together only, and each has the average share of toxic texts.
+        insult, group = rng.random() < 0.3, rng.random() < 0.3
+        slur = not insult and not group and rng.random() < 0.43
+        words = rng.choices([f"w{k}" for k in range(200)], k=rng.randint(5, 60)) + ["zorgish"] * insult + ["plonkers"] * group + ["quibnard"] * slur
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels.append((i, 1, int(insult and group or slur)))
+    docs = frame(spark, rows)
+    got = {r.doc_id: r.predicted for r in score_toxicity(docs, train(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))).collect()}
+    unseen = [(i, t) for i, _, t in labels if zlib.crc32(str(i).encode()) % 5 == 0]
+    assert sum(got[i] == t for i, t in unseen) / len(unseen) > 0.97
+
+
 def test_without_labels_or_documents(spark):
     docs = frame(spark, [(1, "a"), (2, "b")])
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
