@@ -2,12 +2,13 @@
 
 The patterns label credentials throughout the corpus.  A probabilistic
 automaton is inferred from each kind of credential and another from ordinary
-tokens.  Then every long token is scored, and those that fit a credential
-format clearly better than ordinary text are reported too.
+tokens.  Then every long token is scored, and those that a credential format
+accepts and fits clearly better than ordinary text are reported too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -102,7 +103,7 @@ def find_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton], margin: f
 
         @lru_cache(maxsize=100_000)
         def is_secret(token: str) -> bool:
-            return max(a.likelihood(token) for a in credentials) > ordinary.likelihood(token) + margin
+            return max((a.likelihood(token) for a in credentials if a.accepts(token)), default=-math.inf) > ordinary.likelihood(token) + margin
 
         spans = []
         for text, found, rest in _scan(texts):

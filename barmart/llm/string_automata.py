@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 
+#: Log2 probability of a step that no example took, the same for all automata.
+UNSEEN = -10.0
+
 #: Characters count by kind: digits, letters that are hexadecimal digits, other letters, and each other sign by itself.
 SHAPE = str.maketrans(
     "0123456789" "abcdef" "ghijklmnopqrstuvwxyz" "ABCDEF" "GHIJKLMNOPQRSTUVWXYZ",
@@ -26,7 +29,6 @@ class FormatAutomaton:
             self._insert(text.translate(SHAPE))
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
-        self.floor = math.log2(0.5 / (len(examples) + 1))
 
     def _insert(self, text: str) -> None:
         state = 0
@@ -91,12 +93,22 @@ class FormatAutomaton:
                 red.append(to)
 
     def likelihood(self, text: str) -> float:
-        """Mean log2 probability of the string's characters and its end."""
+        """Mean log2 probability of the string's characters and its end; an unseen character leaves the state as it is."""
         state, total, n = 0, 0.0, len(text) + 1
         for symbol in text.translate(SHAPE):
             uses = self.uses[state].get(symbol)
             if uses is None:
-                return self.floor
+                total += UNSEEN
+                continue
             total += math.log2(uses / self.visits[state])
             state = self.next[state][symbol]
-        return (total + (math.log2(self.ends[state] / self.visits[state]) if self.ends[state] else self.floor)) / n
+        return (total + (math.log2(self.ends[state] / self.visits[state]) if self.ends[state] else UNSEEN)) / n
+
+    def accepts(self, text: str) -> bool:
+        """Whether the automaton can follow the whole string and end there."""
+        state = 0
+        for symbol in text.translate(SHAPE):
+            if symbol not in self.next[state]:
+                return False
+            state = self.next[state][symbol]
+        return self.ends[state] > 0

@@ -50,6 +50,14 @@ def test_formats_tell_credentials_from_words(spark):
     assert secret_summary(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_token_that_fits_no_format_is_no_secret_however_few_examples_there_are(spark):
+    rng = random.Random(4)
+    strings = lambda signs, n: FormatAutomaton(["".join(rng.choices(signs, k=20)) for _ in range(n)])
+    docs = frame(spark, [(1, "x ++++////++++////++++ y")])
+    for n in (20, 130, 500):
+        assert find_secrets(docs, {"": strings("ghijk", 500), "hex": strings("0123456789abcdef", n)}).first().spans == []
+
+
 def test_automaton_merges_states_and_prefers_its_format():
     rng = random.Random(2)
     numbers = FormatAutomaton(["".join(rng.choices("0123456789", k=rng.randint(5, 30))) for _ in range(400)])
