@@ -1,6 +1,6 @@
 """Runnable text jobs, each taking ``(spark, tables_dir)``.
 
-The folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmart.llm import decontamination, exact_dedup, license_scan, ngram_join, packing, passage_dedup, secret_scan, suffix_dedup, toxicity
+from barmart.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    license_scan,
+    ngram_join,
+    packing,
+    passage_dedup,
+    secret_scan,
+    spelling_variants,
+    suffix_dedup,
+    toxicity,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +81,20 @@ def benchmark_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return license_scan.license_summary(_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The more frequent spelling of every word of the corpus, one run in 199 having lost a letter."""
+    return spelling_variants.spelling_variants(spelling_variants.vocabulary(_table(spark, tables_dir, "documents")))
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, and whether its id was kept from training."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language_id.identify(docs, language_id.train(docs))
+    return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest principal components, each with variance 1."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
