@@ -19,9 +19,11 @@ suffix order:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,8 +127,8 @@ def _compare(table: pa.Table, n: int) -> pa.RecordBatch:
     known = table.column("known").to_numpy()
     doc, start, end = (table.column(c).to_numpy() for c in ("doc_id", "start", "end"))
     rows = np.flatnonzero(~known)
-    text = pa.compute.binary_join_element_wise(table.column("before"), table.column("suffix"), b"").combine_chunks().take(pa.array(rows))
-    lead = pa.compute.binary_length(table.column("before")).to_numpy()[rows]
+    text = pc.binary_join_element_wise(table.column("before"), table.column("suffix"), b"").combine_chunks().take(pa.array(rows))
+    lead = pc.binary_length(table.column("before")).to_numpy()[rows]
     cuts = np.frombuffer(text.buffers()[1], np.int32)[: len(rows) + 1].astype(np.int64)
     data = np.frombuffer(text.buffers()[2], np.uint8)[: cuts[-1]] if len(rows) else np.empty(0, np.uint8)
     at = cuts[:-1]
@@ -166,24 +168,34 @@ def _compare(table: pa.Table, n: int) -> pa.RecordBatch:
     return pa.record_batch([*map(pa.array, columns), *hashes], names=["doc_id", "start", "end", "h1", "h2"])
 
 
-def repeated_strings(docs: DataFrame, n: int = 100, cells: int = 1 << 27, chunk: int = 50_000) -> DataFrame:
+def _chunks(batches, strings: int) -> Iterator[pa.Table]:
+    """Sorted rows in bounded groups: up to about ``strings`` strings, or as many times 64 bytes of text."""
+    held, count, size = [], 0, 0
+    step = max(1, min(1000, strings // 50))
+    for batch in batches:
+        for at in range(0, batch.num_rows, step):
+            part = batch.slice(at, step)
+            held.append(part)
+            count += pc.sum(pc.subtract(part.column("end"), part.column("start"))).as_py()
+            size += sum(pc.sum(pc.binary_length(part.column(c))).as_py() for c in ("suffix", "before"))
+            if count >= strings or size >= 64 * strings:
+                yield pa.Table.from_batches(held)
+                held, count, size = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def repeated_strings(docs: DataFrame, n: int = 100, cells: int = 1 << 27, chunk: int = 400_000) -> DataFrame:
     """Where strings of ``n`` bytes start that also start earlier: ``doc_id``, ``start`` and exclusive ``end`` of each run of starts.
 
-    A task sorts ``chunk`` suffixes at a time; each chunk is a range of its own.
+    A task compares about ``chunk`` strings at a time; each chunk is a range of its own.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     keys = ["suffix", "before", "doc_id", "start"]
 
     def compare(batches):
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size >= chunk:
-                yield _compare(pa.Table.from_batches(held), n)
-                held, size = [], 0
-        if size:
-            yield _compare(pa.Table.from_batches(held), n)
+        for table in _chunks(batches, chunk):
+            yield _compare(table, n)
 
     sorted_runs = _suffixes(docs, n, cells).repartitionByRange(*keys).sortWithinPartitions(*keys)
     found = stash(sorted_runs.mapInArrow(compare, "doc_id long, start long, end long, h1 long, h2 long"), "runs")

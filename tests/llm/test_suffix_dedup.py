@@ -21,7 +21,7 @@ def expected(rows, n):
     return out
 
 
-@pytest.mark.parametrize(("n", "chunk"), [(100, 50_000), (24, 50_000), (24, 40)])
+@pytest.mark.parametrize(("n", "chunk"), [(100, 400_000), (24, 400_000), (24, 40), (100, 500)])
 def test_same_as_looking_up_every_string(spark, n, chunk):
     rows = texts()
     want = expected(rows, n)
