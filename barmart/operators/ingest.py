@@ -66,7 +66,8 @@ def select_universe(candles: DataFrame, tickers, start: str = DEFAULT_START, end
 
     ``tickers`` is a comma-separated list (parsed by ``parse_ticker_list``)
     or a DataFrame watchlist with a ``ticker`` column, used as a left-semi
-    join so that large lists stay distributed.  ``end`` defaults to today.
+    join so that large lists stay distributed.  Either way a list without a
+    ticker raises ``EmptyTickerList``.  ``end`` defaults to today.
     The trade date is the first ten characters of ``begin`` compared as an
     ISO date string, so rows pass through unchanged.
     """
@@ -76,6 +77,8 @@ def select_universe(candles: DataFrame, tickers, start: str = DEFAULT_START, end
     if isinstance(tickers, DataFrame):
         watch = tickers.select(F.upper(ascii_trim("ticker")).alias("ticker"))
         watch = watch.where(F.length("ticker") > 0)
+        if watch.isEmpty():
+            raise EmptyTickerList("the watch list has no ticker")
         kept = candles.where(in_range).join(watch.distinct(), "ticker", "left_semi")
         return kept.select(*candles.columns)
     wanted = parse_ticker_list(tickers)
@@ -229,7 +232,8 @@ def listed_bars(candles: DataFrame, tickers, start: str, end, source: str, now=N
     whose ``begin`` is not a date fails the load instead of dropping out.
     """
     day = F.substring("begin", 1, 10)
-    wanted = candles.where(F.col("ticker").isin(parse_ticker_list(tickers)))
+    listed = candles.sparkSession.createDataFrame([(t,) for t in parse_ticker_list(tickers)], "ticker string")
+    wanted = candles.join(listed, "ticker", "left_semi")
     kept = wanted.where(strict_date(day).isNull() | ((day >= F.lit(str(start))) & (day <= F.lit(str(end)))))
     bars = normalize_candles(kept, keep=("fetched_at",))
     return bars.withColumns({"source": F.lit(source), "ingested_at": clock(now)})

@@ -10,11 +10,11 @@ offending rows; ``require_empty`` turns them into a publish guard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmart.operators.staging import stage_bars
-from barmart.schemas import OHLCV
+from barmart.schemas import ANOMALY_COUNTS, NULL_COUNTS, OHLCV
 
 
 class QualityError(RuntimeError):
@@ -98,13 +98,12 @@ def staging_drift(staged: DataFrame, raw: DataFrame, instruments: DataFrame) ->
     return out.select("ticker", "missing", "changed", "stale").orderBy("ticker")
 
 
+def _span():
+    return [F.min("trade_date").alias("min_date"), F.max("trade_date").alias("max_date"), F.count(F.lit(1)).alias("total_rows")]
+
+
 def _coverage(df: DataFrame) -> DataFrame:
-    out = df.groupBy("ticker").agg(
-        F.min("trade_date").alias("min_date"),
-        F.max("trade_date").alias("max_date"),
-        F.count(F.lit(1)).alias("total_rows"),
-    )
-    return out.orderBy("ticker")
+    return df.groupBy("ticker").agg(*_span()).orderBy("ticker")
 
 
 def raw_coverage(raw: DataFrame) -> DataFrame:
@@ -132,20 +131,17 @@ def staged_null_counts(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return df.groupBy("ticker").agg(*_null_counts()).orderBy("ticker")
 
 
-def staged_anomalies(bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Implausible bars per ticker: high < low, open or close outside [low, high], volume <= 0."""
-    df = _staged_with_ticker(bars, instruments)
-    low, high = F.col("low"), F.col("high")
-
+def _anomaly_counts():
     def outside(c):
-        return (F.col(c) < low) | (F.col(c) > high)
+        return (F.col(c) < F.col("low")) | (F.col(c) > F.col("high"))
+
+    conditions = [_bad_high_low(), outside("open"), outside("close"), _bad_volume()]
+    return [_flag_sum(cond).alias(name) for cond, name in zip(conditions, ANOMALY_COUNTS)]
+
 
-    return df.groupBy("ticker").agg(
-        _flag_sum(_bad_high_low()).alias("bad_high_low"),
-        _flag_sum(outside("open")).alias("open_outside_range"),
-        _flag_sum(outside("close")).alias("close_outside_range"),
-        _flag_sum(_bad_volume()).alias("bad_volume"),
-    ).orderBy("ticker")
+def staged_anomalies(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Implausible bars per ticker: high < low, open or close outside [low, high], volume <= 0."""
+    return _staged_with_ticker(bars, instruments).groupBy("ticker").agg(*_anomaly_counts()).orderBy("ticker")
 
 
 def staged_duplicates(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -171,6 +167,39 @@ def mart_date_range(market_metrics: DataFrame) -> DataFrame:
     return market_metrics.agg(F.min("trade_date").alias("min_date"), F.max("trade_date").alias("max_date"))
 
 
+def raw_periods(raw: DataFrame, period: Column) -> DataFrame:
+    """Date span and row count of each ticker in each storage ``period``."""
+    return raw.groupBy("ticker", period.alias("period")).agg(*_span())
+
+
+def staged_periods(bars: DataFrame, period: Column) -> DataFrame:
+    """One pass over staged bars: span, first and highest close, NULL and anomaly counts by instrument and ``period``."""
+    return bars.groupBy("instrument_id", period.alias("period")).agg(
+        *_span(), F.min_by("close", "trade_date").alias("first_close"), F.max("close").alias("max_close"),
+        *_null_counts(), *_anomaly_counts(),
+    )
+
+
+def coverage_of_periods(periods: DataFrame) -> DataFrame:
+    """``raw_coverage`` or ``staged_coverage`` from summaries by ticker and period."""
+    spans = [F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"), F.sum("total_rows").alias("total_rows")]
+    return periods.groupBy("ticker").agg(*spans).orderBy("ticker")
+
+
+def staged_checks_of_periods(periods: DataFrame, instruments: DataFrame) -> dict[str, DataFrame]:
+    """Coverage, NULL counts and anomalies per ticker, without reading the bars again."""
+    known = _staged_with_ticker(periods, instruments)
+
+    def totals(columns):
+        return known.groupBy("ticker").agg(*[F.sum(c).alias(c) for c in columns]).orderBy("ticker")
+
+    return {
+        "staged_coverage": coverage_of_periods(known),
+        "staged_null_counts": totals(NULL_COUNTS),
+        "staged_anomalies": totals(ANOMALY_COUNTS),
+    }
+
+
 def preview_market_data(market_data: DataFrame, n: int = 10) -> DataFrame:
     """First ``n`` rows by (instrument_id, trade_date): date, close and previous close."""
     return market_data.orderBy("instrument_id", "trade_date").limit(n).select("trade_date", "close", "prev_close")

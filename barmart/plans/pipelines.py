@@ -15,7 +15,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmart import schemas
@@ -42,6 +42,8 @@ class StepResult:
 
     table: DataFrame
     checks: dict[str, DataFrame] = field(default_factory=dict)
+    # Storage periods the step rewrote; None for the whole table.
+    written: list[str] | None = None
 
 
 # -- table lifecycle ----------------------------------------------------------------
@@ -70,10 +72,10 @@ def drop_tables(wh: Warehouse) -> DataFrame:
     """
     tx = wh.begin()
     existed = {n: tx.exists(n) for n in S.WAREHOUSE_TABLES}
-    for name in S.DROP_ORDER:
+    for name in [*S.DROP_ORDER, *S.PERIOD_SUMMARIES.values()]:
         tx.drop(name)
     snap = tx.commit() if any(existed.values()) else tx.base
-    wh.remove_unused(S.DROP_ORDER)
+    wh.remove_unused([*S.DROP_ORDER, *S.PERIOD_SUMMARIES.values()])
     rows = [(n, existed[n], snap.exists(n)) for n in S.DROP_ORDER]
     return wh.spark.createDataFrame(rows, "table_name string, existed boolean, remains boolean")
 
@@ -84,29 +86,35 @@ def _write_marts(tx: Transaction, staged: DataFrame) -> tuple[DataFrame, DataFra
     return data, mets
 
 
-def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _refresh_marts(tx: Transaction, changed: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Recompute the marts only from each touched instrument's earliest changed date on.
 
     Rows before that date cannot change (every metric looks only backwards),
-    so they are kept, and only the calendar years holding recomputed rows are
+    so they are kept, and only the storage periods holding recomputed rows are
     rewritten.  The 50 bars before the date, the instrument's first close and
     its earlier peak give the recomputed rows exactly the values of a full
-    recompute.
+    recompute.  Close and peak come from the period summary, which also tells
+    how far back those 50 bars reach; older periods are not read.  Also
+    returns the rewritten periods.
     """
     starts = tx.stash(changed.groupBy("instrument_id").agg(F.min("trade_date").alias("_from")), "mart_starts")
-    history = staged.join(starts.select("instrument_id"), "instrument_id", "left_semi")
-    rows = history.join(starts, "instrument_id").where(F.col("trade_date") >= F.col("_from")).drop("_from")
-    context = metrics.last_rows(history, starts)
-    anchors = history.join(starts, "instrument_id").groupBy("instrument_id").agg(
-        F.min_by("close", "trade_date").alias("first_close"),
-        F.max(F.when(F.col("trade_date") < F.col("_from"), F.col("close"))).alias("peak_before"),
-    )
-    # Recomputed rows fall in the years from the earliest changed date on.
-    first_year = starts.agg(F.min(period_of("_from", tx.warehouse.period))).first()[0]
+    spans = tx.read(S.STAGED_PERIODS).join(starts, "instrument_id").withColumn("_start", period_of("_from", tx.period))
+    before = F.col("period") < F.col("_start")
+    newer = Window.partitionBy("instrument_id").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    between = F.coalesce(F.sum(F.when(before, F.col("total_rows"))).over(newer), F.lit(0))
+    reach = spans.withColumn("_used", ~before | (between < metrics.CONTEXT_ROWS))
+    first_year, used = reach.agg(F.min("_start"), F.collect_set(F.when(F.col("_used"), F.col("period")))).first()
     if first_year is None:
-        return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS)
-    stored = set(tx.tables[S.STG_BARS_DAILY]["partitions"])
-    years = sorted(y for y in stored if y >= first_year)
+        return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS), []
+    history = tx.read(S.STG_BARS_DAILY, used).join(starts, "instrument_id")
+    earlier = F.col("trade_date") < F.col("_from")
+    rows = history.where(~earlier).drop("_from")
+    context = metrics.last_rows(history.drop("_from"), starts)
+    anchors = spans.groupBy("instrument_id").agg(
+        F.min_by("first_close", "min_date").alias("first_close"), F.max(F.when(before, F.col("max_close"))).alias("_older"))
+    recent = history.where(earlier).groupBy("instrument_id").agg(F.max("close").alias("_recent"))
+    anchors = anchors.join(recent, "instrument_id", "left").withColumn("peak_before", F.greatest("_older", "_recent"))
+    years = sorted(y for y in tx.tables[S.STG_BARS_DAILY]["partitions"] if y >= first_year)
     cols = ["instrument_id", "trade_date", *S.OHLCV]
     new_data = metrics.market_data(context.select(*cols).unionByName(rows.select(*cols)))
     new_data = new_data.join(rows.select("instrument_id", "trade_date"), ["instrument_id", "trade_date"], "left_semi")
@@ -121,14 +129,17 @@ def _refresh_marts(tx: Transaction, staged: DataFrame, changed: DataFrame) -> tu
 
     data = tx.upsert_years(S.MART_MARKET_DATA, years, replace(new_data))
     mets = tx.upsert_years(S.MART_MARKET_METRICS, years, replace(new_metrics))
-    return data, mets
+    return data, mets, years
 
 
 def replace_marts(wh: Warehouse, market_data: DataFrame, market_metrics: DataFrame) -> DataFrame:
-    """Replace both marts in one publish; returns ``table_name, row_count`` read back."""
+    """Replace both marts in one publish; returns ``table_name, row_count`` read back.
+
+    Refuses marts with a NULL in a required column or a repeated key.
+    """
     tx = wh.begin()
-    tx.write(S.MART_MARKET_DATA, market_data)
-    tx.write(S.MART_MARKET_METRICS, market_metrics)
+    guard_table(S.MART_MARKET_DATA, tx.write(S.MART_MARKET_DATA, market_data))
+    guard_table(S.MART_MARKET_METRICS, tx.write(S.MART_MARKET_METRICS, market_metrics))
     snap = tx.commit()
     return snap.row_counts([S.MART_MARKET_DATA, S.MART_MARKET_METRICS])
 
@@ -158,7 +169,7 @@ def change_period(wh: Warehouse, period: str) -> None:
     tx.period = period
     for name in [n for n in tx.tables if tx.base.partitioned(n)]:
         tx.write(name, tx.read(name))
-    for key in (STAGING_FROM_RAW, STAGING_DIM, MARTS_FROM_STAGING):
+    for key in (STAGING_FROM_RAW, STAGING_DIM, MARTS_FROM_STAGING, *S.PERIOD_SUMMARIES.values()):
         tx.meta.pop(key, None)
     tx.commit()
 
@@ -199,6 +210,29 @@ def guard_table(name: str, df: DataFrame, keys_by_construction: bool = False) ->
     quality.require_empty(table_violations(name, df, keys_by_construction), f"{name} constraints")
 
 
+# -- period summaries ----------------------------------------------------------------------
+
+
+def summarise_periods(tx: Transaction, name: str, written: list[str] | None = None) -> DataFrame:
+    """Bring the period summary of raw or staging in step with the table; returns the summary.
+
+    Only the ``written`` periods are read if the stored summary describes the
+    version this transaction started from, else the whole table (``None``).
+    """
+    summary = S.PERIOD_SUMMARIES[name]
+    summarise = {S.RAW_BARS_DAILY: quality.raw_periods, S.STG_BARS_DAILY: quality.staged_periods}[name]
+    if tx.meta.get(summary) != fingerprint(tx.base.tables.get(name)) or not tx.exists(summary):
+        written = None
+    if written == []:
+        return tx.read(summary)
+    found = summarise(tx.read(name, written), period_of("trade_date", tx.period))
+    if written is not None:
+        found = tx.read(summary).where(~F.col("period").isin(written)).unionByName(found)
+    out = tx.write(summary, found)
+    tx.meta[summary] = fingerprint(tx.tables[name])
+    return out
+
+
 # -- steps -------------------------------------------------------------------------------
 
 
@@ -213,6 +247,7 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
     # The kept bars are written once; periods, merge and changed keys all come from there.
     bars = tx.stash(ingest.last_writes(candles, load_runs), "landed_bars")
     years = sorted(r[0] for r in bars.select(period_of("trade_date", tx.period)).distinct().collect())
+    written = years if tx.view().partitioned(S.RAW_BARS_DAILY) else None
     if not years:
         raw = tx.read(S.RAW_BARS_DAILY) if tx.exists(S.RAW_BARS_DAILY) else tx.write(
             S.RAW_BARS_DAILY, tx.read_or_empty(S.RAW_BARS_DAILY))
@@ -228,9 +263,9 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
         "_written_pairs": bars.select("ticker", "trade_date"),
         "load_report": ingest.load_report(load_runs, candles),
         "failed_runs": ingest.runs_without_tickers(load_runs),
-        "raw_coverage": quality.raw_coverage(raw),
+        "raw_coverage": quality.coverage_of_periods(summarise_periods(tx, S.RAW_BARS_DAILY, written)),
     }
-    return StepResult(raw, checks)
+    return StepResult(raw, checks, written)
 
 
 def fingerprint(entry) -> str:
@@ -239,15 +274,15 @@ def fingerprint(entry) -> str:
 
 def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency: str = S.DEFAULT_CURRENCY,
                  now=None, guard: bool = True, raw_before: str | None = None,
-                 changed_raw: DataFrame | None = None) -> StepResult:
+                 changed_raw: DataFrame | None = None, raw_written: list[str] | None = None) -> StepResult:
     """Extend the dimension from raw, then stage and upsert bars; returns the staging table.
 
     When the warehouse records that staging was built from the raw version
     ``raw_before`` (the state before this load) and ``changed_raw`` names the
-    (ticker, trade_date) pairs the load wrote, only those pairs and the bars
-    of newly added instruments are restaged, and only the years with bars
-    whose values differ are rewritten; the result is the same as restaging
-    all of raw.  Otherwise all of raw is restaged.
+    (ticker, trade_date) pairs the load wrote, only those pairs are restaged,
+    and only the years with bars whose values differ are rewritten; the result
+    is the same as restaging all of raw.  ``raw_written`` names the storage
+    periods that hold the pairs.  Otherwise all of raw is restaged.
     ``checks["_restaged_keys"]`` holds the (instrument_id, trade_date) keys
     of the bars that changed.
     """
@@ -260,8 +295,8 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
         and tx.view().partitioned(S.STG_BARS_DAILY) and tx.view().partitioned(S.RAW_BARS_DAILY)
     )
     # In step, the dimension already holds every ticker of the previous raw, so new
-    # candidates can only come from the ticker-dates this load wrote.
-    source = raw.join(changed_raw.select("ticker").distinct(), "ticker", "left_semi") if synced else raw
+    # instruments and all their bars can only come from the ticker-dates this load wrote.
+    source = changed_raw if synced else raw
     dim = tx.write(
         S.STG_INSTRUMENTS,
         staging.upsert_instruments(dim_old, staging.extract_instruments(source, exchange, currency), now),
@@ -270,12 +305,8 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     if guard:
         guard_table(S.STG_INSTRUMENTS, dim)
     if synced:
-        added = dim.join(dim_old.select("ticker"), "ticker", "left_anti").select("ticker")
-        pairs = changed_raw.select("ticker", "trade_date").distinct()
-        affected = raw.join(pairs, ["ticker", "trade_date"], "left_semi").unionByName(
-            raw.join(added, "ticker", "left_semi"))
-        affected = tx.stash(affected.join(dim.select("ticker"), "ticker", "left_semi"), "restage")
-        changed = tx.stash(staging.changed_bars(tx.read(S.STG_BARS_DAILY), staging.stage_bars(affected, dim)), "changed_bars")
+        affected = tx.read(S.RAW_BARS_DAILY, raw_written).join(changed_raw, ["ticker", "trade_date"], "left_semi")
+        changed = tx.stash(staging.changed_bars(tx.read(S.STG_BARS_DAILY, raw_written), staging.stage_bars(affected, dim)), "changed_bars")
         years = sorted(r[0] for r in changed.select(period_of("trade_date", tx.period)).distinct().collect())
         restaged = changed.select("instrument_id", "trade_date")
         staged = tx.upsert_years(S.STG_BARS_DAILY, years, lambda old: staging.upsert_staged_bars(old, changed)) if years \
@@ -283,16 +314,16 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     else:
         staged_old = tx.read_or_empty(S.STG_BARS_DAILY)
         staged = tx.write(S.STG_BARS_DAILY, staging.stage_and_upsert(staged_old, raw, dim))
-        restaged = None
+        restaged = years = None
     if guard:
         checked = tx.read(S.STG_BARS_DAILY, years) if restaged is not None else staged
         guard_table(S.STG_BARS_DAILY, checked, keys_by_construction=True)
     tx.meta[STAGING_FROM_RAW] = fingerprint(tx.tables[S.RAW_BARS_DAILY])
     tx.meta[STAGING_DIM] = fingerprint(tx.tables[S.STG_INSTRUMENTS])
-    checks = staging_checks(staged, dim)
+    checks = staging_checks(staged, dim) | quality.staged_checks_of_periods(summarise_periods(tx, S.STG_BARS_DAILY, years), dim)
     if restaged is not None:
         checks["_restaged_keys"] = restaged
-    return StepResult(staged, checks)
+    return StepResult(staged, checks, years)
 
 
 def staging_checks(staged: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
@@ -320,7 +351,8 @@ def marts_step(tx: Transaction, staging_before: str | None = None, changed: Data
     and ``changed`` lists the staging keys this load wrote, only the touched
     instruments are recomputed, from their earliest changed date on (same
     result).  The marts hold one row per staged bar with the staging key, so
-    the staging guard already covers their key and required columns.
+    the staging guard already covers their key and required columns.  Staging
+    taken over from elsewhere has not passed that guard and is checked here.
     """
     staged = tx.read(S.STG_BARS_DAILY)
     synced = (
@@ -328,11 +360,18 @@ def marts_step(tx: Transaction, staging_before: str | None = None, changed: Data
         and tx.meta.get(MARTS_FROM_STAGING) == staging_before
         and tx.view().partitioned(S.MART_MARKET_DATA) and tx.view().partitioned(S.MART_MARKET_METRICS)
     )
-    data, mets = _refresh_marts(tx, staged, changed) if synced else _write_marts(tx, staged)
+    if tx.meta.get(S.STAGED_PERIODS) != fingerprint(tx.tables.get(S.STG_BARS_DAILY)):
+        guard_table(S.STG_BARS_DAILY, staged)
+    data, mets, years = _refresh_marts(tx, changed) if synced else (*_write_marts(tx, staged), None)
     tx.meta[MARTS_FROM_STAGING] = fingerprint(tx.tables[S.STG_BARS_DAILY])
-    if dashboard or tx.exists(S.DASHBOARD_FEED):
-        tx.write(S.DASHBOARD_FEED, reports.dashboard_feed(mets, tx.read_or_empty(S.STG_INSTRUMENTS)))
-    return StepResult(mets, mart_checks(data, mets))
+    dim = tx.read_or_empty(S.STG_INSTRUMENTS)
+    if years is not None and tx.view().partitioned(S.DASHBOARD_FEED):
+        # Its tickers and dates are those of the marts, so the same periods change.
+        feed = reports.dashboard_feed(tx.read(S.MART_MARKET_METRICS, years), dim)
+        tx.upsert_years(S.DASHBOARD_FEED, years, lambda old: feed)
+    elif dashboard or tx.exists(S.DASHBOARD_FEED):
+        tx.write(S.DASHBOARD_FEED, reports.dashboard_feed(mets, dim))
+    return StepResult(mets, mart_checks(data, mets) | {"orphan_rows": quality.orphan_rows(staged, dim)}, years)
 
 
 def mart_checks(data: DataFrame, mets: DataFrame) -> dict[str, DataFrame]:
@@ -431,7 +470,7 @@ def incremental_load(wh: Warehouse, candles: DataFrame, load_runs: DataFrame,
     load = load_raw_step(tx, candles, load_runs)
     synced = tx.meta.get(STAGING_FROM_RAW) == raw_before
     pairs = load.checks["_written_pairs"] if synced else None
-    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs)
+    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=pairs, raw_written=load.written)
     marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None),
                        dashboard=dashboard)
     snap, checks = publish(tx, {**load.checks, **stage.checks, **marts.checks})
@@ -456,15 +495,17 @@ def load_tickers(wh: Warehouse, candles: DataFrame, tickers: str, start: str = S
     raw_before, staging_before = fingerprint(tx.tables[S.RAW_BARS_DAILY]), fingerprint(tx.tables[S.STG_BARS_DAILY])
     bars = tx.stash(ingest.listed_bars(candles, tickers, start, end, source, now), "listed_bars")
     periods = sorted(r[0] for r in bars.select(period_of("trade_date", tx.period)).distinct().collect())
+    written = periods if tx.view().partitioned(S.RAW_BARS_DAILY) else None
     if periods:
         tx.upsert_years(S.RAW_BARS_DAILY, periods, lambda old: keyed_upsert(
             old, bars, ingest.RAW_KEY, ingest.RAW_VALUES, order=[F.col("fetched_at")]))
     listed = wh.spark.createDataFrame([(t,) for t in ingest.parse_ticker_list(tickers)], "ticker string")
     report = listed.join(bars.groupBy("ticker").agg(F.count("*").alias("n")), "ticker", "left")
     report = report.select("ticker", F.coalesce("n", F.lit(0)).alias("fetched_rows"))
-    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=bars.select("ticker", "trade_date"))
+    stage = staging_step(tx, exchange, currency, now, raw_before=raw_before, changed_raw=bars.select("ticker", "trade_date"),
+                         raw_written=written)
     marts = marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
-    coverage = quality.raw_coverage(tx.read(S.RAW_BARS_DAILY))
+    coverage = quality.coverage_of_periods(summarise_periods(tx, S.RAW_BARS_DAILY, written))
     snap, checks = publish(tx, {"load_report": report, "raw_coverage": coverage, **stage.checks, **marts.checks})
     return StepResult(snap.read(S.MART_MARKET_METRICS), checks)
 

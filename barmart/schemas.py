@@ -125,6 +125,21 @@ SERVED_SCHEMAS = {
         ]
     ),
 }
+# What raw and staging hold in each storage period, by ticker and by instrument.  Loads keep these in step,
+# so that checks and marts need only the periods that changed.
+RAW_PERIODS = "raw_periods"
+STAGED_PERIODS = "stg_periods"
+PERIOD_SUMMARIES = {RAW_BARS_DAILY: RAW_PERIODS, STG_BARS_DAILY: STAGED_PERIODS}
+_SPAN_FIELDS = [T.StructField("period", T.StringType()), T.StructField("min_date", T.DateType()),
+                T.StructField("max_date", T.DateType()), T.StructField("total_rows", T.LongType())]
+NULL_COUNTS = [f"null_{c}" for c in OHLCV]
+ANOMALY_COUNTS = ["bad_high_low", "open_outside_range", "close_outside_range", "bad_volume"]
+SERVED_SCHEMAS[RAW_PERIODS] = T.StructType([T.StructField("ticker", T.StringType()), *_SPAN_FIELDS])
+SERVED_SCHEMAS[STAGED_PERIODS] = T.StructType([
+    T.StructField("instrument_id", T.LongType()), *_SPAN_FIELDS,
+    T.StructField("first_close", T.DoubleType()), T.StructField("max_close", T.DoubleType()),
+    *[T.StructField(c, T.LongType()) for c in [*NULL_COUNTS, *ANOMALY_COUNTS]],
+])
 # Drop order: marts before staging before raw.
 DROP_ORDER = [MART_MARKET_METRICS, MART_MARKET_DATA, STG_BARS_DAILY, STG_INSTRUMENTS, RAW_BARS_DAILY]
 

@@ -93,7 +93,7 @@ class CandleStreamLoader:
         raw_before = pipelines.fingerprint(tx.tables[S.RAW_BARS_DAILY])
         staging_before = pipelines.fingerprint(tx.tables[S.STG_BARS_DAILY])
         years = ingest.requested_years(batch, load_runs, length=PERIODS[self.wh.period])
-        changed_pairs = None
+        changed_pairs, partitioned = None, tx.view().partitioned(S.RAW_BARS_DAILY)
         if years:
             new = ingest.requested_bars(batch, load_runs).withColumn("ingested_at", F.col("started_at"))
             new = materialize(new)
@@ -114,10 +114,14 @@ class CandleStreamLoader:
             changed_pairs = new.select("ticker", "trade_date")
         else:
             raw = tx.read(S.RAW_BARS_DAILY)
-        pipelines.guard_table(S.RAW_BARS_DAILY, raw, keys_by_construction=True)
+        # Periods not rewritten passed the guard when they were written.
+        written = years if partitioned else None
+        pipelines.guard_table(S.RAW_BARS_DAILY, tx.read(S.RAW_BARS_DAILY, written), keys_by_construction=True)
+        pipelines.summarise_periods(tx, S.RAW_BARS_DAILY, written)
         stage = pipelines.staging_step(
             tx, self.exchange, self.currency, self.now, raw_before=raw_before,
-            changed_raw=changed_pairs if changed_pairs is not None else raw.limit(0).select("ticker", "trade_date"))
+            changed_raw=changed_pairs if changed_pairs is not None else raw.limit(0).select("ticker", "trade_date"),
+            raw_written=written)
         pipelines.marts_step(tx, staging_before=staging_before, changed=stage.checks.pop("_restaged_keys", None))
         self.progress.record(tx, batch_id)
         tx.commit()

@@ -102,3 +102,11 @@ def test_concat_batches_keeps_duplicates(spark):
     empty = ingest.normalize_candles(candles(spark, []))
     assert ingest.concat_batches(a, b, empty).count() == 3
     assert ingest.concat_batches() is None
+
+
+def test_a_watch_list_without_tickers_is_an_error(spark):
+    watch = spark.createDataFrame([(" ",), ("",), (None,)], "ticker string")
+    landed = spark.createDataFrame([(1, "A", "2024-01-02 00:00:00")], "run_id long, ticker string, begin string")
+    for empty in (watch, watch.limit(0)):
+        with pytest.raises(ingest.EmptyTickerList):
+            ingest.select_universe(landed, empty)
