@@ -254,3 +254,26 @@ def raw_history(candles: DataFrame, load_runs: DataFrame, default_start: str = D
     changed = writes.withColumn("same", F.lag(values).over(in_time).eqNullSafe(values)).where(~F.col("same"))
     return changed.select(*RAW_KEY, *OHLCV, F.col("started_at").alias("valid_from"),
                           F.lead("started_at").over(in_time).alias("valid_to"))
+
+
+def known_closes(candles: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """The latest close of each requested ticker as it was known when its run started.
+
+    Known are candles of any run fetched before that moment; those without a
+    close don't count.  The latest trade date wins, then the latest fetch, then
+    the highest close.  Fetches and runs of a ticker are merged in time order
+    and the best candle so far is carried on.  Candles shrink to one row for
+    each fetch before they are shuffled, so a ticker that holds a large share
+    of them brings few rows.
+    """
+    close = nan_to_null("close")
+    best = F.struct(parse_trade_date("begin").alias("trade_date"), "fetched_at", close.alias("close"))
+    fetches = candles.where(close.isNotNull()).groupBy("ticker", F.col("fetched_at").alias("at")).agg(F.max(best).alias("known"))
+    runs = parse_run_tickers(load_runs).join(load_runs.select("run_id", "started_at"), "run_id")
+    asked = runs.select("ticker", F.col("started_at").alias("at"), F.lit(None).cast(fetches.schema["known"].dataType).alias("known"), "run_id")
+    # At the same moment the run comes first: a candle must have been fetched before it.
+    in_time = Window.partitionBy("ticker").orderBy("at", F.col("run_id").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    both = fetches.withColumn("run_id", F.lit(None).cast(asked.schema["run_id"].dataType)).unionByName(asked)
+    found = both.withColumn("known", F.max("known").over(in_time)).where(F.col("run_id").isNotNull())
+    behind = F.date_diff(utc_date("at"), F.col("known.trade_date"))
+    return found.select("run_id", "ticker", "known.trade_date", "known.close", "known.fetched_at", behind.alias("days_behind"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmart import schemas as S
-from barmart.operators import ingest, metrics, quality, reports, series, staging
+from barmart.operators import indicators, ingest, market, metrics, quality, reports, series, staging
 from barmart.plans import pipelines
 from barmart.plans.scratch import scratch_root
 from barmart.sources import Warehouse, read_candles, read_table
@@ -158,6 +158,11 @@ def raw_history_job(spark, d):
     return ingest.raw_history(read_candles(spark, table_path(d, "candles")), table(spark, d, "load_runs"))
 
 
+def known_closes_job(spark, d):
+    """The latest close of each requested ticker as it was known when its run started."""
+    return ingest.known_closes(table(spark, d, "candles"), table(spark, d, "load_runs"))
+
+
 def load_tickers_job(spark, d):
     """All known tickers from 2015 to March 2026 loaded from landed candles, without a run log; the metrics mart."""
     wh = existing_warehouse(spark, d)
@@ -322,6 +327,41 @@ def period_bars_job(spark, d):
     return series.period_bars(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
 
 
+def trend_indicators_job(spark, d):
+    """Exponential moving averages and the relative strength index of every staged bar."""
+    return indicators.trend_indicators(table(spark, d, "staged_bars"))
+
+
+def trailing_returns_job(spark, d):
+    """Return of every staged bar over a month, a year and the year so far."""
+    return indicators.trailing_returns(table(spark, d, "staged_bars"))
+
+
+def move_patterns_job(spark, d):
+    """Days that complete three falls and a rise, three rises and a fall, or five alternating moves."""
+    return indicators.move_patterns(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
+
+
+def market_breadth_job(spark, d):
+    """How many instruments rose, fell or were in a slump on each trading day."""
+    return market.market_breadth(table(spark, d, "staged_bars"))
+
+
+def return_quantiles_job(spark, d):
+    """Quantiles of daily returns per ticker and year, with totals."""
+    return market.return_quantiles(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
+
+
+def worst_day_recoveries_job(spark, d):
+    """Each ticker's five worst days and what followed."""
+    return market.worst_day_recoveries(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
+
+
+def activity_totals_job(spark, d):
+    """Trading activity by exchange and year, with subtotals and a grand total."""
+    return market.activity_totals(table(spark, d, "staged_bars"), table(spark, d, "instruments"))
+
+
 # -- quality -------------------------------------------------------------------------------------
 
 
