@@ -21,6 +21,7 @@ from barmart.operators import indicators, ingest, market, metrics, quality, repo
 from barmart.plans import pipelines
 from barmart.plans.scratch import scratch_root
 from barmart.sources import Warehouse, read_candles, read_table
+from barmart.streaming import monitor
 
 # Fixed clock of the jobs: the write time of upserts and new instruments, and "today".
 CLOCK = _dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -163,6 +164,14 @@ def known_closes_job(spark, d):
     return ingest.known_closes(table(spark, d, "candles"), table(spark, d, "load_runs"))
 
 
+def feed_monitor_job(spark, d):
+    """The landed candles read as a stream: arrivals, repeats, late and incomplete candles per hour."""
+    root = scratch_root(spark, "feed")
+    # A pattern, as a stream reads folders or patterns, not a single file.
+    monitor.start_feed_monitor(spark, table_path(d, "candles*"), f"{root}/totals", f"{root}/progress", "36500 days").awaitTermination()
+    return monitor.feed_report(spark, f"{root}/totals")
+
+
 def load_tickers_job(spark, d):
     """All known tickers from 2015 to March 2026 loaded from landed candles, without a run log; the metrics mart."""
     wh = existing_warehouse(spark, d)
