@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.license_templates import PHRASES, TEMPLATES
+from barmart.llm.license_templates import LICENSES, NOTICES, PHRASES
 from barmart.llm.textbytes import PUNCTUATION, Texts, Words, map_texts, text_array
 
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
@@ -98,23 +98,28 @@ class Automaton:
         return len(self.moves)
 
 
-def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
+def license_notices(
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    licenses: dict[str, list[str]] = LICENSES,
+    notices: dict[str, list[str]] = NOTICES,
+) -> DataFrame:
     """Licence phrases and template matches of each document.
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (label and first word number
     of every place where a phrase stands) and ``notices`` (label, start and
-    exclusive end of every template match).  Case and punctuation don't count;
-    a null text has no words.
+    exclusive end of every template match, ``whole`` for that of a whole
+    licence).  Case and punctuation don't count; a null text has no words.
     """
     wanted = [(label, np.array(word_hashes(text), np.uint64)) for text, label in phrases.items()]
-    automata = [(label, Automaton(text)) for label, texts in templates.items() for text in texts]
-    openings = [sorted(a.openings()) for _, a in automata]
+    automata = [(label, Automaton(text), group is licenses) for group in (licenses, notices) for label, texts in group.items() for text in texts]
+    openings = [sorted(a.openings()) for _, a, _ in automata]
 
     def step(texts: Texts) -> pa.RecordBatch:
         words = Words(texts, PUNCTUATION, lower=True)
         hashes = words.hashes()
         room = np.repeat(words.first[1:], words.counts) - np.arange(len(words))
-        base, notices = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+        base, matches = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
         known: dict[int, np.ndarray] = {}
 
         def places(run) -> np.ndarray:
@@ -134,31 +139,31 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, template
         for label, run in wanted:
             for d, _, start in located(places(run)):
                 base[d].append({"label": label, "start": start})
-        for (label, automaton), pairs in zip(automata, openings, strict=True):
+        for (label, automaton, whole), pairs in zip(automata, openings, strict=True):
             for pair in pairs:
                 for d, at, start in located(places(pair)):
                     size = automaton.match(hashes[at : min(at + automaton.longest, words.first[d + 1])].tolist())
                     if size:
-                        notices[d].append({"label": label, "start": start, "end": start + size})
+                        matches[d].append({"label": label, "start": start, "end": start + size, "whole": whole})
         return pa.record_batch(
-            [texts.column, pa.array(words.counts.astype(np.int64)), pa.array(base, _PLACES), pa.array(notices, _SPANS)],
+            [texts.column, pa.array(words.counts.astype(np.int64)), pa.array(base, _PLACES), pa.array(matches, _SPANS)],
             names=["doc_id", "n_words", "phrases", "notices"],
         )
 
     return map_texts(
-        docs, step, "doc_id long, n_words long, phrases array<struct<label:string,start:long>>, notices array<struct<label:string,start:long,end:long>>"
+        docs, step, "doc_id long, n_words long, phrases array<struct<label:string,start:long>>, notices array<struct<label:string,start:long,end:long,whole:boolean>>"
     )
 
 
 _PLACES = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))
-_SPANS = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_SPANS = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("whole", pa.bool_())]))
 
 
 def license_summary(docs: DataFrame) -> DataFrame:
     """One row per document with its licence labels and a score.
 
-    The score is 1 where a template's wording is complete, 0.5 where only a
-    phrase was found, and else 0.
+    The score is 1 for a whole licence, 0.75 for a notice that names one, 0.5
+    where only a phrase was found, and else 0.
     """
     found = license_notices(docs)
     phrase, notice = F.col("phrases.label"), F.col("notices.label")
@@ -171,5 +176,5 @@ def license_summary(docs: DataFrame) -> DataFrame:
         F.array_max("phrases.start").alias("last_word"),
         joined(phrase).alias("base_labels"),
         joined(F.concat(phrase, notice)).alias("labels"),
-        F.when(F.size("notices") > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"),
+        F.when(F.exists("notices", lambda n: n["whole"]), 1.0).when(F.size("notices") > 0, 0.75).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"),
     )

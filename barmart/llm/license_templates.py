@@ -6,27 +6,53 @@ missing, and ``<<var;max=N>>`` stands for up to N words of any kind.
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
-THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
-
-TEMPLATES = {
+#: Whole licences: every condition and disclaimer is mandatory.
+LICENSES = {
     "mit": [
-        "Released under the <<beginOptional>>terms of the<<endOptional>> MIT License",
-        "Licensed under the <<beginOptional>>terms of the<<endOptional>> MIT License",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation
         the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
         to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall
-        be included in all copies or substantial portions of the Software. """ + _AS_IS,
+        be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+        WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+        FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var;max=12>> BE LIABLE FOR ANY CLAIM,
+        DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+        CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ],
     "isc": [
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright
+        notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;max=12>>
+        DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+        FITNESS. IN NO EVENT SHALL <<var;max=12>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES
+        OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ],
-    "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0 <<beginOptional>>(the \"License\")<<endOptional>>",
+    "bsd": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain
+        the above copyright notice, this list of conditions and the following disclaimer.
+        <<beginOptional>>2.<<endOptional>> Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. <<beginOptional>><<beginOptional>>3.<<endOptional>> Neither the name of <<var;max=12>> nor the names
+        of its contributors may be used to endorse or promote products derived from this software without specific prior
+        written permission.<<endOptional>> THIS SOFTWARE IS PROVIDED BY <<var;max=12>> "AS IS" AND ANY EXPRESS OR IMPLIED
+        WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+        PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;max=12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+        EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+        LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+        CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+        SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
     ],
+}
+
+#: Notices that name a licence without its text.
+NOTICES = {
+    "mit": [
+        "Released under the <<beginOptional>>terms of the<<endOptional>> MIT License",
+        "Licensed under the <<beginOptional>>terms of the<<endOptional>> MIT License",
+    ],
+    "apache-2.0": ["Licensed under the Apache License, Version 2.0 <<beginOptional>>(the \"License\")<<endOptional>>"],
     "gpl": [
         """<<beginOptional>>This work is<<endOptional>> licensed under the GNU General Public License
         <<beginOptional>>, version <<var;max=1>><<endOptional>>""",
@@ -34,13 +60,7 @@ TEMPLATES = {
         Public License as published by the Free Software Foundation, either version <<var;max=2>> of the License, or
         (at your option) any later version.""",
     ],
-    "bsd": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-        the following conditions are met""",
-    ],
     "cc-by-nc": ["Licensed under <<beginOptional>>a<<endOptional>> CC BY-NC <<var;max=2>>"],
     "cc-by-sa": ["Licensed under <<beginOptional>>a<<endOptional>> CC BY-SA <<var;max=2>>"],
-    "mpl-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    ],
+    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
