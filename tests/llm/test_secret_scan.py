@@ -50,6 +50,18 @@ def test_formats_tell_credentials_from_words(spark):
     assert secret_summary(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_prefixed_keys_and_short_passwords_get_spans_of_their_own(spark):
+    rng = random.Random(7)
+    password = lambda: "".join(rng.choice("kmpqrxyz") + rng.choice("23456789") for _ in range(5))
+    hexes = lambda: "".join(rng.choices("0123456789abcdef", k=32))
+    rows = [(i, f"password: {password()} and plainwords everywhere, some xyzzyplugh" + "k" * (i % 9)) for i in range(80)]
+    key, alone = "sk_live_" + hexes(), password()
+    rows += [(i, f"key sk_live_{hexes()}") for i in range(100, 140)] + [(900, f"ñ {key} x"), (901, f"try {alone} here"), (902, "plainwords everywhere")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_secrets(frame(spark, rows), learn_formats(frame(spark, rows))).collect()}
+    assert got[900] == [("learned", 2, 42), ("hex", 10, 42)]
+    assert got[901] == [("learned", 4, 14)] and got[902] == []
+
+
 def test_a_token_that_fits_no_format_is_no_secret_however_few_examples_there_are(spark):
     rng = random.Random(4)
     strings = lambda signs, n: FormatAutomaton(["".join(rng.choices(signs, k=20)) for _ in range(n)])
