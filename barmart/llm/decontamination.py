@@ -9,12 +9,14 @@ bucket and compared word by word.  All frames of a batch move together.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.textbytes import PUNCTUATION, Texts, Words, gram_hashes, map_texts, text_array
+from barmart.llm.textbytes import PUNCTUATION, Texts, Words, gram_hashes, keep_texts, map_texts, span_hashes, text_array
 
 SEGMENT = 256
 _TABLE_BITS = 16
@@ -107,25 +109,32 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10, block_cha
     numbers, end exclusive) and ``items`` (ids of the items found, as sorted
     strings; items without an id count as hits but are not listed).  A null
     text has no words.  The benchmark is sent to the executors in blocks of at
-    most about ``block_chars`` characters, one search for each block.
+    most about ``block_chars`` characters, one search for each block.  However
+    many there are, rows that repeat an id or have none come back one by one.
     """
-    spark = docs.sparkSession
+    searches = _blocks(benchmark, n, block_chars)
+    found = reduce(DataFrame.unionByName, [_search(docs, searchers) for searchers in searches])
+    if len(searches) > 1:
+        # Rows with the same id and text have the same hits; each block returned all of them.
+        found = found.groupBy("doc_id", "digest", "n_words").agg(
+            F.flatten(F.collect_list("spans")).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.count("*").alias("rows"),
+        )
+        found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("rows") / len(searches)).cast("int"))))
+    return found.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items")
+
+
+def _blocks(benchmark: DataFrame, n: int, block_chars: int) -> list:
+    """Searchers for all of the benchmark, sent to the executors in bounded blocks."""
     size = benchmark.agg(F.sum(F.length("text")).alias("n")).first().n or 0
-    blocks = max(1, -(-size // block_chars))
-    found = None
+    blocks, out = max(1, -(-size // block_chars)), []
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = part.select(F.col("item_id").cast("string").alias("item_id"), "text").toArrow()
         searchers = compile_benchmark(items.column(0).to_pylist(), items.column(1).combine_chunks(), n)
-        hits = _search(docs, spark.sparkContext.broadcast(searchers))
-        found = hits if found is None else found.unionByName(hits)
-    if blocks > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
-    return found.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items")
+        out.append(benchmark.sparkSession.sparkContext.broadcast(searchers))
+    return out
 
 
 def _search(docs: DataFrame, searchers) -> DataFrame:
@@ -153,16 +162,30 @@ def _search(docs: DataFrame, searchers) -> DataFrame:
         return pa.record_batch(
             {
                 "doc_id": texts.column,
+                "digest": pa.array(span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:]).view(np.int64)),
                 "n_words": pa.array(words.counts.astype(np.int64)),
                 "spans": pa.ListArray.from_arrays(pa.array(cuts), spans),
                 "items": pa.array([sorted(items.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())),
             }
         )
 
-    return map_texts(docs, step, "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>")
+    return map_texts(docs, step, "doc_id long, digest long, n_words long, spans array<struct<start:int,end:int>>, items array<string>")
+
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10, block_chars: int = 20_000_000) -> DataFrame:
+    """The documents that hold no benchmark passage, with all their columns.
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    hit = benchmark_hits(docs, benchmark, n).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    Rows without an id or with a repeated one are judged alike, each by its text.
+    """
+
+    def clean(texts: Texts, searchers) -> np.ndarray:
+        words = Words(texts, PUNCTUATION, lower=True)
+        hashes, keep = words.hashes(), np.ones(len(texts), dtype=bool)
+        for searcher, _ in searchers.value:
+            starts, _ = searcher.find(hashes, words.first)
+            keep[np.searchsorted(words.first, starts, side="right") - 1] = False
+        return keep
+
+    for searchers in _blocks(benchmark, n, block_chars):
+        docs = keep_texts(docs, partial(clean, searchers=searchers))
+    return docs

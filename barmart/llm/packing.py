@@ -2,13 +2,14 @@
 
 Best fit in a tree: every partition packs its own pieces, longest first, each
 into the fullest sequence that still has room.  Nearly full sequences are done.
-The others go on as items of their own to fewer partitions and are packed
-again, until one partition has seen all that is left.
+The others go on as items of their own to an eighth of the partitions and are
+packed again, until one partition has seen all that is left.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -88,11 +89,13 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     return bins
 
 
-def pack(pieces: DataFrame, length: int = LENGTH, nearly_full: float = 0.998) -> DataFrame:
+def pack(pieces: DataFrame, length: int = LENGTH, nearly_full: float = 0.998, task_items: int = TASK_ITEMS) -> DataFrame:
     """Place every piece: its columns with ``sequence_id`` and ``offset`` in the sequence.
 
     No piece may be longer than ``length``.  Sequences hold pieces without
-    gaps and none of them holds more than ``length`` tokens.
+    gaps and none of them holds more than ``length`` tokens.  A task packs at
+    most about ``task_items`` items: of its sequences with room, only the
+    emptiest go on, as many as the next task can take from each.
     """
     members = F.array(F.struct("doc_id", "piece", "start", "length", "ids_crc32"))
     schema = f"size long, done boolean, members array<struct<{_PIECE}>>"
@@ -110,8 +113,10 @@ def pack(pieces: DataFrame, length: int = LENGTH, nearly_full: float = 0.998) ->
             counts = np.add.reduceat(moved.value_lengths().to_numpy(), np.cumsum([0, *map(len, bins[:-1])]))
             total = np.array([sum(sizes[i] for i in b) for b in bins])
             cuts = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+            done = last | (total >= nearly_full * length)
+            done[np.argsort(total, kind="stable")[max(1, task_items // FAN_IN) :]] = True
             out = pa.record_batch(
-                {"size": pa.array(total), "done": pa.array(last | (total >= nearly_full * length)), "members": pa.ListArray.from_arrays(cuts, moved.flatten())}
+                {"size": pa.array(total), "done": pa.array(done), "members": pa.ListArray.from_arrays(cuts, moved.flatten())}
             )
             for at in range(0, out.num_rows, 10_000):
                 yield out.slice(at, 10_000)
@@ -119,20 +124,14 @@ def pack(pieces: DataFrame, length: int = LENGTH, nearly_full: float = 0.998) ->
         return run
 
     todo = pieces.select(F.col("length").alias("size"), F.lit(False).alias("done"), members.alias("members"))
-    parts = max(1, -(-todo.count() // TASK_ITEMS))
-    done = None
+    parts, levels = max(FAN_IN, -(-todo.count() // task_items)), []
     while True:
         packed = stash(todo.repartition(parts).mapInArrow(fill(parts == 1), schema), "sequences")
-        done = packed.where("done") if done is None else done.unionByName(packed.where("done"))
+        levels.append(packed.where("done"))
         if parts == 1:
             break
-        todo = packed.where("NOT done")
-        fewer = max(-(-parts // FAN_IN), -(-todo.count() // TASK_ITEMS))
-        if fewer >= parts:
-            # Hardly anything fitted together, so another deal would not help either.
-            done = done.unionByName(todo)
-            break
-        parts = fewer
+        todo, parts = packed.where("NOT done"), -(-parts // FAN_IN)
+    done = reduce(DataFrame.unionByName, levels)
     placed = done.select(F.monotonically_increasing_id().alias("sequence_id"), "members")
     offsets = F.expr(
         "transform(members, (m, i) -> struct(m AS m, aggregate(slice(members, 1, i), 0L, (total, x) -> total + x.length) AS offset))"

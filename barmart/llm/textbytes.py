@@ -120,6 +120,17 @@ def map_texts(docs: DataFrame, step: Callable[[Texts], pa.RecordBatch | None], s
     return docs.select(id_column, text).mapInArrow(run, schema)
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[Texts], np.ndarray], id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows for which ``keep`` is true, with all their columns; each row counts by itself, whatever its id."""
+
+    def run(batches):
+        for batch in batches:
+            for part, data, offsets in pieces(batch, text):
+                yield part.filter(pa.array(keep(Texts(part.column(part.schema.get_field_index(id_column)), data, offsets)), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 class Words:
     """The words of some documents, in order: byte starts and ends, and each document's first word."""
 

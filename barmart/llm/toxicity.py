@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmart.llm.textbytes import PUNCTUATION, Texts, Words, map_texts, mix
+from barmart.llm.textbytes import PUNCTUATION, Texts, Words, keep_texts, map_texts, mix
 
 BITS = 18
 STEMS = (4, 5, 6)
@@ -55,6 +55,11 @@ class FactorizationMachine:
         squares = np.bincount(row, (parts * parts).sum(axis=1), n)
         return self.bias + np.bincount(row, self.weight[term] * x, n) + 0.5 * ((sums * sums).sum(axis=1) - squares), sums
 
+    def score(self, texts: Texts) -> np.ndarray:
+        """The probability that each text is toxic."""
+        row, term = _terms(texts, self.value)
+        return _sigmoid(self.margins(row, term, len(texts))[0])
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
@@ -135,14 +140,13 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def step(texts: Texts) -> pa.RecordBatch:
-        row, term = _terms(texts, shared.value.value)
-        score = _sigmoid(shared.value.margins(row, term, len(texts))[0])
+        score = shared.value.score(texts)
         return pa.record_batch({"doc_id": texts.column, "score": pa.array(score), "predicted": pa.array((score >= 0.5).astype(np.int32))})
 
     return map_texts(docs, step, "doc_id long, score double, predicted int")
 
 
 def without_toxic(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """The documents not predicted toxic, with all their columns."""
-    rejected = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents not predicted toxic, with all their columns; rows without an id or with a repeated one are judged alike."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda texts: shared.value.score(texts) < 0.5)

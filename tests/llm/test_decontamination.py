@@ -41,6 +41,18 @@ def test_same_as_comparing_everything(spark, block_chars):
     assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got.collect()} == expected(rows, bench, 10)
 
 
+def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark):
+    """The passages are made up; the small blocks must give what one block gives."""
+    bench = spark.createDataFrame([(i, f"k{i} l{i} m{i} n{i} o{i}") for i in range(30)], "item_id long, text string")
+    rows = [(1, "a k3 l3 m3 n3 o3"), (1, "clean"), (1, "clean"), (None, "k4 l4 m4 n4 o4 k5 l5 m5 n5 o5"), (None, "clean too"), (2, None)]
+    for size in (10**7, 120):
+        got = benchmark_hits(frame(spark, rows), bench, block_chars=size).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in got) == [
+            (0, 2, 0, []), (0, 10, 10, ["4", "5"]), (1, 1, 0, []), (1, 1, 0, []), (1, 6, 5, ["3"]), (2, 0, 0, [])]
+        kept = without_contaminated(frame(spark, rows), bench, block_chars=size)
+        assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean too"), (1, "clean"), (1, "clean"), (2, "")]
+
+
 def test_filter_and_empty_tables(spark):
     bench = spark.createDataFrame([(1, "k l m n")], "item_id long, text string")
     docs = frame(spark, [(1, "a K, l m n"), (2, "k l m"), (3, None)])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from barmart.llm.packing import best_fit, pack_documents, sequences, tokenizer_definition
+from barmart.llm.packing import best_fit, pack, pack_documents, sequences, tokenizer_definition
 from tests.llm.rows import SCHEMA, frame, texts
 
 LENGTH = 256
@@ -46,6 +46,22 @@ def test_pieces_and_sequences_hold_every_token(spark, definition):
     assert sorted(len(r.ids) for r in got) == sorted(map(len, want)) and sum(len(r.ids) for r in got) == total
 
 
+def test_several_levels_place_every_piece_once(spark):
+    rng = random.Random(9)
+    sizes = [rng.choice([rng.randint(1, 30), rng.randint(1, 100)]) for _ in range(4000)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(sizes)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    for items in (40, 400):  # 100 and 10 tasks at the first level
+        by_sequence = defaultdict(list)
+        for r in pack(pieces, 100, task_items=items).collect():
+            assert r.length == sizes[r.doc_id]
+            by_sequence[r.sequence_id].append((r.offset, r.length, r.doc_id))
+        assert sorted(i for parts in by_sequence.values() for *_, i in parts) == list(range(len(sizes)))
+        for parts in by_sequence.values():
+            parts.sort()
+            assert [p[0] for p in parts] == [sum(q[1] for q in parts[:k]) for k in range(len(parts))] and parts[-1][0] + parts[-1][1] <= 100
+        assert len(by_sequence) <= 1.05 * sum(sizes) / 100
+
+
 def test_best_fit_uses_few_bins():
     rng = random.Random(4)
     sizes = [rng.randint(1, 100) for _ in range(5000)]
