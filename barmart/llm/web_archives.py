@@ -13,9 +13,13 @@ from __future__ import annotations
 
 import gzip
 import re
+import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha1
+from io import BytesIO
+from itertools import batched
+from typing import BinaryIO
 from uuid import UUID
 
 import pyarrow as pa
@@ -29,32 +33,51 @@ ARC_FIELDS = {b"1": 5, b"2": 10}
 _PAYLOAD_SIZE = re.compile(rb"^Content-Length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
 
 
-def _plain(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
-
-
-def parse_arc(content: bytes) -> Iterator[tuple[str, str, str, str, bytes]]:
-    """URL, IP address, 14-digit date, content type and block of every record after the version block."""
-    content, at, fields = _plain(content), 0, None
-    while at < len(content):
-        end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)]
-        if not line.strip():
-            at += len(line) + 1
-            continue
-        parts = line.rstrip(b"\r").split(b" ")
-        size = int(parts[-1])
-        block = content[end + 1 : end + 1 + size]
-        if end < 0 or len(block) < size:
-            raise ValueError(f"ARC record at byte {at} is cut short")
-        if line.startswith(b"filedesc:"):
-            fields = ARC_FIELDS[block.split(b" ", 1)[0]]
-        elif len(parts) != fields:
-            raise ValueError(f"ARC record at byte {at} has {len(parts)} fields instead of {fields}")
-        else:
-            url, address, date, kind = (x.decode("utf-8", "replace") for x in parts[:4])
-            yield url, address, date, kind, block
-        at = end + 1 + size
+def _open(content: bytes) -> BinaryIO:
+    """The archive as a file, unpacked only as far as it is read."""
+    return gzip.GzipFile(fileobj=BytesIO(content)) if content[:2] == b"\x1f\x8b" else BytesIO(content)
+
+
+def parse_arc(content: bytes, damaged: Callable[[str], None] | None = None) -> Iterator[tuple[str, str, str, str, bytes]]:
+    """URL, IP address, 14-digit date, content type and block of every record after the version block, one at a time.
+
+    Damage raises ``ValueError``.  If ``damaged`` is given, it gets the message
+    instead, and reading goes on at the next line that can open a record.
+    """
+    file, fields, lost = _open(content), None, False
+
+    def trouble(message: str) -> None:
+        if damaged is None:
+            raise ValueError(message)
+        if not lost:
+            damaged(message)
+
+    try:
+        while line := file.readline():
+            if not line.strip():
+                continue
+            at, parts = file.tell() - len(line), line.rstrip(b"\r\n").split(b" ")
+            first = line.startswith(b"filedesc:")
+            if not first and len(parts) != fields or not parts[-1].isdigit() or not parts[min(2, len(parts) - 1)].isdigit():
+                trouble(f"ARC record at byte {at} has no valid line of {fields} fields")
+                lost = True
+                continue
+            block = file.read(int(parts[-1]))
+            if len(block) < int(parts[-1]):
+                lost = False
+                trouble(f"ARC record at byte {at} is cut short")
+                return
+            lost = False
+            if not first:
+                url, address, date, kind = (x.decode("utf-8", "replace") for x in parts[:4])
+                yield url, address, date, kind, block
+            elif (version := block.split(b" ", 1)[0]) in ARC_FIELDS:
+                fields = ARC_FIELDS[version]
+            else:
+                trouble(f"ARC version {version[:20]!r} is unknown")
+    except (EOFError, OSError, zlib.error) as error:
+        lost = False
+        trouble(f"the ARC file cannot be unpacked further, it is cut short or damaged: {error}")
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -99,29 +122,46 @@ def warc_record(url: str, address: str, date: str, block: bytes, original: tuple
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Named fields (in lower case) and block of every record."""
-    content, at = _plain(content), 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
+    """Named fields (in lower case) and block of every record, one at a time."""
+    file = _open(content)
+    while version := file.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {file.tell() - len(version)}")
+        lines = iter(lambda: file.readline().decode().rstrip("\r\n"), "")
         fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
-        size = int(fields["content-length"])
-        yield fields, content[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+        yield fields, file.read(int(fields["content-length"]))
+        file.read(4)
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content")
 
 
+def _skip(message: str) -> None:
+    """Leave a damaged record out."""
+
+
+def damaged_records(spark: SparkSession, arc_path: str) -> DataFrame:
+    """``path`` and ``damage`` of every damaged place in the ARC files below ``arc_path``."""
+
+    def find(batches):
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1), strict=True):
+                found: list[str] = []
+                for _ in parse_arc(content.as_py(), found.append):
+                    pass
+                yield pa.record_batch([pa.array([path.as_py()] * len(found), pa.string()), pa.array(found, pa.string())], names=["path", "damage"])
+
+    return spark.read.format("binaryFile").load(arc_path).select("path", "content").mapInArrow(find, "path string, damage string")
+
+
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order_header: str, records_per_file: int = 2000) -> None:
     """Write every ARC record below ``arc_path`` as a WARC record below ``warc_path``.
 
     Of records with equal payloads, the one with the largest number in its HTTP
     header ``order_header`` becomes the response, and the others revisit it.
     Files are compressed as a whole and hold at most ``records_per_file`` records.
+    Damaged records are left out; ``damaged_records`` lists them.
     """
     pattern = re.compile(rb"^" + re.escape(order_header.encode()) + rb":\s*(\d+)", re.IGNORECASE | re.MULTILINE)
 
@@ -133,7 +173,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order_header
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for url, _, date, _, block in parse_arc(content.as_py()):
+                for url, _, date, _, block in parse_arc(content.as_py(), _skip):
                     header, payload = split_http(block)
                     rows.append((digest(payload), order(header), record_id(url, date.ljust(14, "0"), block), url))
                 yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(_DIGEST_TYPES)], names=["digest", "order", "id", "url"])
@@ -146,9 +186,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order_header
     def records(batches):
         for batch in batches:
             for content in batch.column(0):
-                rows = list(parse_arc(content.as_py()))
-                for at in range(0, len(rows), 100):
-                    part = rows[at : at + 100]
+                for part in batched(parse_arc(content.as_py(), _skip), 100):
                     yield pa.record_batch(
                         [pa.array([digest(split_http(r[4])[1]) for r in part]), *(pa.array([r[i] for r in part], t) for i, t in ((0, pa.string()), (1, pa.string()), (2, pa.string()), (4, pa.binary())))],
                         names=["digest", "source", "address", "date", "block"],

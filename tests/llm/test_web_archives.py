@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from barmart.llm.web_archives import convert_arc, parse_arc, parse_warc, read_warc, warc_record
+from barmart.llm.web_archives import convert_arc, damaged_records, parse_arc, parse_warc, read_warc, warc_record
 
 ABOUT = {1: b"1 0 X\nURL IP-address Archive-date Content-type Archive-length\n\n", 2: b"2 0 X\nURL and nine more\n\n"}
 
@@ -42,3 +42,21 @@ def test_convert_files(spark, tmp_path):
     assert {u: r.record_type for u, r in got.items()} == {"http://a": "revisit", "http://b": "response", "http://c": "revisit", "http://d": "response"}
     assert got["http://a"].refers_to == got["http://c"].refers_to == got["http://b"].record_id
     assert got["http://a"].payload_bytes == 4 and bytes(got["http://d"].payload) == b"\xff\xfe"
+
+
+def test_damaged_records_are_left_out_and_listed(spark, tmp_path):
+    """The damage is made: a record line without its length, a cut record, and a cut compressed file."""
+    (tmp_path / "in").mkdir()
+    records = [(b"http://%d" % i, b"HTTP/1.0 200 OK\r\n\r\nbody %d of 1 2 3\nline" % i) for i in range(6)]
+    whole = arc(1, records)
+    line = whole.index(b"http://2 ")
+    end = whole.index(b"\n", line)
+    (tmp_path / "in" / "a.arc").write_bytes(whole[: end - 3] + whole[end:])
+    (tmp_path / "in" / "b.arc").write_bytes(arc(2, [(b"http://x", b"first"), (b"http://y", b"second")])[:-4])
+    rest = gzip.compress(arc(1, [(b"http://z", b"z" * 9)])) + gzip.compress(b"http://late 1 20010203040506 a 9\n")[:20]
+    (tmp_path / "in" / "c.arc.gz").write_bytes(rest)
+    convert_arc(spark, str(tmp_path / "in"), str(tmp_path / "out"), "Order")
+    got = {r.url for r in read_warc(spark, str(tmp_path / "out")).collect()}
+    assert got == {"http://0", "http://1", "http://3", "http://4", "http://5", "http://x", "http://z"}
+    damage = damaged_records(spark, str(tmp_path / "in")).collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in damage) == ["a.arc", "b.arc", "c.arc.gz"]
