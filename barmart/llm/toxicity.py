@@ -65,8 +65,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4, rate: float = 0.1, seed: int = 0) -> FactorizationMachine:
-    """Train on texts 0, 1, ... with their ``label``; ``row`` (ascending) and ``term`` list the terms of each text."""
+def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4, rate: float = 0.1, seed: int = 0, steps: int = 100_000) -> FactorizationMachine:
+    """Train on texts 0, 1, ... with their ``label``; ``row`` (ascending) and ``term`` list the terms of each text.
+
+    Training passes over the texts until about ``steps`` have gone by, at least 6 and at most 60 times.
+    """
     n, size = len(label), 1 << BITS
     share = (label.sum() + 0.5) / (n + 1)
     seen = np.bincount(term, minlength=size)
@@ -82,7 +85,7 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4,
     first = np.searchsorted(row, np.arange(n + 1))
     weight_steps, vector_steps = np.full(size, 1e-2), np.full(size, 1e-2)
     order = np.arange(n)
-    for _ in range(min(60, max(6, 100_000 // n))):
+    for _ in range(min(60, max(6, steps // n))):
         rng.shuffle(order)
         for batch in np.array_split(order, max(1, n // 64)):
             ix = np.concatenate([term[first[i] : first[i + 1]] for i in batch])
