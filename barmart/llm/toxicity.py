@@ -23,6 +23,7 @@ BITS = 18
 STEMS = (4, 5, 6)
 _SURE, _UNSURE = 2.5, 0.04
 _SHRINK = 1e-3
+_PART = 1 << 20
 
 
 def _terms(texts: Texts, value: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -65,24 +66,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4, rate: float = 0.1, seed: int = 0, steps: int = 100_000) -> FactorizationMachine:
-    """Train on texts 0, 1, ... with their ``label``; ``row`` (ascending) and ``term`` list the terms of each text.
+def fit(first: np.ndarray, term: np.ndarray, label: np.ndarray, factors: int = 4, rate: float = 0.1, seed: int = 0, steps: int = 100_000) -> FactorizationMachine:
+    """Train on texts 0, 1, ... with their ``label``; ``term`` holds the terms of text ``i`` from ``first[i]`` to ``first[i + 1]``.
 
     Training passes over the texts until about ``steps`` have gone by, at least 6 and at most 60 times.
     """
     n, size = len(label), 1 << BITS
     share = (label.sum() + 0.5) / (n + 1)
-    seen = np.bincount(term, minlength=size)
-    z = (np.bincount(term, label[row], size) - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+    # In parts, as counting widens what it counts.
+    seen = sum(np.bincount(term[at : at + _PART], minlength=size) for at in range(0, max(1, len(term)), _PART))
+    toxic = np.bincount(term[np.repeat(label > 0, np.diff(first))], minlength=size)
+    z = (toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     value = np.where(np.abs(z) > _SURE, np.clip(np.abs(z) / 4, 0, 1), np.where(seen > 0, _UNSURE, 0))
-    keep = value[term] > 0
-    row, term = row[keep], term[keep]
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(float(np.log(share / (1 - share))), value, np.zeros(size), rng.normal(0, 0.05, (size, factors)))
     if not len(term) or label.min() == label.max():
         model.value = np.zeros(size)
         return model
-    first = np.searchsorted(row, np.arange(n + 1))
     weight_steps, vector_steps = np.full(size, 1e-2), np.full(size, 1e-2)
     order = np.arange(n)
     for _ in range(min(60, max(6, steps // n))):
@@ -132,7 +132,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Factoriza
     if not len(label):
         return FactorizationMachine(-60.0, np.zeros(1 << BITS), np.zeros(1 << BITS), np.zeros((1 << BITS, 1)))
     terms = found.column(1).combine_chunks()
-    return fit(np.repeat(np.arange(len(label), dtype=np.int32), terms.value_lengths().to_numpy()), terms.flatten().to_numpy(), label)
+    del found
+    return fit(np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy(), dtype=np.int64)]), terms.flatten().to_numpy(), label)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
