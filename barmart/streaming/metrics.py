@@ -19,6 +19,9 @@ last one (a late bar, a backfill or a correction), the instrument is
 recomputed over its whole series, which corrects every later return, window,
 peak and cumulative return.  Untouched instruments keep their mart rows.
 
+Bars and mart are stored by period, and a batch rewrites only periods with
+changed rows: those of its own bars and, for late instruments, all later ones.
+
 Batches are applied exactly once: the last applied batch id is stored with
 the publish and retries are skipped; Spark's checkpoint resumes the stream
 after a restart.
@@ -33,8 +36,7 @@ from pyspark.sql import types as T
 from barmart import schemas as S
 from barmart.operators import metrics
 from barmart.operators.merge import keyed_upsert
-from barmart.operators.numbering import materialize
-from barmart.sources.warehouse import Transaction, Warehouse
+from barmart.sources.warehouse import Snapshot, Transaction, Warehouse, period_of
 from barmart.streaming.progress import StreamProgress
 
 STREAM_BARS = "stream_bars"
@@ -60,6 +62,10 @@ def stream_schemas():
     return {**S.TABLE_SCHEMAS, STREAM_BARS: S.STAGED_BARS_SCHEMA, STREAM_STATE: STATE_SCHEMA}
 
 
+def stream_partition_dates() -> dict[str, str]:
+    return {**S.TABLE_PARTITION_DATE, STREAM_BARS: "trade_date"}
+
+
 def instrument_state(bars: DataFrame) -> DataFrame:
     """Per-instrument state of a set of bars, computed from scratch."""
     recent = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
@@ -90,11 +96,16 @@ def append_metrics(context: DataFrame, new: DataFrame, state: DataFrame) -> Data
     return metrics.metrics_from(context, new, anchors).select(*MART_COLS)
 
 
+def _periods(snapshot: Snapshot, name: str) -> list[str]:
+    """The storage periods in which a dated table has rows."""
+    return sorted(snapshot.tables[name]["partitions"]) if snapshot.partitioned(name) else []
+
+
 class MetricsStreamUpdater:
     """Applies one micro-batch of staged bars to the metrics state (``foreachBatch`` target)."""
 
     def __init__(self, warehouse: Warehouse, query_name: str, checkpoint_location: str | None = None):
-        self.wh = warehouse
+        self.wh = Warehouse(warehouse.spark, warehouse.root, stream_schemas(), stream_partition_dates(), warehouse.period)
         self.progress = StreamProgress(query_name, checkpoint_location)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,29 +117,37 @@ class MetricsStreamUpdater:
         tx.commit()
 
     def apply(self, tx: Transaction, incoming: DataFrame) -> None:
-        old_bars = tx.read_or_empty(STREAM_BARS)
+        # Written once, as the source would be read anew for every use.
+        batch = tx.stash(incoming, "batch")
+        touched_periods = sorted(r[0] for r in batch.select(period_of("trade_date", tx.period)).distinct().collect())
+        before = tx.view()
         old_state = tx.read_or_empty(STREAM_STATE)
-        old_mart = tx.read_or_empty(S.MART_MARKET_METRICS)
-        bars = tx.write(STREAM_BARS, keyed_upsert(old_bars, incoming, KEY, S.OHLCV))
-        incoming = tx.read(STREAM_BARS).join(incoming.select(*KEY), KEY, "left_semi")
+        tx.upsert_years(STREAM_BARS, touched_periods, lambda old: keyed_upsert(old, batch, KEY, S.OHLCV))
+        incoming = tx.read(STREAM_BARS, touched_periods).join(batch.select(*KEY), KEY, "left_semi")
 
         # An instrument is late when a bar arrives that is not after its last bar.
-        first_new = incoming.groupBy("instrument_id").agg(F.min("trade_date").alias("_new_from"))
-        touched = first_new.join(old_state.select("instrument_id", "last_date"), "instrument_id", "left").select(
-            "instrument_id",
+        first_new = batch.groupBy("instrument_id").agg(F.min("trade_date").alias("_new_from"))
+        touched = tx.stash(first_new.join(old_state.select("instrument_id", "last_date", "context_from"), "instrument_id", "left").select(
+            "instrument_id", "_new_from", "context_from",
             (F.col("last_date").isNotNull() & (F.col("_new_from") <= F.col("last_date"))).alias("_late"),
-        )
-        touched = materialize(touched)
-        late = touched.where("_late").select("instrument_id")
+        ), "touched")
+        late = touched.where("_late").select("instrument_id", "_new_from")
         ahead = touched.where(~F.col("_late")).select("instrument_id")
-
-        # Late instruments: recompute the whole series and the state.
-        late_bars = bars.join(late, "instrument_id", "left_semi")
-        late_mart = metrics.market_metrics(late_bars).select(*MART_COLS)
+        late_from, context_from = touched.agg(
+            F.min(F.when(F.col("_late"), period_of("_new_from", tx.period))),
+            F.min(F.when(~F.col("_late"), period_of("context_from", tx.period))),
+        ).first()
+
+        # Late instruments: recompute the series and the state.  Rows before the
+        # earliest new bar stay as they are, since every metric looks backwards.
+        late_bars = tx.read(STREAM_BARS, None if late_from else []).join(late.select("instrument_id"), "instrument_id", "left_semi")
+        late_mart = metrics.market_metrics(late_bars).join(late, "instrument_id").where(F.col("trade_date") >= F.col("_new_from")).select(*MART_COLS)
         late_state = instrument_state(late_bars)
 
         # Appends: the last 50 bars before the new ones, plus the state.
         ahead_state = old_state.join(ahead, "instrument_id", "left_semi")
+        recent = [p for p in _periods(before, STREAM_BARS) if context_from and p >= context_from]
+        old_bars = before.read(STREAM_BARS, recent) if before.partitioned(STREAM_BARS) else before.read_or_empty(STREAM_BARS)
         context = old_bars.join(ahead_state.select("instrument_id", "context_from"), "instrument_id").where(
             F.col("trade_date") >= F.col("context_from")).drop("context_from")
         new_rows = incoming.join(ahead, "instrument_id", "left_semi")
@@ -147,9 +166,13 @@ class MetricsStreamUpdater:
             "context_from",
         )
 
-        # Appended instruments keep their earlier rows; late ones are replaced whole.
-        kept_mart = old_mart.join(late, "instrument_id", "left_anti")
-        tx.write(S.MART_MARKET_METRICS, kept_mart.unionByName(late_mart).unionByName(ahead_mart))
+        # Appended instruments keep their earlier rows, late ones those before the new bars.
+        def replace(old: DataFrame) -> DataFrame:
+            kept = old.join(late, "instrument_id", "left").where(F.col("_new_from").isNull() | (F.col("trade_date") < F.col("_new_from")))
+            return kept.select(*MART_COLS).unionByName(late_mart).unionByName(ahead_mart)
+
+        changed = {p for p in _periods(tx.view(), STREAM_BARS) if late_from and p >= late_from}
+        tx.upsert_years(S.MART_MARKET_METRICS, changed | set(touched_periods), replace)
         kept_state = old_state.join(touched.select("instrument_id"), "instrument_id", "left_anti")
         tx.write(STREAM_STATE, kept_state.select(*STATE_COLS).unionByName(late_state.select(*STATE_COLS))
                  .unionByName(ahead_state_new.select(*STATE_COLS)), sort_by=["instrument_id"])
@@ -163,8 +186,7 @@ def start_metrics_stream(spark: SparkSession, bars_dir: str, warehouse: Warehous
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(bars_dir)
-    updater = MetricsStreamUpdater(
-        Warehouse(spark, warehouse.root, stream_schemas(), period=warehouse.period), query_name, checkpoint_location)
+    updater = MetricsStreamUpdater(warehouse, query_name, checkpoint_location)
     writer = stream.writeStream.queryName(query_name).foreachBatch(updater).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -1,12 +1,16 @@
 """Streaming jobs over files this test lands itself, in an order unrelated to time."""
 
 import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barmart import schemas as S
 from barmart.operators import metrics
 from barmart.plans import pipelines
 from barmart.sources import Warehouse
-from barmart.streaming import start_candle_stream, start_metrics_stream
+from barmart.streaming import MetricsStreamUpdater, start_candle_stream, start_metrics_stream
 from barmart.streaming.ingest import stream_warehouse
 from barmart.streaming.metrics import stream_schemas as metrics_schemas
 from tests.fixtures import F1, F3, staged
@@ -74,6 +78,24 @@ def test_streaming_metrics_append_path_is_exact(spark, scratch):
     assert state[20]["context_from"] == dt.date(2024, 1, 12) and state[20]["peak"] == 160.0
 
 
+def test_streaming_metrics_rewrite_only_changed_periods(spark, scratch):
+    bars = staged(spark, F1 + F3)
+    # The last part is late: it precedes the bars of the second.
+    parts = [bars.where("trade_date < '2024-02-10'"), bars.where("trade_date >= '2024-02-20'"),
+             bars.where("trade_date >= '2024-02-10' and trade_date < '2024-02-20'")]
+    wh = Warehouse(spark, f"{scratch}/wh", metrics_schemas(), period="month")
+    update = MetricsStreamUpdater(wh, "m_periods")
+    kept = None
+    for i, part in enumerate(parts):
+        update(part, i)
+        stored = wh.snapshot().tables
+        earlier = {t: {p: f for p, f in stored[t]["partitions"].items() if p < "2024-02"} for t in ("stream_bars", S.MART_MARKET_METRICS)}
+        assert all(earlier.values()) and earlier == (kept or earlier)
+        kept = earlier
+        seen = reduce(DataFrame.unionByName, parts[: i + 1])
+        assert rows(wh.read(S.MART_MARKET_METRICS)) == rows(metrics.market_metrics(seen))
+
+
 def test_streaming_ingest_resumes_after_a_restart(spark, scratch):
     t = dt.datetime(2024, 2, 1, 9)
     lr = runs(spark, [(1, "api", "AAA", None, None, t), (2, "api", "AAA", None, None, t + dt.timedelta(days=1)),
