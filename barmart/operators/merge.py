@@ -35,7 +35,8 @@ def pick_last(df: DataFrame, key: Sequence[str], order: Sequence, values: Sequen
         *[_as_col(o).alias(f"_o{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(v) for v in values]).alias("_v"),
     )
-    agg = df.select(*key, pick.alias(_PICK)).groupBy(*key).agg(F.max(_PICK).alias(_PICK))
+    # Keys end with their most selective column, a date.  Sorting compares that first, so few ties need the others.
+    agg = df.select(*key, pick.alias(_PICK)).groupBy(*reversed(key)).agg(F.max(_PICK).alias(_PICK))
     return agg.select(*key, *[F.col(f"{_PICK}._v.{v}").alias(v) for v in values])
 
 
@@ -65,3 +66,15 @@ def keyed_upsert(
     )
     both = ex.unionByName(up)
     return pick_last(both, key, ["_prio", *names], values)
+
+
+def replace_rows(existing: DataFrame, updates: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``keyed_upsert`` for tables that both hold each key once, none of them NULL.
+
+    There is nothing to pick then: the existing rows without an update are
+    kept and the updates added, so updates are shuffled as bare keys and no
+    row is aggregated.
+    """
+    cols = [*key, *values]
+    kept = existing.select(*cols).join(updates.select(*key), [*reversed(key)], "left_anti")
+    return kept.unionByName(updates.select(*cols))

@@ -170,27 +170,27 @@ def market_metrics(bars: DataFrame, key: str = KEY, date: str = DATE) -> DataFra
 
     ``bars`` needs ``key``, ``date``, ``close`` and ``volume``; a
     ``prev_close`` column is reused when present.  ``return`` is computed
-    once and then fed to the sliding frames.
+    once, before all frames, so that one pass over each frame serves every
+    metric in it.
     """
     w20 = _last_rows(key, date, 20)
     w50 = _last_rows(key, date, 50)
     so_far = _so_far(key, date)
     base = with_prev_close(bars.select(key, date, "close", "volume",
                                        *(["prev_close"] if _has(bars, "prev_close") else [])), key, date)
-    stage1 = base.select(
-        key, date, "close", "volume",
-        return_expr().alias("return"),
-        log_return_expr().alias("log_return"),
+    returns = base.select(key, date, "close", "volume", return_expr().alias("return"), log_return_expr().alias("log_return"))
+    framed = returns.select(
+        key, date, "close", "volume", "return", "log_return",
+        F.stddev_pop("return").over(w20).alias("volatility_20"),
+        F.stddev_pop("return").over(w50).alias("volatility_50"),
         F.first("close", ignorenulls=False).over(so_far).alias("first_close"),
         F.avg("close").over(w20).alias("ma_20"),
         F.avg("close").over(w50).alias("ma_50"),
         F.avg("volume").over(w20).alias("avg_volume_20"),
         F.max("close").over(so_far).alias("rolling_max_close"),
     )
-    return stage1.select(
-        key, date, "close", "return", "log_return",
-        F.stddev_pop("return").over(w20).alias("volatility_20"),
-        F.stddev_pop("return").over(w50).alias("volatility_50"),
+    return framed.select(
+        key, date, "close", "return", "log_return", "volatility_20", "volatility_50",
         ratio_minus_one("close", "first_close").alias("cumulative_return"),
         "ma_20", "ma_50", "avg_volume_20",
         safe_divide("volume", "avg_volume_20").alias("volume_ratio_20"),
@@ -277,7 +277,22 @@ def metrics_from(context: DataFrame, rows: DataFrame, anchors: DataFrame, key: s
     cols = [key, date, "close", "volume"]
     m = market_metrics(context.select(*cols).unionByName(rows.select(*cols)), key, date)
     m = m.join(rows.select(key, date), [key, date], "left_semi")
-    m = m.join(anchors.select(key, "first_close", "peak_before"), key, "left")
+    return _anchored(m.join(anchors.select(key, "first_close", "peak_before"), key, "left"))
+
+
+def metrics_since(bars: DataFrame, starts: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
+    """Metrics of each instrument's bars from its ``_from`` date in ``starts`` on.
+
+    ``bars`` reach at least ``CONTEXT_ROWS`` bars further back.  ``starts``
+    also holds what lies before them, as ``anchors`` of ``metrics_from`` does.
+    It has one row per instrument, so no bars are shuffled to pick the rows.
+    """
+    m = market_metrics(bars, key, date).join(starts.select(key, "_from", "first_close", "peak_before"), key)
+    return _anchored(m.where(F.col(date) >= F.col("_from")).drop("_from"))
+
+
+def _anchored(m: DataFrame) -> DataFrame:
+    """Metrics over part of a history, corrected by its ``first_close`` and ``peak_before``."""
     m = m.withColumn("rolling_max_close", F.greatest("peak_before", "rolling_max_close"))
     m = m.withColumn("cumulative_return", ratio_minus_one("close", "first_close"))
     m = m.withColumn("drawdown", ratio_minus_one("close", "rolling_max_close"))

@@ -58,7 +58,7 @@ def _resolve(df: DataFrame, key) -> DataFrame:
         neg_ingested.alias("_t"), F.col("source").alias("_s"),
         F.struct(*[F.col(c) for c in ["source", *OHLCV, "ingested_at"]]).alias("_v"),
     )
-    agg = df.select(*key, pick.alias("_pick")).groupBy(*key).agg(F.min("_pick").alias("_pick"))
+    agg = df.select(*key, pick.alias("_pick")).groupBy(*reversed(key)).agg(F.min("_pick").alias("_pick"))
     return agg.select(*key, "_pick._v.*")
 
 
@@ -80,10 +80,13 @@ def upsert_staged_bars(existing: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def changed_bars(existing: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged bars that ``existing`` lacks or holds with other values (NULL equals NULL)."""
-    cols = [*BAR_KEY, *OHLCV]
-    same_keys = existing.join(staged.select(*BAR_KEY), BAR_KEY, "left_semi")
-    return staged.select(*cols).subtract(same_keys.select(*cols))
+    """The staged bars that ``existing`` lacks or holds with other values (NULL equals NULL).
+
+    Both hold each bar once, so one join on the bar's key finds them.
+    """
+    held = existing.select(*BAR_KEY, F.struct(*OHLCV).alias("_held"))
+    both = staged.select(*BAR_KEY, *OHLCV).join(held, [*reversed(BAR_KEY)], "left")
+    return both.where(~F.struct(*OHLCV).eqNullSafe(F.col("_held"))).drop("_held")
 
 
 def stage_and_upsert(existing: DataFrame, raw: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def stage_and_upsert(existing: DataFrame, raw: DataFrame, instruments: DataFrame
     )
     both = new.unionByName(old)
     pick = F.struct("_p", "_t", "_s", F.struct(*[F.col(c) for c in OHLCV]).alias("_v"))
-    agg = both.select(*BAR_KEY, pick.alias("_pick")).groupBy(*BAR_KEY).agg(F.min("_pick").alias("_pick"))
+    agg = both.select(*BAR_KEY, pick.alias("_pick")).groupBy(*reversed(BAR_KEY)).agg(F.min("_pick").alias("_pick"))
     return agg.select(*BAR_KEY, "_pick._v.*")
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from barmart import schemas
 from barmart.functions import utc_date
 from barmart.operators import ingest, metrics, quality, reports, staging
-from barmart.operators.merge import keyed_upsert
-from barmart.sources.warehouse import PERIODS, Snapshot, Transaction, Warehouse, period_of, union_reports
+from barmart.operators.merge import keyed_upsert, replace_rows
+from barmart.sources.warehouse import EMPTY, PERIODS, Snapshot, Transaction, Warehouse, period_of, union_reports
 
 S = schemas
 
@@ -91,38 +91,36 @@ def _refresh_marts(tx: Transaction, changed: DataFrame) -> tuple[DataFrame, Data
 
     Rows before that date cannot change (every metric looks only backwards),
     so they are kept, and only the storage periods holding recomputed rows are
-    rewritten.  The 50 bars before the date, the instrument's first close and
-    its earlier peak give the recomputed rows exactly the values of a full
+    rewritten.  At least 50 bars before the date, the instrument's first close
+    and its earlier peak give the recomputed rows exactly the values of a full
     recompute.  Close and peak come from the period summary, which also tells
     how far back those 50 bars reach; older periods are not read.  Also
     returns the rewritten periods.
     """
-    starts = tx.stash(changed.groupBy("instrument_id").agg(F.min("trade_date").alias("_from")), "mart_starts")
-    spans = tx.read(S.STAGED_PERIODS).join(starts, "instrument_id").withColumn("_start", period_of("_from", tx.period))
+    dates = changed.groupBy("instrument_id").agg(F.min("trade_date").alias("_from"))
+    spans = tx.read(S.STAGED_PERIODS).join(dates, "instrument_id").withColumn("_start", period_of("_from", tx.period))
     before = F.col("period") < F.col("_start")
     newer = Window.partitionBy("instrument_id").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
     between = F.coalesce(F.sum(F.when(before, F.col("total_rows"))).over(newer), F.lit(0))
-    reach = spans.withColumn("_used", ~before | (between < metrics.CONTEXT_ROWS))
-    first_year, used = reach.agg(F.min("_start"), F.collect_set(F.when(F.col("_used"), F.col("period")))).first()
+    reach = spans.withColumn("_used", F.when(~before | (between < metrics.CONTEXT_ROWS), F.col("period")))
+    # One row per instrument, stored so that its size is known and the bars are joined where they lie.
+    starts = tx.stash(reach.groupBy("instrument_id", "_from", "_start").agg(
+        F.min_by("first_close", "min_date").alias("first_close"),
+        F.max(F.when(F.col("_used").isNull(), F.col("max_close"))).alias("peak_before"),
+        F.min("_used").alias("_since"), F.collect_set("_used").alias("_periods")), "mart_starts")
+    first_year, used = starts.select("_start", F.explode("_periods").alias("_used")).agg(F.min("_start"), F.collect_set("_used")).first()
     if first_year is None:
         return tx.read(S.MART_MARKET_DATA), tx.read(S.MART_MARKET_METRICS), []
-    history = tx.read(S.STG_BARS_DAILY, used).join(starts, "instrument_id")
-    earlier = F.col("trade_date") < F.col("_from")
-    rows = history.where(~earlier).drop("_from")
-    context = metrics.last_rows(history.drop("_from"), starts)
-    anchors = spans.groupBy("instrument_id").agg(
-        F.min_by("first_close", "min_date").alias("first_close"), F.max(F.when(before, F.col("max_close"))).alias("_older"))
-    recent = history.where(earlier).groupBy("instrument_id").agg(F.max("close").alias("_recent"))
-    anchors = anchors.join(recent, "instrument_id", "left").withColumn("peak_before", F.greatest("_older", "_recent"))
+    starts = starts.drop("_start", "_periods")
+    history = tx.read(S.STG_BARS_DAILY, used).join(starts.select("instrument_id", "_from", "_since"), "instrument_id")
+    history = history.where(period_of("trade_date", tx.period) >= F.col("_since")).drop("_since")
     years = sorted(y for y in tx.tables[S.STG_BARS_DAILY]["partitions"] if y >= first_year)
-    cols = ["instrument_id", "trade_date", *S.OHLCV]
-    new_data = metrics.market_data(context.select(*cols).unionByName(rows.select(*cols)))
-    new_data = new_data.join(rows.select("instrument_id", "trade_date"), ["instrument_id", "trade_date"], "left_semi")
-    new_metrics = metrics.metrics_from(context, rows, anchors)
+    new_data = metrics.market_data(history).where(F.col("trade_date") >= F.col("_from"))
+    new_metrics = metrics.metrics_since(history, starts)
 
     def replace(new):
         def merge(old):
-            kept = old.join(starts, "instrument_id", "left").where(
+            kept = old.join(starts.select("instrument_id", "_from"), "instrument_id", "left").where(
                 F.col("_from").isNull() | (F.col("trade_date") < F.col("_from"))).drop("_from")
             return kept.unionByName(new.select(*old.columns))
         return merge
@@ -233,6 +231,20 @@ def summarise_periods(tx: Transaction, name: str, written: list[str] | None = No
     return out
 
 
+def upsert_raw(tx: Transaction, years: list[str], bars: DataFrame) -> DataFrame:
+    """Upsert ``bars``, one per key and all in ``years``, into raw; returns the whole table.
+
+    Raw that a load wrote holds each key once; raw taken over from elsewhere
+    may not, so there the rows of a key are merged.
+    """
+    entry = tx.tables[S.RAW_BARS_DAILY] if tx.exists(S.RAW_BARS_DAILY) else EMPTY
+    loaded = tx.view().partitioned(S.RAW_BARS_DAILY) and tx.meta.get(S.PERIOD_SUMMARIES[S.RAW_BARS_DAILY]) == fingerprint(entry)
+    if entry == EMPTY:
+        return tx.upsert_years(S.RAW_BARS_DAILY, years, lambda old: bars)
+    merge = replace_rows if loaded else keyed_upsert
+    return tx.upsert_years(S.RAW_BARS_DAILY, years, lambda old: merge(old, bars, ingest.RAW_KEY, ingest.RAW_VALUES))
+
+
 # -- steps -------------------------------------------------------------------------------
 
 
@@ -253,8 +265,7 @@ def load_raw_step(tx: Transaction, candles: DataFrame, load_runs: DataFrame, gua
             S.RAW_BARS_DAILY, tx.read_or_empty(S.RAW_BARS_DAILY))
     else:
         # Only the years the batch falls in are merged and rewritten.
-        raw = tx.upsert_years(S.RAW_BARS_DAILY, years,
-                              lambda existing: keyed_upsert(existing, bars, ingest.RAW_KEY, ingest.RAW_VALUES))
+        raw = upsert_raw(tx, years, bars)
     # Years not rewritten passed the guard when they were written.
     guarded = tx.read(S.RAW_BARS_DAILY, years) if years and tx.view().partitioned(S.RAW_BARS_DAILY) else raw
     if guard:
@@ -305,11 +316,13 @@ def staging_step(tx: Transaction, exchange: str = S.DEFAULT_EXCHANGE, currency:
     if guard:
         guard_table(S.STG_INSTRUMENTS, dim)
     if synced:
-        affected = tx.read(S.RAW_BARS_DAILY, raw_written).join(changed_raw, ["ticker", "trade_date"], "left_semi")
-        changed = tx.stash(staging.changed_bars(tx.read(S.STG_BARS_DAILY, raw_written), staging.stage_bars(affected, dim)), "changed_bars")
+        affected = tx.read(S.RAW_BARS_DAILY, raw_written).join(changed_raw, ["trade_date", "ticker"], "left_semi")
+        # Resolved by ticker and date, as the join before has already brought those rows together.
+        bars = staging.resolve_raw_sources(affected).join(dim.select("ticker", "instrument_id"), "ticker")
+        changed = tx.stash(staging.changed_bars(tx.read(S.STG_BARS_DAILY, raw_written), bars), "changed_bars")
         years = sorted(r[0] for r in changed.select(period_of("trade_date", tx.period)).distinct().collect())
         restaged = changed.select("instrument_id", "trade_date")
-        staged = tx.upsert_years(S.STG_BARS_DAILY, years, lambda old: staging.upsert_staged_bars(old, changed)) if years \
+        staged = tx.upsert_years(S.STG_BARS_DAILY, years, lambda old: replace_rows(old, changed, staging.BAR_KEY, S.OHLCV)) if years \
             else tx.read(S.STG_BARS_DAILY)
     else:
         staged_old = tx.read_or_empty(S.STG_BARS_DAILY)
