@@ -164,17 +164,6 @@ def requested_candles(candles: DataFrame, load_runs: DataFrame, default_start: s
     return kept.drop("_wanted", "_from", "_to")
 
 
-def requested_years(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START,
-                    length: int = 4) -> list[str]:
-    """Storage periods (``'YYYY'``, or ``'YYYY-MM'`` with ``length=7``) of the candles the loader keeps.
-
-    Empty when nothing is kept.  The result has at most one value per period
-    of the covered span, so it is safe to bring to the Spark driver.
-    """
-    kept = requested_candles(candles.select("run_id", "ticker", "begin"), load_runs, default_start)
-    return sorted(r[0] for r in kept.select(F.substring("begin", 1, length)).distinct().collect())
-
-
 def requested_bars(candles: DataFrame, load_runs: DataFrame, default_start: str = DEFAULT_START) -> DataFrame:
     """Normalised bars the loader keeps, with run_id, source, started_at and fetched_at."""
     kept = requested_candles(candles, load_runs, default_start)

@@ -4,8 +4,8 @@ Files arrive in any order and any batch sizes, but the warehouse must end up
 as if everything had been loaded at once, where run order decides which
 write wins.  Raw rows do not carry their run, so the stream keeps a state
 table, ``stream_raw_writes``: for every raw key it has written, the winning
-write with its run start, run id and fetch time.  Each micro-batch merges its
-candles into that state with the same last-write-wins rule as the loader, so
+write with its run start, run id and fetch time.  Each micro-batch shrinks to
+the last write of each key and merges those into that state with the same last-write-wins rule as the loader, so
 a late-landing older run loses to a newer run seen earlier.  The updated
 winners are then upserted into raw (only the years the batch touches), the
 dimension and staging are extended, and both marts refreshed, all in one
@@ -27,10 +27,9 @@ from pyspark.sql import types as T
 
 from barmart import schemas as S
 from barmart.operators import ingest
-from barmart.operators.merge import keyed_upsert, pick_last
-from barmart.operators.numbering import materialize
+from barmart.operators.merge import pick_last, replace_rows
 from barmart.plans import pipelines
-from barmart.sources.warehouse import PERIODS, Warehouse
+from barmart.sources.warehouse import Warehouse, period_of
 from barmart.streaming.progress import StreamProgress
 
 STREAM_WRITES = "stream_raw_writes"
@@ -45,6 +44,22 @@ STREAM_WRITES_SCHEMA = T.StructType(
     ]
 )
 
+WRITE_VALUES = [c for c in STREAM_WRITES_SCHEMA.names if c not in ingest.RAW_KEY]
+WRITE_ORDER = ["started_at", "run_id", "fetched_at"]
+
+
+def last_stream_writes(bars: DataFrame) -> DataFrame:
+    """The last write of each raw key among a batch's bars, with the run and fetch it came from."""
+    return pick_last(bars.withColumn("ingested_at", F.col("started_at")), ingest.RAW_KEY, WRITE_ORDER, WRITE_VALUES)
+
+
+def later_writes(held: DataFrame, new: DataFrame) -> DataFrame:
+    """For each key of ``new``, the later of its write there and the one in ``held``; both have a key once."""
+    write = F.struct(*WRITE_ORDER, F.struct(*WRITE_VALUES).alias("values"))
+    both = new.select(*ingest.RAW_KEY, write.alias("new")).join(
+        held.select(*ingest.RAW_KEY, write.alias("held")), [*reversed(ingest.RAW_KEY)], "left")
+    return both.withColumn("last", F.greatest("new", "held")).select(*ingest.RAW_KEY, "last.values.*")
+
 
 def stream_schemas() -> dict[str, T.StructType]:
     return {**S.TABLE_SCHEMAS, STREAM_WRITES: STREAM_WRITES_SCHEMA, STREAM_WAITING: S.CANDLE_SCHEMA}
@@ -92,25 +107,16 @@ class CandleStreamLoader:
                 tx.create_empty(name)
         raw_before = pipelines.fingerprint(tx.tables[S.RAW_BARS_DAILY])
         staging_before = pipelines.fingerprint(tx.tables[S.STG_BARS_DAILY])
-        years = ingest.requested_years(batch, load_runs, length=PERIODS[self.wh.period])
         changed_pairs, partitioned = None, tx.view().partitioned(S.RAW_BARS_DAILY)
+        # The batch is read once and shrinks to the last write of each key; all later steps start from those.
+        new = tx.stash(last_stream_writes(ingest.requested_bars(batch, load_runs)), "landed_bars")
+        years = sorted(r[0] for r in new.select(period_of("trade_date", tx.period)).distinct().collect())
         if years:
-            new = ingest.requested_bars(batch, load_runs).withColumn("ingested_at", F.col("started_at"))
-            new = materialize(new)
-            state_cols = [f.name for f in STREAM_WRITES_SCHEMA.fields]
-            value_cols = [c for c in state_cols if c not in ingest.RAW_KEY]
-            order = ["started_at", "run_id", "fetched_at"]
-
             # Winners so far compete with the batch on run order, not on arrival.
-            def merge_writes(old: DataFrame) -> DataFrame:
-                both = old.select(*state_cols).unionByName(new.select(*state_cols))
-                return pick_last(both, ingest.RAW_KEY, order, value_cols)
-
-            tx.upsert_years(STREAM_WRITES, years, merge_writes)
-            # Keys of this batch take their (possibly earlier) winning write.
-            changed = tx.read(STREAM_WRITES, years).join(new.select(*ingest.RAW_KEY).distinct(), ingest.RAW_KEY, "left_semi")
-            raw = tx.upsert_years(S.RAW_BARS_DAILY, years, lambda old: keyed_upsert(
-                old, changed, ingest.RAW_KEY, ingest.RAW_VALUES))
+            if tx.exists(STREAM_WRITES):
+                new = tx.stash(later_writes(tx.read(STREAM_WRITES, years), new), "winning_writes")
+            tx.upsert_years(STREAM_WRITES, years, lambda old: replace_rows(old, new, ingest.RAW_KEY, WRITE_VALUES))
+            raw = pipelines.upsert_raw(tx, years, new)
             changed_pairs = new.select("ticker", "trade_date")
         else:
             raw = tx.read(S.RAW_BARS_DAILY)
